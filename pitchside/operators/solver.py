@@ -165,3 +165,80 @@ def best_squad_sets(
         result[p] = sorted(exact_sets[p][x])
         c -= x
     return result
+
+
+# ---------------------------------------------------------------------------
+# Grouped functions for applyInPandas (one call per group of candidates)
+# ---------------------------------------------------------------------------
+
+LINE_OUTPUT = (
+    "position", "position_order", "budget", "line_value", "line_value_micro", "line_cost", "n_players",
+    "player_ids", "player_values",
+)
+
+
+def _ordered_line(pdf, position):
+    part = pdf[pdf["position"] == position]
+    return part.sort_values(["src_pos", "id"], kind="mergesort")
+
+
+def line_solver(key_cols, positions, budgets, cost_scale):
+    """A grouped function: every line's best set at each of its budgets.
+
+    ``positions`` lists the lines in squad order and ``budgets`` maps each line
+    to its budgets in money units. Rows with a NULL position only mark that the
+    group exists, so a group without candidates still gets its (empty) lines.
+    """
+
+    def solve(pdf):
+        import pandas as pd
+
+        keys = [pdf[c].iloc[0] for c in key_cols]
+        real = pdf[pdf["position"].notna()]
+        rows = []
+        for order, position in enumerate(positions):
+            part = _ordered_line(real, position)
+            costs = part["cost"].to_numpy(np.int64)
+            micros = part["value_micro"].to_numpy(np.int64)
+            ids = part["id"].to_numpy(np.int64)
+            values = part["value"].to_numpy(np.float64)
+            k = int(part["quota"].iloc[0]) if len(part) else 0
+            limits = [int(b) * cost_scale for b in budgets[position]]
+            sets = best_line_sets(costs, micros, k, limits)
+            for b, limit in zip(budgets[position], limits):
+                idx = sets[limit]
+                rows.append(
+                    (*keys, position, order, int(b), float(values[idx].sum()), int(micros[idx].sum()),
+                     int(costs[idx].sum()), len(idx), ids[idx].tolist(), values[idx].tolist())
+                )
+        return pd.DataFrame(rows, columns=[*key_cols, *LINE_OUTPUT])
+
+    return solve
+
+
+SQUAD_OUTPUT = ("position", "position_order", "player_ids", "player_values", "line_cost", "line_value")
+
+
+def squad_solver(key_cols, positions, cap):
+    """A grouped function: the best selection over all lines under one shared cost limit."""
+
+    def solve(pdf):
+        import pandas as pd
+
+        keys = [pdf[c].iloc[0] for c in key_cols]
+        real = pdf[pdf["position"].notna()]
+        parts = [_ordered_line(real, p) for p in positions]
+        lines = [
+            (p["cost"].to_numpy(np.int64), p["value_micro"].to_numpy(np.int64), int(p["quota"].iloc[0]) if len(p) else 0)
+            for p in parts
+        ]
+        chosen = best_squad_sets(lines, cap)
+        rows = []
+        for order, (position, part, idx) in enumerate(zip(positions, parts, chosen)):
+            ids = part["id"].to_numpy(np.int64)[idx]
+            values = part["value"].to_numpy(np.float64)[idx]
+            costs = part["cost"].to_numpy(np.int64)[idx]
+            rows.append((*keys, position, order, ids.tolist(), values.tolist(), int(costs.sum()), float(values.sum())))
+        return pd.DataFrame(rows, columns=[*key_cols, *SQUAD_OUTPUT])
+
+    return solve

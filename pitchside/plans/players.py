@@ -315,3 +315,155 @@ def team_image_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The badge image path of each club per snapshot."""
     teams = LandedTables(spark, data_dir).teams.dropDuplicates([POOL, "id"])
     return teams.select(POOL, F.col("id").alias("team_id"), "name", image_path(F.col("name")).alias("image_path"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the landed tables as views), used by the tests
+# ---------------------------------------------------------------------------
+
+
+def _sql_valid(c: str) -> str:
+    return (
+        f"({c} IS NULL OR trim({c}) = '' OR regexp_full_match(trim({c}), '[+-]?[0-9]+(\\.[0-9]+)?'))"
+    )
+
+
+def _sql_ratio(a: str, b: str) -> str:
+    return (
+        f"CASE WHEN ({a}) IS NULL OR ({b}) IS NULL THEN NULL WHEN ({b}) = 0 THEN "
+        f"CASE WHEN ({a}) = 0 THEN NULL ELSE sign({a}) * 'inf'::DOUBLE END ELSE ({a}) / ({b}) END"
+    )
+
+
+def _sql_percentile(m: str) -> str:
+    g = "PARTITION BY snapshot_id, position"
+    eq = f"count({m}) OVER (PARTITION BY snapshot_id, position, {m})"
+    le = f"count({m}) OVER ({g} ORDER BY {m} ASC NULLS LAST RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    n = f"count({m}) OVER ({g})"
+    return (
+        f"CASE WHEN position IS NOT NULL AND {m} IS NOT NULL "
+        f"THEN (({le} - {eq}) + ({eq} + 1) / 2.0) / {n} END AS {m}_percentile"
+    )
+
+
+_ALL_VALID = " AND ".join(_sql_valid(c) for c in NUMERIC_TEXT_COLUMNS)
+_TYPED = ", ".join(f"CAST(NULLIF(trim({c}), '') AS DOUBLE) AS {c}" for c in NUMERIC_TEXT_COLUMNS)
+_RAW = ", ".join(c for c in ELEMENTS.fieldNames() if c not in NUMERIC_TEXT_COLUMNS)
+
+#: Valid, typed player rows (one per snapshot and id).
+VALID_PLAYERS_SQL = f"""
+SELECT {', '.join(ELEMENTS.fieldNames())} FROM (
+  SELECT {_RAW}, {_TYPED}
+  FROM (SELECT DISTINCT * FROM elements)
+  WHERE {_ALL_VALID}
+)
+"""
+
+#: Invalid player rows with the names and raw text of the failing fields.
+INVALID_PLAYERS_SQL = f"""
+SELECT snapshot_id, id, src_pos,
+  list_filter([{', '.join(f"CASE WHEN NOT {_sql_valid(c)} THEN '{c}' END" for c in NUMERIC_TEXT_COLUMNS)}],
+              lambda x: x IS NOT NULL) AS bad_fields,
+  list_transform(list_filter([{', '.join(f"{{'ok': {_sql_valid(c)}, 'raw': {c}}}" for c in NUMERIC_TEXT_COLUMNS)}],
+              lambda x: NOT x.ok), lambda x: x.raw) AS raw_values
+FROM (SELECT DISTINCT * FROM elements)
+WHERE NOT ({_ALL_VALID})
+"""
+
+#: The published players table.
+PLAYERS_TABLE_SQL = f"""
+WITH v AS ({VALID_PLAYERS_SQL}),
+named AS (
+  SELECT v.*, v.web_name AS name, p.singular_name AS position, t.name AS team_name, t.short_name AS team_short_name
+  FROM v
+  LEFT JOIN element_types p ON p.id = v.element_type
+  LEFT JOIN (SELECT DISTINCT snapshot_id, id, name, short_name FROM teams) t
+    ON t.snapshot_id = v.snapshot_id AND t.id = v.team
+),
+r1 AS (
+  SELECT *, now_cost / 10 AS actual_cost, minutes / 90 AS games_completed,
+    goals_scored + assists AS goal_contributions,
+    '/' || replace(lower(team_name), ' ', '_') || '.svg' AS image_path
+  FROM named
+),
+r2 AS (
+  SELECT *,
+    {_sql_ratio('total_points', 'games_completed')} AS points_per_90_mins,
+    {_sql_ratio('goal_contributions', 'games_completed')} AS ga_per_90_mins,
+    {_sql_ratio('total_points', 'actual_cost')} AS points_per_million
+  FROM r1
+)
+SELECT {', '.join(c for c in PLAYER_COLUMNS if not c.endswith('_percentile'))},
+  {', '.join(_sql_percentile(m) for m in PERCENTILE_METRICS)}
+FROM r2
+"""
+
+ELIGIBLE_PLAYERS_SQL = f"SELECT * FROM ({PLAYERS_TABLE_SQL}) WHERE news = ''"
+
+DIFFERENTIAL_PLAYERS_SQL = f"SELECT * FROM ({ELIGIBLE_PLAYERS_SQL}) WHERE selected_by_percent <= 20"
+
+TOP_PLAYERS_SQL = f"""
+SELECT snapshot_id, rank::INTEGER AS rank, id, name, team_name, position, total_points FROM (
+  SELECT *, row_number() OVER (PARTITION BY snapshot_id ORDER BY total_points DESC NULLS LAST, id) AS rank
+  FROM ({PLAYERS_TABLE_SQL})
+) WHERE rank <= 10
+"""
+
+TOP_PLAYERS_PER_POSITION_SQL = f"""
+SELECT snapshot_id, position, rank::INTEGER AS rank, id, name, team_name, actual_cost, total_points,
+  total_points_percentile FROM (
+  SELECT *, row_number() OVER (PARTITION BY snapshot_id, position ORDER BY total_points DESC NULLS LAST, id) AS rank
+  FROM ({ELIGIBLE_PLAYERS_SQL}) WHERE position IS NOT NULL
+) WHERE rank <= 10
+"""
+
+BEST_VALUE_AVAILABLE_SQL = f"""
+SELECT snapshot_id, rank::INTEGER AS rank, id, name, position, team_name, actual_cost, total_points,
+  points_per_million, points_per_million_percentile FROM (
+  SELECT *, row_number() OVER (PARTITION BY snapshot_id ORDER BY points_per_million DESC NULLS LAST, id) AS rank
+  FROM ({ELIGIBLE_PLAYERS_SQL})
+) WHERE rank <= 10
+"""
+
+NAMESAKES_SQL = f"""
+SELECT snapshot_id, first_name, second_name, count(id)::INTEGER AS n_players, list_sort(list(id)) AS ids
+FROM ({VALID_PLAYERS_SQL})
+GROUP BY snapshot_id, first_name, second_name
+HAVING count(id) >= 2
+"""
+
+UNRESOLVED_LOOKUPS_SQL = f"""
+SELECT v.snapshot_id, v.id, v.team, v.element_type,
+  CASE WHEN t.id IS NULL AND p.id IS NULL THEN 'both' WHEN t.id IS NULL THEN 'team' ELSE 'position' END AS missing
+FROM ({VALID_PLAYERS_SQL}) v
+LEFT JOIN element_types p ON p.id = v.element_type
+LEFT JOIN (SELECT DISTINCT snapshot_id, id FROM teams) t ON t.snapshot_id = v.snapshot_id AND t.id = v.team
+WHERE t.id IS NULL OR p.id IS NULL
+"""
+
+SNAPSHOT_PLAYER_COUNTS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM elements),
+f AS (
+  SELECT d.snapshot_id, d.news, p.singular_name AS position, ({_ALL_VALID}) AS ok
+  FROM d LEFT JOIN element_types p ON p.id = d.element_type
+)
+SELECT snapshot_id, count(*) AS players, count(*) FILTER (WHERE ok) AS valid, count(*) FILTER (WHERE NOT ok) AS invalid,
+  count(*) FILTER (WHERE ok AND news = '') AS eligible,
+  count(*) FILTER (WHERE ok AND position = 'Goalkeeper') AS goalkeepers,
+  count(*) FILTER (WHERE ok AND position = 'Defender') AS defenders,
+  count(*) FILTER (WHERE ok AND position = 'Midfielder') AS midfielders,
+  count(*) FILTER (WHERE ok AND position = 'Forward') AS forwards,
+  count(*) FILTER (WHERE ok AND position = 'Manager') AS managers,
+  count(*) FILTER (WHERE ok AND position IS NULL) AS unknown_position
+FROM f GROUP BY snapshot_id
+"""
+
+TEAM_IMAGE_PATHS_SQL = """
+SELECT DISTINCT snapshot_id, id AS team_id, name, '/' || replace(lower(name), ' ', '_') || '.svg' AS image_path
+FROM teams
+"""
+
+POSITION_PERCENTILES_LONG_SQL = f"""
+SELECT snapshot_id, id, position, u.metric, u.value, u.percentile FROM ({PLAYERS_TABLE_SQL}) p,
+  unnest([{', '.join(f"{{'metric': '{m}', 'value': {m}::DOUBLE, 'percentile': {m}_percentile}}" for m in PERCENTILE_METRICS)}]) AS t(u)
+"""
