@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pitchside.functions import is_kickoff_text, parse_kickoff
 from pitchside.operators.ranking import top_n_per_group
-from pitchside.plans.players import players_frame
+from pitchside.plans.players import VALID_PLAYERS_SQL, players_frame
 from pitchside.sources.landed import LandedTables
 from pitchside.sources.sinks import published_path, replace_partitions
 
@@ -294,3 +294,119 @@ def gameweek_fixture_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(counts, [POOL, "team_id", "gameweek"], "left")
         .select(POOL, "team_id", "team", "gameweek", F.coalesce("n_matches", F.lit(0)).alias("n_matches"))
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the landed tables as views), used by the tests
+# ---------------------------------------------------------------------------
+
+_KICKOFF_SQL = (
+    "CASE WHEN regexp_full_match(kickoff_time, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z') "
+    "THEN try_strptime(kickoff_time, '%Y-%m-%dT%H:%M:%SZ') END"
+)
+
+#: Distinct matches with kickoff text parsed; rows with unparseable text are dropped.
+READ_FIXTURE_LISTS_SQL = f"""
+SELECT snapshot_id, id, code, event, finished, finished_provisional, started, {_KICKOFF_SQL} AS kickoff_time,
+  team_h, team_a, team_h_score, team_a_score, team_h_difficulty, team_a_difficulty
+FROM (SELECT DISTINCT * FROM fixtures)
+WHERE kickoff_time IS NULL OR kickoff_time = '' OR ({_KICKOFF_SQL}) IS NOT NULL
+"""
+
+#: The published fixtures table.
+FIXTURES_NAMED_SQL = f"""
+SELECT f.snapshot_id, f.id AS match_id, f.event AS gameweek, f.finished, f.kickoff_time, f.team_a AS away_team_id,
+  f.team_a_score, f.team_h AS home_team_id, f.team_h_score, f.team_h_difficulty, f.team_a_difficulty,
+  h.name AS home_team, a.name AS away_team
+FROM ({READ_FIXTURE_LISTS_SQL}) f
+LEFT JOIN (SELECT DISTINCT snapshot_id, id, name FROM teams) h ON h.snapshot_id = f.snapshot_id AND h.id = f.team_h
+LEFT JOIN (SELECT DISTINCT snapshot_id, id, name FROM teams) a ON a.snapshot_id = f.snapshot_id AND a.id = f.team_a
+"""
+
+FIXTURE_SIDES_SQL = f"""
+SELECT snapshot_id, match_id, 'Home' AS side, home_team_id AS team_id, home_team AS team, away_team_id AS opponent_id,
+  away_team AS opponent, team_h_difficulty AS difficulty, kickoff_time, gameweek, finished,
+  team_h_score AS goals_for, team_a_score AS goals_against
+FROM ({FIXTURES_NAMED_SQL})
+UNION ALL
+SELECT snapshot_id, match_id, 'Away', away_team_id, away_team, home_team_id, home_team, team_a_difficulty,
+  kickoff_time, gameweek, finished, team_a_score, team_h_score
+FROM ({FIXTURES_NAMED_SQL})
+"""
+
+NEXT_FIXTURES_BY_TEAM_SQL = f"""
+SELECT snapshot_id, team_id, team, fixture_rank::INTEGER AS fixture_rank, match_id, side, opponent, kickoff_time,
+  gameweek, difficulty FROM (
+  SELECT *, row_number() OVER (PARTITION BY snapshot_id, team_id
+                               ORDER BY kickoff_time ASC NULLS LAST, match_id, side) AS fixture_rank
+  FROM ({FIXTURE_SIDES_SQL}) WHERE finished = false
+) WHERE fixture_rank <= 5 AND kickoff_time IS NOT NULL
+"""
+
+def _player_fixtures_sql(nulls: str) -> str:
+    players = f"""
+SELECT e.snapshot_id, e.id, e.web_name AS name, t.name AS team_name
+FROM ({VALID_PLAYERS_SQL}) e
+JOIN (SELECT DISTINCT snapshot_id, id, name FROM teams) t ON t.snapshot_id = e.snapshot_id AND t.id = e.team
+"""
+    return f"""
+WITH p AS ({players}),
+f AS (SELECT * FROM ({FIXTURES_NAMED_SQL}) WHERE finished = false),
+cand AS (
+  SELECT p.snapshot_id, p.id, p.name, 'Home' AS fixture_home_away, f.away_team AS opponent, f.kickoff_time,
+    f.gameweek, f.team_h_difficulty AS fixture_difficulty_rating, f.match_id
+  FROM p JOIN f ON f.snapshot_id = p.snapshot_id AND f.home_team = p.team_name
+  UNION ALL
+  SELECT p.snapshot_id, p.id, p.name, 'Away', f.home_team, f.kickoff_time, f.gameweek, f.team_a_difficulty, f.match_id
+  FROM p JOIN f ON f.snapshot_id = p.snapshot_id AND f.away_team = p.team_name
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY snapshot_id, id
+                               ORDER BY kickoff_time ASC {nulls}, match_id, fixture_home_away) AS fixture_rank
+  FROM cand
+)
+SELECT snapshot_id, id, name, fixture_home_away, opponent, kickoff_time, gameweek, fixture_difficulty_rating,
+  fixture_rank::INTEGER AS fixture_rank, match_id
+FROM ranked WHERE fixture_rank <= 5 AND kickoff_time IS NOT NULL
+"""
+
+
+#: Each player's next five unfinished dated matches, ranked per player.
+PLAYER_FIXTURES_SQL = _player_fixtures_sql("NULLS LAST")
+PLAYER_FIXTURES_NULLS_FIRST_SQL = _player_fixtures_sql("NULLS FIRST")
+
+EARLIEST_OPEN_FIXTURES_SQL = f"""
+SELECT snapshot_id, position::INTEGER AS position, match_id, kickoff_time, gameweek, home_team, away_team FROM (
+  SELECT *, row_number() OVER (PARTITION BY snapshot_id ORDER BY kickoff_time, match_id) AS position
+  FROM ({FIXTURES_NAMED_SQL}) WHERE finished = false AND kickoff_time IS NOT NULL
+) WHERE position <= 10
+"""
+
+FIXTURE_RESULTS_SQL = f"""
+SELECT snapshot_id, match_id, gameweek, kickoff_time, home_team, away_team, team_h_score, team_a_score,
+  CASE WHEN team_h_score IS NULL OR team_a_score IS NULL THEN NULL WHEN team_h_score > team_a_score THEN 'H'
+       WHEN team_h_score < team_a_score THEN 'A' ELSE 'D' END AS outcome
+FROM ({FIXTURES_NAMED_SQL}) WHERE finished = true
+"""
+
+UNDATED_FIXTURES_SQL = f"""
+SELECT snapshot_id, match_id, gameweek, finished, home_team, away_team
+FROM ({FIXTURES_NAMED_SQL}) WHERE finished IS NOT TRUE AND kickoff_time IS NULL
+"""
+
+FIXTURE_DIFFICULTY_TICKER_SQL = f"""
+SELECT snapshot_id, team_id, min(team) AS team, count(*)::INTEGER AS n_fixtures, sum(difficulty)::BIGINT AS total_difficulty,
+  sum(difficulty) / count(*) AS mean_difficulty, list(opponent ORDER BY fixture_rank) AS opponents
+FROM ({NEXT_FIXTURES_BY_TEAM_SQL}) GROUP BY snapshot_id, team_id
+"""
+
+GAMEWEEK_FIXTURE_COUNTS_SQL = f"""
+WITH named AS ({FIXTURES_NAMED_SQL}),
+gw AS (SELECT DISTINCT snapshot_id, gameweek FROM named WHERE finished = false AND gameweek IS NOT NULL),
+clubs AS (SELECT DISTINCT snapshot_id, id AS team_id, name AS team FROM teams),
+sides AS (SELECT * FROM ({FIXTURE_SIDES_SQL}) WHERE finished = false)
+SELECT c.snapshot_id, c.team_id, c.team, g.gameweek,
+  (SELECT count(*) FROM sides s WHERE s.snapshot_id = c.snapshot_id AND s.team_id = c.team_id
+     AND s.gameweek = g.gameweek)::INTEGER AS n_matches
+FROM clubs c JOIN gw g ON g.snapshot_id = c.snapshot_id
+"""

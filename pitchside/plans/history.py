@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from pitchside.operators.history import merge_latest, with_previous
 from pitchside.operators.ranking import top_n_per_group
-from pitchside.plans.fixtures import named_fixtures
-from pitchside.plans.manifest import snapshot_manifest
-from pitchside.plans.players import players_frame
+from pitchside.plans.fixtures import FIXTURES_NAMED_SQL, named_fixtures
+from pitchside.plans.manifest import SNAPSHOT_MANIFEST_SQL, snapshot_manifest
+from pitchside.plans.players import PLAYERS_TABLE_SQL, players_frame
 from pitchside.sources.landed import LandedTables
 
 POOL = "snapshot_id"
@@ -104,3 +104,60 @@ def fixture_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current fixtures table per league after merging every landed fixture list."""
     tables = LandedTables(spark, data_dir)
     return current_fixtures(named_fixtures(tables.fixtures, tables.teams), snapshot_manifest(tables.snapshots))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the landed tables as views), used by the tests
+# ---------------------------------------------------------------------------
+
+_LEAGUE_PLAYERS_SQL = f"""
+SELECT p.*, m.league_code, m.taken_at FROM ({PLAYERS_TABLE_SQL}) p JOIN ({SNAPSHOT_MANIFEST_SQL}) m USING (snapshot_id)
+"""
+
+_PREVIOUS = "OVER (PARTITION BY league_code, id ORDER BY taken_at, snapshot_id)"
+
+PRICE_CHANGES_SQL = f"""
+SELECT league_code, id, snapshot_id, previous_snapshot_id, taken_at, old_cost, new_cost, new_cost - old_cost AS change
+FROM (
+  SELECT league_code, id, snapshot_id, taken_at, now_cost AS new_cost,
+    lag(snapshot_id) {_PREVIOUS} AS previous_snapshot_id, lag(now_cost) {_PREVIOUS} AS old_cost
+  FROM ({_LEAGUE_PLAYERS_SQL})
+) WHERE old_cost IS NOT NULL AND new_cost IS NOT NULL AND old_cost <> new_cost
+"""
+
+OWNERSHIP_MOVERS_SQL = f"""
+SELECT snapshot_id, rank::INTEGER AS rank, id, name, previous, current, change FROM (
+  SELECT *, row_number() OVER (PARTITION BY snapshot_id ORDER BY change DESC, id) AS rank FROM (
+    SELECT snapshot_id, id, name, previous, current, current - previous AS change FROM (
+      SELECT snapshot_id, id, name, selected_by_percent AS current,
+        lag(snapshot_id) {_PREVIOUS} AS prev_id, lag(selected_by_percent) {_PREVIOUS} AS previous
+      FROM ({_LEAGUE_PLAYERS_SQL})
+    ) WHERE prev_id IS NOT NULL AND previous IS NOT NULL AND current IS NOT NULL
+  )
+) WHERE rank <= 10
+"""
+
+AVAILABILITY_CHANGES_SQL = f"""
+SELECT league_code, id, snapshot_id, previous_snapshot_id,
+  CASE WHEN available THEN 'available' ELSE 'unavailable' END AS change, news
+FROM (
+  SELECT league_code, id, snapshot_id, news, coalesce(news = '', false) AS available,
+    lag(snapshot_id) {_PREVIOUS} AS previous_snapshot_id, lag(coalesce(news = '', false)) {_PREVIOUS} AS prev_available
+  FROM ({_LEAGUE_PLAYERS_SQL})
+) WHERE previous_snapshot_id IS NOT NULL AND available <> prev_available
+"""
+
+CURRENT_PLAYERS_SQL = f"""
+SELECT {', '.join(CURRENT_PLAYER_COLUMNS)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY league_code, id ORDER BY taken_at DESC, snapshot_id DESC) AS r
+  FROM ({_LEAGUE_PLAYERS_SQL})
+) WHERE r = 1
+"""
+
+FIXTURE_UPSERT_SQL = f"""
+SELECT {', '.join(CURRENT_FIXTURE_COLUMNS)} FROM (
+  SELECT f.*, m.league_code, m.taken_at,
+    row_number() OVER (PARTITION BY m.league_code, f.match_id ORDER BY m.taken_at DESC, f.snapshot_id DESC) AS r
+  FROM ({FIXTURES_NAMED_SQL}) f JOIN ({SNAPSHOT_MANIFEST_SQL}) m USING (snapshot_id)
+) WHERE r = 1
+"""

@@ -63,3 +63,20 @@ def landed_snapshot_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_snapshot_per_league(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest snapshot of each league by time taken, not time landed."""
     return latest_snapshots(snapshot_manifest(LandedTables(spark, data_dir).snapshots))
+
+
+# Reference SQL (DuckDB, over the landed tables as views), used by the tests.
+
+SNAPSHOT_MANIFEST_SQL = """
+SELECT snapshot_id, min(league_code) AS league_code, min(season) AS season, min(taken_at) AS taken_at,
+  min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at, min(source_file) AS source_file,
+  min(current_gameweek) AS current_gameweek, count(*) AS deliveries,
+  floor(date_diff('microsecond', min(taken_at), min(landed_at)) / 1e6)::BIGINT AS delay_seconds
+FROM snapshots GROUP BY snapshot_id
+"""
+
+LATEST_SNAPSHOT_SQL = f"""
+SELECT league_code, arg_max(snapshot_id, (taken_at, snapshot_id)) AS snapshot_id, max(taken_at) AS taken_at,
+  count(*) AS n_snapshots
+FROM ({SNAPSHOT_MANIFEST_SQL}) GROUP BY league_code
+"""
