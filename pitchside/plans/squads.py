@@ -116,7 +116,7 @@ def plan_squads(
     return SquadPlan(lines, splits_long, 4 * len(splits), players if players is not None else candidates_from)
 
 
-def _squad_rows(plan: SquadPlan) -> DataFrame:
+def squad_rows(plan: SquadPlan) -> DataFrame:
     return plan.squads().select(*SQUAD_COLUMNS)
 
 
@@ -171,23 +171,23 @@ def best_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def optimal_squad(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot, the best total-points squad of available players under budget 100."""
-    return _squad_rows(_eligible_plan(spark, data_dir, ["total_points"]))
+    return squad_rows(_eligible_plan(spark, data_dir, ["total_points"]))
 
 
 def optimal_squads_by_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """The optimal squad of every snapshot for each of six metrics, keyed by metric."""
-    return _squad_rows(_eligible_plan(spark, data_dir, SQUAD_METRICS))
+    return squad_rows(_eligible_plan(spark, data_dir, SQUAD_METRICS))
 
 
 def differential_squad(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best total-points squad using only players owned by at most a fifth of managers."""
     players = players_frame(LandedTables(spark, data_dir), percentiles=False)
-    return _squad_rows(plan_squads(differentials(players), players, ["total_points"], players=players))
+    return squad_rows(plan_squads(differentials(players), players, ["total_points"], players=players))
 
 
 def optimal_squad_all_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best total-points squad when every split meeting the minimums is allowed, in any order."""
-    return _squad_rows(_eligible_plan(spark, data_dir, ["total_points"], ordered=False))
+    return squad_rows(_eligible_plan(spark, data_dir, ["total_points"], ordered=False))
 
 
 def optimal_squad_global(spark: SparkSession, data_dir: str, budget: int = DEFAULT_BUDGET) -> DataFrame:
@@ -327,7 +327,7 @@ def publish_squads(spark: SparkSession, tables: LandedTables, metrics: Sequence[
     rerun rewrites the same partitions with the same rows.
     """
     published = publish_players(spark, tables)
-    squads = _squad_rows(plan_squads(eligible(published), published, metrics, players=published))
+    squads = squad_rows(plan_squads(eligible(published), published, metrics, players=published))
     path = published_path(spark, name)
     replace_partitions(squads, path, ["metric", POOL])
     pools = tables.elements.select(POOL).distinct()
@@ -350,7 +350,7 @@ def scheduled_squads_all_players(spark: SparkSession, data_dir: str) -> DataFram
     replace_table(players_frame(tables, percentiles=False).select(*SLIM_PLAYER_COLUMNS), slim_path, [POOL])
     pools = tables.elements.select(POOL).distinct()
     slim = spark.read.parquet(slim_path).join(pools, POOL, "left_semi")
-    squads = _squad_rows(plan_squads(slim, slim, SCHEDULED_METRICS, players=slim))
+    squads = squad_rows(plan_squads(slim, slim, SCHEDULED_METRICS, players=slim))
     path = published_path(spark, "squads_scheduled")
     replace_table(squads, path, ["metric"])
     return spark.read.parquet(path).select(*SQUAD_COLUMNS)

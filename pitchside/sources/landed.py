@@ -56,3 +56,12 @@ class LandedTables:
     @property
     def snapshots(self) -> DataFrame:
         return self.table("snapshots")
+
+    def restricted_to(self, snapshot_ids: DataFrame) -> LandedTables:
+        """The same tables, keeping only the snapshots listed in ``snapshot_ids`` (a semi join)."""
+        ids = snapshot_ids.select("snapshot_id").distinct()
+        scoped = LandedTables(self.spark, self.data_dir)
+        for name in ("elements", "teams", "fixtures", "snapshots"):
+            scoped._cache[name] = self.table(name).join(ids, "snapshot_id", "left_semi")
+        scoped._cache["element_types"] = self.element_types
+        return scoped
