@@ -14,28 +14,56 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def long_percentiles(
+    df: DataFrame,
+    metrics: Sequence[str],
+    group_cols: Sequence[str],
+    key_cols: Sequence[str],
+    nullable_group_col: str | None = None,
+) -> DataFrame:
+    """One row per (row, metric): ``group_cols``, ``key_cols``, metric, value, percentile.
+
+    The metrics are unpivoted, so every metric is ranked by a single window
+    partitioned by (group, metric): one shuffle and one sort for all metrics,
+    and a large group is spread over as many tasks as there are metrics.
+    ``rank`` gives L + 1 and a RANGE-frame count gives L + E, so their mean
+    over n is the averaged percentile.
+    """
+    long = df.select(
+        *group_cols,
+        *[k for k in key_cols if k not in group_cols],
+        F.inline(F.array(*[
+            F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics
+        ])),
+    )
+    part = Window.partitionBy(*group_cols, "metric")
+    ordered = part.orderBy(F.asc_nulls_last("value"))
+    value = F.col("value")
+    valid = value.isNotNull()
+    if nullable_group_col is not None:
+        valid = valid & F.col(nullable_group_col).isNotNull()
+    pct = (F.rank().over(ordered) + F.count(value).over(ordered)) / F.lit(2.0) / F.count(value).over(part)
+    return long.withColumn("percentile", F.when(valid, pct))
+
+
 def percentile_columns(
     df: DataFrame,
     metrics: Sequence[str],
     group_cols: Sequence[str],
+    key_cols: Sequence[str],
     suffix: str = "_percentile",
     nullable_group_col: str | None = None,
 ) -> DataFrame:
     """Add ``<metric><suffix>`` for each metric, ranked within ``group_cols``.
 
-    ``rank`` gives L + 1 and a RANGE-frame count gives L + E, so their mean
-    over n is the averaged percentile. One shuffle on the group keys serves all
-    metrics; each metric adds a sort inside the same partitions.
+    ``key_cols`` identify a row (never NULL, unique). The long percentiles are
+    pivoted back to one row per key and joined to the input on it.
     """
-    part = Window.partitionBy(*group_cols)
-    out = df
-    for m in metrics:
-        value = F.col(m)
-        ordered = part.orderBy(F.asc_nulls_last(m))
-        n = F.count(value).over(part)
-        pct = (F.rank().over(ordered) + F.count(value).over(ordered)) / F.lit(2.0) / n
-        valid = value.isNotNull()
-        if nullable_group_col is not None:
-            valid = valid & F.col(nullable_group_col).isNotNull()
-        out = out.withColumn(f"{m}{suffix}", F.when(valid, pct))
-    return out
+    wide = (
+        long_percentiles(df, metrics, group_cols, key_cols, nullable_group_col)
+        .groupBy(*key_cols)
+        .pivot("metric", list(metrics))
+        .agg(F.first("percentile"))
+        .withColumnsRenamed({m: f"{m}{suffix}" for m in metrics})
+    )
+    return df.join(wide, list(key_cols), "left")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.functions import image_path, is_decimal_text, numeric_text, ratio
-from pitchside.operators.percentiles import percentile_columns
+from pitchside.operators.percentiles import long_percentiles, percentile_columns
 from pitchside.operators.ranking import top_n_per_group
 from pitchside.schemas import ELEMENTS, NUMERIC_TEXT_COLUMNS
 from pitchside.sources.landed import LandedTables
@@ -146,7 +146,7 @@ def players_frame(tables: LandedTables, percentiles: bool = True) -> DataFrame:
     base = with_rates(with_names(valid_players(tables.elements), tables.teams, tables.element_types))
     if not percentiles:
         return base
-    ranked = percentile_columns(base, PERCENTILE_METRICS, [POOL, "position"], nullable_group_col="position")
+    ranked = percentile_columns(base, PERCENTILE_METRICS, [POOL, "position"], [POOL, "id"], nullable_group_col="position")
     return ranked.select(*PLAYER_COLUMNS)
 
 
@@ -297,18 +297,9 @@ def snapshot_player_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def position_percentiles_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every per-position percentile of every player, one row per player and metric."""
-    players = players_frame(LandedTables(spark, data_dir))
-    pairs = F.array(
-        *[
-            F.struct(
-                F.lit(m).alias("metric"),
-                F.col(m).cast("double").alias("value"),
-                F.col(f"{m}_percentile").alias("percentile"),
-            )
-            for m in PERCENTILE_METRICS
-        ]
-    )
-    return players.select(POOL, "id", "position", F.inline(pairs))
+    base = players_frame(LandedTables(spark, data_dir), percentiles=False)
+    ranked = long_percentiles(base, PERCENTILE_METRICS, [POOL, "position"], [POOL, "id"], nullable_group_col="position")
+    return ranked.select(POOL, "id", "position", "metric", "value", "percentile")
 
 
 def team_image_paths(spark: SparkSession, data_dir: str) -> DataFrame:

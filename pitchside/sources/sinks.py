@@ -39,6 +39,8 @@ def published_path(spark: SparkSession, name: str) -> str:
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace a whole table (schema and rows) in one job commit."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -50,9 +52,13 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
 
     This is how a batch of snapshots is published: rerunning a batch rewrites
     the same partitions with the same rows, and other snapshots are untouched.
+    Rows are first rebalanced on the partition columns, so each partition is
+    written by few tasks (few files) while adaptive execution still splits a
+    partition that holds an outsized share of the rows.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
