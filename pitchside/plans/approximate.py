@@ -29,7 +29,8 @@ def quantile_grid(df: DataFrame, group_cols: list[str], value_col: str, grid: in
     """Per group, the approximate quantiles at 1/grid, 2/grid, ..., 1 as an array."""
     points = [i / grid for i in range(1, grid + 1)]
     return df.groupBy(*group_cols).agg(
-        F.percentile_approx(F.col(value_col).cast("double"), points, SKETCH_ACCURACY).alias("_grid")
+        F.percentile_approx(F.col(value_col).cast("double"), points, SKETCH_ACCURACY).alias("_grid"),
+        F.count(F.col(value_col)).alias("_n"),
     )
 
 
@@ -40,8 +41,10 @@ def approx_percentiles(
 
     With q_j the quantile at j/grid, the number of grid points below a value v
     estimates the share of smaller values and the number at or below v the
-    share of smaller-or-equal values; their mean lies within 1/grid (plus the
-    sketch error) of the tie range. NULL values and NULL group keys give NULL.
+    share of smaller-or-equal values. Their mean estimates (L + E / 2) / n, and
+    the exact group count n supplies the remaining 1 / (2n), so the result lies
+    within 1/grid (plus the sketch error) of the exact averaged-ties
+    percentile. NULL values and NULL group keys give NULL.
     """
     valid = F.col(value_col).isNotNull()
     for c in group_cols:
@@ -50,8 +53,8 @@ def approx_percentiles(
     v = F.col(value_col).cast("double")
     below = F.size(F.filter("_grid", lambda q: q < v))
     at_or_below = F.size(F.filter("_grid", lambda q: q <= v))
-    est = (below + at_or_below) / F.lit(2.0 * grid)
-    return df.join(grids, group_cols, "left").withColumn(out_col, F.when(valid, est)).drop("_grid")
+    est = (below + at_or_below) / F.lit(2.0 * grid) + F.lit(0.5) / F.col("_n")
+    return df.join(grids, group_cols, "left").withColumn(out_col, F.when(valid, est)).drop("_grid", "_n")
 
 
 def approx_position_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
