@@ -33,6 +33,34 @@ except (ImportError, AttributeError):
 _NEG = np.int64(-(1 << 62))
 
 
+def undominated(costs: np.ndarray, values: np.ndarray, k: int) -> np.ndarray:
+    """Indices (ascending) of candidates that can be part of a best set of at most ``k``.
+
+    A candidate is dominated when ``k`` others are at least as good: no dearer,
+    worth at least as much, and earlier in input order when equal in both. Any
+    set holding a dominated candidate can swap it for a dominator it lacks and
+    be preferred, so dropping dominated candidates never changes the answer,
+    for one cost limit or a shared one.
+    """
+    n = len(costs)
+    if k <= 0:
+        return np.arange(0)
+    if n <= k:
+        return np.arange(n)
+    order = np.lexsort((np.arange(n), -values, costs))
+    best: list[int] = []
+    keep = np.zeros(n, dtype=bool)
+    for i in order:
+        v = int(values[i])
+        if len(best) < k or v > best[0]:
+            keep[i] = True
+            best.append(v)
+            best.sort()
+            if len(best) > k:
+                best.pop(0)
+    return np.nonzero(keep)[0]
+
+
 def line_table(costs: np.ndarray, values: np.ndarray, k: int, cap: int, exact: bool = False):
     """Fill the selection table for candidates in input order.
 
@@ -92,8 +120,9 @@ def best_line_sets(costs: np.ndarray, values: np.ndarray, k: int, limits: list[i
     if len(costs) == 0 or k <= 0 or not limits:
         return {limit: [] for limit in limits}
     cap = max(limits)
-    _, _, take = line_table(costs, values, k, cap)
-    return {limit: walk_back(take, costs, k, limit) for limit in limits}
+    kept = undominated(costs, values, k)
+    _, _, take = line_table(costs[kept], values[kept], k, cap)
+    return {limit: kept[walk_back(take, costs[kept], k, limit)].tolist() for limit in limits}
 
 
 def _exact_lines(costs: np.ndarray, values: np.ndarray, k: int, cap: int):
@@ -133,28 +162,30 @@ def best_squad_sets(
     choices = []
     exact_sets = []
     c_idx = np.arange(size)[:, None]
-    x_idx = np.arange(size)[None, :]
-    rest = c_idx - x_idx
-    valid_pair = rest >= 0
-    rest_clip = np.where(valid_pair, rest, 0)
     big = np.int64(1 << 40)
     for costs, values, quota in lines:
         costs = np.asarray(costs, dtype=np.int64)
         values = np.asarray(values, dtype=np.int64)
-        best, feasible, sets = _exact_lines(costs, values, int(quota), cap)
+        kept = undominated(costs, values, int(quota))
+        best, feasible, kept_sets = _exact_lines(costs[kept], values[kept], int(quota), cap)
+        sets = [[int(kept[i]) for i in chosen] for chosen in kept_sets]
+        # Only exact costs some set reaches are combined; cost 0 (the empty set) always is.
+        xs = np.nonzero(feasible)[0]
         # Rank the exact-cost sets by the tie-break (smaller sum of 2**index first).
-        order = sorted((x for x in range(size) if feasible[x]), key=lambda x: tuple(sets[x]))
-        rank = np.full(size, big, dtype=np.int64)
-        rank[np.array(order, dtype=np.int64)] = np.arange(len(order), dtype=np.int64)
-        ok = valid_pair & feasible[None, :]
-        tot_v = np.where(ok, best[None, :] + prev_v[rest_clip], _NEG)
-        tot_c = np.where(ok, x_idx + prev_c[rest_clip], big)
+        order = sorted(range(len(xs)), key=lambda j: tuple(sets[xs[j]]))
+        rank = np.empty(len(xs), dtype=np.int64)
+        rank[np.array(order, dtype=np.int64)] = np.arange(len(xs), dtype=np.int64)
+        rest = c_idx - xs[None, :]
+        ok = rest >= 0
+        rest_clip = np.where(ok, rest, 0)
+        tot_v = np.where(ok, best[xs][None, :] + prev_v[rest_clip], _NEG)
+        tot_c = np.where(ok, xs[None, :] + prev_c[rest_clip], big)
         top = tot_v.max(axis=1)
         cand = ok & (tot_v == top[:, None])
         cmin = np.where(cand, tot_c, big).min(axis=1)
         cand &= tot_c == cmin[:, None]
         pick = np.where(cand, rank[None, :], big).argmin(axis=1)
-        choices.append(pick)
+        choices.append(xs[pick])
         exact_sets.append(sets)
         prev_v = tot_v[np.arange(size), pick]
         prev_c = tot_c[np.arange(size), pick]
