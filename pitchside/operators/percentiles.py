@@ -57,13 +57,12 @@ def percentile_columns(
     """Add ``<metric><suffix>`` for each metric, ranked within ``group_cols``.
 
     ``key_cols`` identify a row (never NULL, unique). The long percentiles are
-    pivoted back to one row per key and joined to the input on it.
+    folded back to one row per key by a single aggregation and joined to the
+    input on it; when the input is already partitioned by the key (as after a
+    de-duplication on it) that join shuffles only the folded side.
     """
-    wide = (
-        long_percentiles(df, metrics, group_cols, key_cols, nullable_group_col)
-        .groupBy(*key_cols)
-        .pivot("metric", list(metrics))
-        .agg(F.first("percentile"))
-        .withColumnsRenamed({m: f"{m}{suffix}" for m in metrics})
+    long = long_percentiles(df, metrics, group_cols, key_cols, nullable_group_col)
+    wide = long.groupBy(*key_cols).agg(
+        *[F.max(F.when(F.col("metric") == F.lit(m), F.col("percentile"))).alias(f"{m}{suffix}") for m in metrics]
     )
     return df.join(wide, list(key_cols), "left")
