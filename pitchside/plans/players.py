@@ -8,6 +8,7 @@ Every report in this module is one lazy plan over that table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -146,8 +147,12 @@ def players_frame(tables: LandedTables, percentiles: bool = True) -> DataFrame:
     base = with_rates(with_names(valid_players(tables.elements), tables.teams, tables.element_types))
     if not percentiles:
         return base
-    ranked = percentile_columns(base, PERCENTILE_METRICS, [POOL, "position"], [POOL, "id"], nullable_group_col="position")
-    return ranked.select(*PLAYER_COLUMNS)
+    return with_position_percentiles(base, PERCENTILE_METRICS).select(*PLAYER_COLUMNS)
+
+
+def with_position_percentiles(players: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """Add ``<metric>_percentile`` within (snapshot, position) for just the metrics a report needs."""
+    return percentile_columns(players, metrics, [POOL, "position"], [POOL, "id"], nullable_group_col="position")
 
 
 def eligible(players: DataFrame) -> DataFrame:
@@ -220,7 +225,10 @@ def top_players(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 def top_players_per_position(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Per snapshot and position, the ``n`` available players with the most total points."""
-    players = eligible(players_frame(LandedTables(spark, data_dir))).where(F.col("position").isNotNull())
+    ranked_in_position = with_position_percentiles(
+        players_frame(LandedTables(spark, data_dir), percentiles=False), ["total_points"]
+    )
+    players = eligible(ranked_in_position).where(F.col("position").isNotNull())
     ranked = top_n_per_group(players, [POOL, "position"], [F.desc_nulls_last("total_points"), F.asc("id")], n)
     return ranked.select(
         POOL, "position", F.col("rank").cast("int"), "id", "name", "team_name", "actual_cost", "total_points",
@@ -230,7 +238,10 @@ def top_players_per_position(spark: SparkSession, data_dir: str, n: int = 10) ->
 
 def best_value_available(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Per snapshot, the ``n`` best-value available players and their value percentile in position."""
-    players = eligible(players_frame(LandedTables(spark, data_dir)))
+    ranked_in_position = with_position_percentiles(
+        players_frame(LandedTables(spark, data_dir), percentiles=False), ["points_per_million"]
+    )
+    players = eligible(ranked_in_position)
     ranked = top_n_per_group(players, [POOL], [F.desc_nulls_last("points_per_million"), F.asc("id")], n)
     return ranked.select(
         POOL, F.col("rank").cast("int"), "id", "name", "position", "team_name", "actual_cost", "total_points",
