@@ -49,12 +49,20 @@ def approx_percentiles(
     valid = F.col(value_col).isNotNull()
     for c in group_cols:
         valid = valid & F.col(c).isNotNull()
-    grids = quantile_grid(df.where(valid), group_cols, value_col, grid)
+    rows = df.where(valid)
+    grids = quantile_grid(rows, group_cols, value_col, grid)
+    # Each distinct value of a group is placed once, then joined back on
+    # (group, value): a large group spreads over its values, not one task.
     v = F.col(value_col).cast("double")
     below = F.size(F.filter("_grid", lambda q: q < v))
     at_or_below = F.size(F.filter("_grid", lambda q: q <= v))
     est = (below + at_or_below) / F.lit(2.0 * grid) + F.lit(0.5) / F.col("_n")
-    return df.join(grids, group_cols, "left").withColumn(out_col, F.when(valid, est)).drop("_grid", "_n")
+    placed = (
+        rows.select(*group_cols, value_col).distinct()
+        .join(grids, group_cols)
+        .select(*group_cols, value_col, est.alias(out_col))
+    )
+    return df.join(placed, [*group_cols, value_col], "left")
 
 
 def approx_position_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
