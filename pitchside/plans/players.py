@@ -105,10 +105,12 @@ def invalid_players(elements: DataFrame) -> DataFrame:
 
 
 def position_names(element_types: DataFrame) -> DataFrame:
-    """Position id to name; a five-row dimension, so it is always broadcast."""
-    return F.broadcast(
-        element_types.select(F.col("id").alias("element_type"), F.col("singular_name").alias("position"))
-    )
+    """Position id to name.
+
+    A small dimension: Spark broadcasts it when its measured size is under the
+    session's broadcast threshold and falls back to a shuffle join otherwise.
+    """
+    return element_types.select(F.col("id").alias("element_type"), F.col("singular_name").alias("position"))
 
 
 def club_names(teams: DataFrame) -> DataFrame:

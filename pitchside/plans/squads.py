@@ -139,9 +139,7 @@ def select_within_budget(spark: SparkSession, data_dir: str, budget: int = DEFAU
     """Per snapshot and position, the best group of at most the position's quota within the whole budget."""
     tables = LandedTables(spark, data_dir)
     players = players_frame(tables, percentiles=False)
-    quotas = F.broadcast(
-        tables.element_types.select(F.col("singular_name").alias("position"), F.col("squad_select").alias("_quota"))
-    )
+    quotas = tables.element_types.select(F.col("singular_name").alias("position"), F.col("squad_select").alias("_quota"))
     cands_from = eligible(players).join(quotas, "position", "left")
     cands = selection_candidates(
         cands_from, ["total_points"], {p: budget for p in LINE_POSITIONS}, POOL_COLS, quotas=F.col("_quota")
