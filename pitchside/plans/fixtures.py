@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pitchside.functions import is_kickoff_text, parse_kickoff
 from pitchside.operators.ranking import top_n_per_group
-from pitchside.plans.players import VALID_PLAYERS_SQL, players_frame
+from pitchside.plans.players import ELIGIBLE_PLAYERS_SQL, VALID_PLAYERS_SQL, eligible, players_frame
 from pitchside.sources.landed import LandedTables
 from pitchside.sources.sinks import published_path, replace_partitions
 
@@ -296,6 +296,35 @@ def gameweek_fixture_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def player_schedule_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per snapshot, every available player's next matches summed up beside price and points.
+
+    Shows who is worth buying for the coming weeks: count, total and mean
+    difficulty of the club's next five dated unfinished matches, next to the
+    player's cost, total points and points per money unit. Matches are ranked
+    and summed once per (snapshot, club name), a few rows per club, and that
+    small table is joined to the players; a player whose club has no upcoming
+    match gets a count of 0 and NULL difficulty.
+    """
+    tables = LandedTables(spark, data_dir)
+    named = named_fixtures(tables.fixtures, tables.teams)
+    by_club = (
+        upcoming(sides(named).where(F.col("team").isNotNull()), [POOL, "team"])
+        .groupBy(POOL, F.col("team").alias("team_name"))
+        .agg(
+            F.count(F.lit(1)).cast("int").alias("_n"),
+            F.sum("difficulty").cast("long").alias("total_difficulty"),
+        )
+    )
+    players = eligible(players_frame(tables, percentiles=False))
+    return players.join(by_club, [POOL, "team_name"], "left").select(
+        POOL, "id", "name", "team_name", "position", "actual_cost", "total_points", "points_per_million",
+        F.coalesce("_n", F.lit(0)).alias("n_fixtures"),
+        "total_difficulty",
+        (F.col("total_difficulty") / F.col("_n")).alias("mean_difficulty"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the landed tables as views), used by the tests
 # ---------------------------------------------------------------------------
@@ -410,3 +439,14 @@ SELECT c.snapshot_id, c.team_id, c.team, g.gameweek,
      AND s.gameweek = g.gameweek)::INTEGER AS n_matches
 FROM clubs c JOIN gw g ON g.snapshot_id = c.snapshot_id
 """
+
+#: Available players with the summed difficulty of their next five matches.
+PLAYER_SCHEDULE_DIFFICULTY_SQL = f"""
+WITH f AS (
+  SELECT snapshot_id, id, count(*)::INTEGER AS n, sum(fixture_difficulty_rating)::BIGINT AS total
+  FROM ({PLAYER_FIXTURES_SQL}) GROUP BY snapshot_id, id
+)
+SELECT p.snapshot_id, p.id, p.name, p.team_name, p.position, p.actual_cost, p.total_points, p.points_per_million,
+       coalesce(f.n, 0)::INTEGER AS n_fixtures, f.total AS total_difficulty, f.total / f.n AS mean_difficulty
+FROM ({ELIGIBLE_PLAYERS_SQL}) p LEFT JOIN f ON f.snapshot_id = p.snapshot_id AND f.id = p.id
+"""

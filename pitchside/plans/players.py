@@ -321,6 +321,27 @@ def team_image_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams.select(POOL, F.col("id").alias("team_id"), "name", image_path(F.col("name")).alias("image_path"))
 
 
+def club_ownership_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per snapshot and club: players, total points, and points weighted by ownership.
+
+    ``owned_points`` is the sum over the club's players of total points times
+    the share of managers owning the player, i.e. the points an average
+    manager holds from that club; ``owned_share`` is that as a share of the
+    club's points. One partial aggregation per club, combined map-side.
+    """
+    players = players_frame(LandedTables(spark, data_dir), percentiles=False).where(F.col("team_name").isNotNull())
+    owned = F.col("total_points") * F.col("selected_by_percent") / F.lit(100.0)
+    return (
+        players.groupBy(POOL, "team_name")
+        .agg(
+            F.count(F.lit(1)).cast("int").alias("n_players"),
+            F.sum("total_points").cast("long").alias("total_points"),
+            F.sum(owned).alias("owned_points"),
+        )
+        .withColumn("owned_share", ratio(F.col("owned_points"), F.col("total_points")))
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the landed tables as views), used by the tests
 # ---------------------------------------------------------------------------
@@ -471,3 +492,17 @@ POSITION_PERCENTILES_LONG_SQL = f"""
 SELECT snapshot_id, id, position, u.metric, u.value, u.percentile FROM ({PLAYERS_TABLE_SQL}) p,
   unnest([{', '.join(f"{{'metric': '{m}', 'value': {m}::DOUBLE, 'percentile': {m}_percentile}}" for m in PERCENTILE_METRICS)}]) AS t(u)
 """
+
+#: Per snapshot and club, total points and ownership-weighted points.
+CLUB_OWNERSHIP_POINTS_SQL = f"""
+SELECT snapshot_id, team_name, n_players, total_points, owned_points,
+       CASE WHEN owned_points IS NULL OR total_points IS NULL THEN NULL
+            WHEN total_points = 0 THEN CASE WHEN owned_points = 0 THEN NULL ELSE sign(owned_points) * 'Infinity'::DOUBLE END
+            ELSE owned_points / total_points END AS owned_share
+FROM (
+  SELECT snapshot_id, team_name, count(*)::INTEGER AS n_players, sum(total_points)::BIGINT AS total_points,
+         sum(total_points * selected_by_percent / 100.0) AS owned_points
+  FROM ({PLAYERS_TABLE_SQL}) WHERE team_name IS NOT NULL
+  GROUP BY snapshot_id, team_name
+)
+"""

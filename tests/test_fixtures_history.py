@@ -21,6 +21,7 @@ CASES = [
     ("undated", FX.undated_fixtures, FX.UNDATED_FIXTURES_SQL, ["snapshot_id", "match_id"]),
     ("ticker", FX.fixture_difficulty_ticker, FX.FIXTURE_DIFFICULTY_TICKER_SQL, ["snapshot_id", "team_id"]),
     ("gameweeks", FX.gameweek_fixture_counts, FX.GAMEWEEK_FIXTURE_COUNTS_SQL, ["snapshot_id", "team_id", "gameweek"]),
+    ("schedule", FX.player_schedule_difficulty, FX.PLAYER_SCHEDULE_DIFFICULTY_SQL, ["snapshot_id", "id"]),
     ("manifest", M.landed_snapshot_manifest, M.SNAPSHOT_MANIFEST_SQL, ["snapshot_id"]),
     ("latest", M.latest_snapshot_per_league, M.LATEST_SNAPSHOT_SQL, ["league_code"]),
     ("prices", H.price_changes, H.PRICE_CHANGES_SQL, ["snapshot_id", "id"]),

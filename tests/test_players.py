@@ -20,6 +20,7 @@ CASES = [
     ("counts", P.snapshot_player_counts, P.SNAPSHOT_PLAYER_COUNTS_SQL, ["snapshot_id"]),
     ("images", P.team_image_paths, P.TEAM_IMAGE_PATHS_SQL, ["snapshot_id", "team_id"]),
     ("long", P.position_percentiles_long, P.POSITION_PERCENTILES_LONG_SQL, ["snapshot_id", "id", "metric"]),
+    ("club_ownership", P.club_ownership_points, P.CLUB_OWNERSHIP_POINTS_SQL, ["snapshot_id", "team_name"]),
 ]
 
 
