@@ -198,11 +198,11 @@ def publish_fixture_tables(spark: SparkSession, tables: LandedTables, players: D
 
     Returns the published player-fixtures rows of those snapshots, read back.
     """
-    named_path = published_path(spark, "fixtures")
-    player_path = published_path(spark, "player_fixtures")
+    named_path = published_path(spark, "fixtures", tables.data_dir)
+    player_path = published_path(spark, "player_fixtures", tables.data_dir)
     named = named_fixtures(tables.fixtures, tables.teams)
     replace_partitions(named, named_path, [POOL])
-    replace_partitions(invalid_fixture_rows(tables.fixtures), published_path(spark, "fixtures_quarantine"), [POOL])
+    replace_partitions(invalid_fixture_rows(tables.fixtures), published_path(spark, "fixtures_quarantine", tables.data_dir), [POOL])
     published_named = spark.read.parquet(named_path).join(named.select(POOL).distinct(), POOL, "left_semi")
     replace_partitions(player_fixtures(players, published_named), player_path, [POOL])
     return (

@@ -193,9 +193,9 @@ def publish_players(spark: SparkSession, tables: LandedTables, name: str = "play
     same input changes nothing and other snapshots stay as they are. Returns the
     published rows of those snapshots, read back from storage.
     """
-    path = published_path(spark, name)
+    path = published_path(spark, name, tables.data_dir)
     replace_partitions(players_frame(tables), path, [POOL])
-    replace_partitions(invalid_players(tables.elements), published_path(spark, f"{name}_quarantine"), [POOL])
+    replace_partitions(invalid_players(tables.elements), published_path(spark, f"{name}_quarantine", tables.data_dir), [POOL])
     return (
         spark.read.parquet(path)
         .join(_snapshot_ids(tables.elements), POOL, "left_semi")

@@ -326,7 +326,7 @@ def publish_squads(spark: SparkSession, tables: LandedTables, metrics: Sequence[
     """
     published = publish_players(spark, tables)
     squads = squad_rows(plan_squads(eligible(published), published, metrics, players=published))
-    path = published_path(spark, name)
+    path = published_path(spark, name, tables.data_dir)
     replace_partitions(squads, path, ["metric", POOL])
     pools = tables.elements.select(POOL).distinct()
     return spark.read.parquet(path).join(pools, POOL, "left_semi").select(*SQUAD_COLUMNS)
@@ -344,11 +344,11 @@ def scheduled_squads_all_players(spark: SparkSession, data_dir: str) -> DataFram
     slim table just written.
     """
     tables = LandedTables(spark, data_dir)
-    slim_path = published_path(spark, "players_slim")
+    slim_path = published_path(spark, "players_slim", data_dir)
     replace_table(players_frame(tables, percentiles=False).select(*SLIM_PLAYER_COLUMNS), slim_path, [POOL])
     pools = tables.elements.select(POOL).distinct()
     slim = spark.read.parquet(slim_path).join(pools, POOL, "left_semi")
     squads = squad_rows(plan_squads(slim, slim, SCHEDULED_METRICS, players=slim))
-    path = published_path(spark, "squads_scheduled")
+    path = published_path(spark, "squads_scheduled", data_dir)
     replace_table(squads, path, ["metric"])
     return spark.read.parquet(path).select(*SQUAD_COLUMNS)

@@ -1,13 +1,17 @@
 """Published tables: where they live and how they are replaced.
 
-Published tables are Parquet directories under one publish root. The root is
-the session setting ``pitchside.publish.dir`` when present, otherwise a
-``published`` folder in the cluster's shared checkpoint folder
-(``spark.checkpoint.dir``). Jobs never fall back to a machine-local folder.
+Published tables are Parquet directories under one publish root, one
+sub-folder per landing folder. The root is the session setting
+``pitchside.publish.dir`` when present, otherwise a ``published`` folder in
+the cluster's shared checkpoint folder (``spark.checkpoint.dir``). Jobs never
+fall back to a machine-local folder.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +37,20 @@ def publish_dir(spark: SparkSession) -> str:
     return f"{checkpoint_root(spark)}/published"
 
 
-def published_path(spark: SparkSession, name: str) -> str:
-    return f"{publish_dir(spark)}/{name}"
+def landing_tag(data_dir: str) -> str:
+    """Folder name for the published tables of one landing folder: its name and a short hash of its path."""
+    clean = data_dir.rstrip("/")
+    base = re.sub(r"[^A-Za-z0-9_.-]", "_", clean.rsplit("/", 1)[-1]) or "landing"
+    return f"{base}-{hashlib.sha1(clean.encode('utf-8')).hexdigest()[:10]}"
+
+
+def published_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Where table ``name`` built from the landing folder ``data_dir`` is published.
+
+    Each landing folder publishes under its own sub-folder of the root, so two
+    landing folders whose snapshot ids coincide never overwrite each other.
+    """
+    return f"{publish_dir(spark)}/{landing_tag(data_dir)}/{name}"
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -65,9 +81,9 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     )
 
 
-def read_published(spark: SparkSession, name: str) -> DataFrame:
-    """A published table by name."""
-    return spark.read.parquet(published_path(spark, name))
+def read_published(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
+    """A published table by name, as built from the landing folder ``data_dir``."""
+    return spark.read.parquet(published_path(spark, name, data_dir))
 
 
 def write_jdbc_table(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:

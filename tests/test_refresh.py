@@ -48,7 +48,7 @@ def test_squads_refresh_survives_restarts(spark, landed, scratch, publish_root):
     deliver(spark, manifest, [3], taken_hour=9)
     final = R.refresh_squads(spark, landed, manifest, max_files_per_batch=1)
     assert rows_of(final) == expected_squads(spark, landed, [1, 2, 3])
-    published = read_published(spark, "players").select(*P.PLAYER_COLUMNS)
+    published = read_published(spark, "players", landed).select(*P.PLAYER_COLUMNS)
     assert rows_of(published) == rows_of(P.players_frame(LandedTables(spark, landed)))
 
 
@@ -63,4 +63,4 @@ def test_fixtures_refresh_matches_full_build(spark, landed, scratch, publish_roo
     named = FX.named_fixtures(tables.fixtures, tables.teams)
     assert rows_of(got) == rows_of(FX.player_fixtures(players, named).select(*FX.PLAYER_FIXTURE_COLUMNS))
     expected = FX.fixtures_named(spark, landed)
-    assert rows_of(read_published(spark, "fixtures").select(*expected.columns)) == rows_of(expected)
+    assert rows_of(read_published(spark, "fixtures", landed).select(*expected.columns)) == rows_of(expected)
