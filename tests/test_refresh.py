@@ -64,3 +64,14 @@ def test_fixtures_refresh_matches_full_build(spark, landed, scratch, publish_roo
     assert rows_of(got) == rows_of(FX.player_fixtures(players, named).select(*FX.PLAYER_FIXTURE_COLUMNS))
     expected = FX.fixtures_named(spark, landed)
     assert rows_of(read_published(spark, "fixtures", landed).select(*expected.columns)) == rows_of(expected)
+
+
+def test_refresh_before_anything_lands_is_empty(spark, landed, scratch, publish_root):
+    manifest = scratch / "manifest-empty"
+    manifest.mkdir()
+    got = R.refresh_squads(spark, landed, str(manifest))
+    assert got.count() == 0
+    assert got.columns == list(S.SQUAD_COLUMNS)
+    fixtures = R.refresh_fixtures(spark, landed, str(manifest))
+    assert fixtures.count() == 0
+    assert fixtures.columns == list(FX.PLAYER_FIXTURE_COLUMNS)
