@@ -75,7 +75,8 @@ def _row_is_valid() -> Column:
 
 def valid_players(elements: DataFrame) -> DataFrame:
     """Distinct player rows whose numeric text validates, with the eight counters as DOUBLE."""
-    rows = distinct_player_rows(elements).where(_row_is_valid())
+    # Copies of a row validate alike, so filtering first de-duplicates fewer rows.
+    rows = distinct_player_rows(elements.where(_row_is_valid()))
     # try_cast only ever sees validated text; it keeps the cast safe if the
     # optimizer evaluates an inferred predicate before the validity filter.
     typed = {c: F.nullif(F.trim(F.col(c)), F.lit("")).try_cast("double") for c in NUMERIC_TEXT_COLUMNS}
@@ -92,8 +93,7 @@ def invalid_players(elements: DataFrame) -> DataFrame:
     )
     bad = F.filter(checks, lambda x: ~x["ok"])
     return (
-        distinct_player_rows(elements)
-        .where(~_row_is_valid())
+        distinct_player_rows(elements.where(~_row_is_valid()))
         .select(
             POOL,
             "id",
