@@ -44,8 +44,9 @@ def distinct_fixture_rows(fixtures: DataFrame) -> DataFrame:
 
 def fixture_lists(fixtures: DataFrame) -> DataFrame:
     """Distinct matches with kickoff text parsed to a UTC timestamp; unparseable rows are dropped."""
-    rows = distinct_fixture_rows(fixtures)
-    return rows.where(is_kickoff_text(F.col("kickoff_time"))).withColumn(
+    # Copies of a row parse alike, so filtering first de-duplicates fewer rows.
+    rows = distinct_fixture_rows(fixtures.where(is_kickoff_text(F.col("kickoff_time"))))
+    return rows.withColumn(
         "kickoff_time", parse_kickoff(F.col("kickoff_time"))
     )
 
@@ -53,8 +54,7 @@ def fixture_lists(fixtures: DataFrame) -> DataFrame:
 def invalid_fixture_rows(fixtures: DataFrame) -> DataFrame:
     """Distinct matches whose kickoff text is neither empty nor a UTC instant."""
     return (
-        distinct_fixture_rows(fixtures)
-        .where(~is_kickoff_text(F.col("kickoff_time")))
+        distinct_fixture_rows(fixtures.where(~is_kickoff_text(F.col("kickoff_time"))))
         .select(POOL, "id", F.col("kickoff_time").alias("raw_kickoff_time"))
     )
 

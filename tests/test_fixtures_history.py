@@ -8,6 +8,7 @@ from oracle import assert_same_rows, duckdb_frame
 from pitchside.plans import fixtures as FX
 from pitchside.plans import history as H
 from pitchside.plans import manifest as M
+from pitchside.sources.sinks import read_published
 
 CASES = [
     ("read_fixture_lists", FX.read_fixture_lists, FX.READ_FIXTURE_LISTS_SQL, ["snapshot_id", "id"]),
@@ -43,7 +44,7 @@ def test_player_fixtures_published(spark, data_dir, publish_root):
     d = data_dir / "sf0.001"
     got = FX.build_fixture_tables(spark, str(d))
     assert_same_rows(got, duckdb_frame(d, FX.PLAYER_FIXTURES_SQL), ["snapshot_id", "id", "fixture_rank"])
-    named = spark.read.parquet(f"{publish_root}/fixtures").select(*FX.FIXTURE_COLUMNS)
+    named = read_published(spark, "fixtures", str(d)).select(*FX.FIXTURE_COLUMNS)
     assert_same_rows(named, duckdb_frame(d, FX.FIXTURES_NAMED_SQL), ["snapshot_id", "match_id"])
 
 
