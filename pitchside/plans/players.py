@@ -83,6 +83,15 @@ def valid_players(elements: DataFrame) -> DataFrame:
     return rows.withColumns(typed).select(*ELEMENTS.fieldNames())
 
 
+def player_pools(elements: DataFrame) -> DataFrame:
+    """The snapshot ids that have at least one valid player row.
+
+    The same set as the snapshot ids of :func:`valid_players`, without
+    de-duplicating the rows first: a partial aggregation on the id alone.
+    """
+    return elements.where(_row_is_valid()).select(POOL).distinct()
+
+
 def invalid_players(elements: DataFrame) -> DataFrame:
     """Distinct player rows that fail validation, naming the offending fields and their raw text."""
     checks = F.array(

@@ -47,6 +47,7 @@ from pitchside.plans.players import (
     SLIM_PLAYER_COLUMNS,
     differentials,
     eligible,
+    player_pools,
     players_frame,
     publish_players,
 )
@@ -121,8 +122,9 @@ def squad_rows(plan: SquadPlan) -> DataFrame:
 
 
 def _eligible_plan(spark: SparkSession, data_dir: str, metrics: Sequence[str], **kw) -> SquadPlan:
-    players = players_frame(LandedTables(spark, data_dir), percentiles=False)
-    return plan_squads(eligible(players), players, metrics, players=players, **kw)
+    tables = LandedTables(spark, data_dir)
+    players = players_frame(tables, percentiles=False)
+    return plan_squads(eligible(players), player_pools(tables.elements), metrics, players=players, **kw)
 
 
 # ---------------------------------------------------------------------------
@@ -179,8 +181,10 @@ def optimal_squads_by_metric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def differential_squad(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best total-points squad using only players owned by at most a fifth of managers."""
-    players = players_frame(LandedTables(spark, data_dir), percentiles=False)
-    return squad_rows(plan_squads(differentials(players), players, ["total_points"], players=players))
+    tables = LandedTables(spark, data_dir)
+    players = players_frame(tables, percentiles=False)
+    pools = player_pools(tables.elements)
+    return squad_rows(plan_squads(differentials(players), pools, ["total_points"], players=players))
 
 
 def optimal_squad_all_splits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,10 +194,12 @@ def optimal_squad_all_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def optimal_squad_global(spark: SparkSession, data_dir: str, budget: int = DEFAULT_BUDGET) -> DataFrame:
     """The best total-points squad under one overall budget, with no budget fixed per line."""
-    players = players_frame(LandedTables(spark, data_dir), percentiles=False)
+    tables = LandedTables(spark, data_dir)
+    players = players_frame(tables, percentiles=False)
     cands = selection_candidates(eligible(players), ["total_points"], {p: budget for p in LINE_POSITIONS}, POOL_COLS)
     pruned = prune_candidates(cands, POOL_COLS, max(DEFAULT_QUOTAS.values()))
-    lines = solve_squads(pruned, group_markers(players, ["total_points"], POOL_COLS), budget, LINE_POSITIONS, POOL_COLS)
+    markers = group_markers(player_pools(tables.elements), ["total_points"], POOL_COLS)
+    lines = solve_squads(pruned, markers, budget, LINE_POSITIONS, POOL_COLS)
     slots = squad_slots(lines, [POOL, "metric"])
     return with_player_columns(slots, players, POOL_COLS).select(*SQUAD_COLUMNS)
 
