@@ -65,6 +65,18 @@ def test_sql_over_published_tables(spark, sf):
 def test_publish_without_database_stages_and_counts(spark, data_dir):
     d = str(data_dir / "sf0.001")
     rows = {r.table: r for r in PUB.publish_tables_jdbc(spark, d).collect()}
-    assert set(rows) == {"players", "fixtures", "player_fixtures", "squads"}
+    per_metric = {f"squads_{m}" for m in PUB.SQUAD_METRICS}
+    assert set(rows) == {"players", "fixtures", "player_fixtures"} | per_metric
     assert not any(r.written for r in rows.values())
     assert rows["players"].rows == P.players_frame(LandedTables(spark, d)).count()
+    squads = PUB.published_tables(spark, d)["squads"]
+    for m in PUB.SQUAD_METRICS:
+        assert rows[f"squads_{m}"].rows == squads.where(PUB.F.col("metric") == m).count()
+
+
+def test_squads_by_metric_names_the_value_after_the_metric(spark, data_dir):
+    squads = PUB.published_tables(spark, str(data_dir / "sf0.001"))["squads"]
+    split = PUB.squads_by_metric(squads, ["form", "total_points"])
+    assert split["squads_form"].columns[-1] == "form"
+    assert "metric" not in split["squads_form"].columns
+    assert split["squads_total_points"].columns.count("total_points") == 1
