@@ -122,7 +122,10 @@ def squad_rows(plan: SquadPlan) -> DataFrame:
 
 
 def _eligible_plan(spark: SparkSession, data_dir: str, metrics: Sequence[str], **kw) -> SquadPlan:
-    tables = LandedTables(spark, data_dir)
+    return _eligible_plan_for(LandedTables(spark, data_dir), metrics, **kw)
+
+
+def _eligible_plan_for(tables: LandedTables, metrics: Sequence[str], **kw) -> SquadPlan:
     players = players_frame(tables, percentiles=False)
     return plan_squads(eligible(players), player_pools(tables.elements), metrics, players=players, **kw)
 
@@ -299,10 +302,15 @@ def squad_changes_between_snapshots(spark: SparkSession, data_dir: str) -> DataF
 
 
 def current_squads_by_league(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six optimal squads of each league's newest snapshot."""
+    """The six optimal squads of each league's newest snapshot.
+
+    Only the newest snapshots are solved: the landed tables are restricted to
+    them first (a filter that reaches the scan), since a snapshot's squads
+    depend on that snapshot alone.
+    """
     tables = LandedTables(spark, data_dir)
     latest = latest_snapshots(snapshot_manifest(tables.snapshots)).select("league_code", POOL)
-    squads = optimal_squads_by_metric(spark, data_dir)
+    squads = squad_rows(_eligible_plan_for(tables.restricted_to(latest), SQUAD_METRICS))
     return squads.join(latest, POOL, "inner").select("league_code", *SQUAD_COLUMNS)
 
 
