@@ -149,3 +149,12 @@ def test_budget_sweep_agrees_at_default_budget(spark, landed):
     pools = available(spark, landed)
     for sid, values in by_snapshot.items():
         assert values[100] == pytest.approx(brute_squad_value(pools, sid))
+
+
+def test_current_squads_equal_full_run_on_newest_snapshot(spark, landed):
+    got = sorted(tuple(r) for r in S.current_squads_by_league(spark, landed).collect())
+    # The made-up manifest takes snapshots three hours apart, so the newest is the last id.
+    newest = S.optimal_squads_by_metric(spark, landed).where("snapshot_id = 3")
+    expected = sorted(tuple(r) for r in newest.selectExpr("'L1' AS league_code", *S.SQUAD_COLUMNS).collect())
+    assert got == expected
+    assert got
