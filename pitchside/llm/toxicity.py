@@ -25,9 +25,25 @@ from pitchside.llm.textbytes import Words, lowered, mixed, text_slices
 
 #: Letters that a sign may stand for; an empty choice drops the sign.
 LOOKALIKES = {
-    "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i",
-    "|": "il", "+": "t", "*": "aeiou", "#": "aeiou", ".": " ", "-": " ", "_": " ",
-}
+    "0": "o",
+    "1": "il",
+    "3": "e",
+    "4": "a",
+    "5": "s",
+    "7": "t",
+    "8": "b",
+    "9": "g",
+    "@": "a",
+    "$": "s",
+    "!": "i",
+    "|": "il",
+    "+": "t",
+    "*": "aeiou",
+    "#": "aeiou",
+    ".": " ",
+    "-": " ",
+    "_": " ",
+}
 #: Longer words than this are no disguise but addresses, keys or numbers.
 LONGEST_DISGUISED = 24
 #: Features are hashed to this many buckets.

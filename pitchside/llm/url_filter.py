@@ -23,9 +23,19 @@ CRAWL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "
 PRIOR_WEIGHT = 20.0
 
 FEATURES = [
-    "url_length", "host_length", "path_length", "depth", "labels", "digit_share", "sign_share", "entropy",
-    "parameters", "has_fragment", "top_blocked", "site_blocked",
-]
+    "url_length",
+    "host_length",
+    "path_length",
+    "depth",
+    "labels",
+    "digit_share",
+    "sign_share",
+    "entropy",
+    "parameters",
+    "has_fragment",
+    "top_blocked",
+    "site_blocked",
+]
 
 
 def host_of(url: Column) -> Column:
