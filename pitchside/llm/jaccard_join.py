@@ -2,8 +2,9 @@
 
 All n-grams get one global order, rare ones first. Two sets as similar as asked
 for must share one of their first few n-grams, so those alone say which texts can
-be linked at all: texts that share one are brought together, mostly true copies.
-Their whole sets are then stored in a trie, common n-grams first, where near
+be linked at all. Texts that share one by chance are told apart by bitmaps of their
+sets: each n-gram flips one bit, so two sets differ in no fewer n-grams than their
+bitmaps in bits. What remains are mostly true copies. Their whole sets are then stored in a trie, common n-grams first, where near
 copies share long paths. A search carries its overlap down the shared path once
 for all sets below, and leaves a subtree as soon as the lengths that remain
 cannot make up for what it has missed.
@@ -21,17 +22,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.llm.components import connected_components
+from pitchside.llm.components import connected_components, local_components
 from pitchside.llm.storage import stored
 from pitchside.llm.textbytes import Words, lowered, mixed, text_slices
 
 #: N-grams are counted in so many buckets; the order needs no exact counts.
 COUNTERS = 1 << 20
-#: First n-grams of about so many texts meet in one group, as do so many texts to be joined.
-GROUP_TEXTS = 16_384
+#: Bits of a set's bitmap.
+BITS = 1024
+#: First n-grams of about so many texts meet in one group.
+GROUP_TEXTS = 65_536
+#: If more texts than this share one of their first n-grams, all are candidates without a look at their bitmaps.
+HOT_TEXTS = 1024
 #: A trie holds no more texts than two tiles.
 TILE_TEXTS = 1024
 
+#: What a group gets of each batch: first n-grams with their texts, the texts, and edges known already.
+PARTS = ("grams", "docs", "ids", "sizes", "a", "b", "bits")
+
 
 def ngram_hashes(data: np.ndarray, starts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """(text, hash) of every n-gram of a slice; a text of fewer words has all its words as one."""
@@ -100,7 +108,8 @@ class GramOrder:
 
 
 def gram_sets(rows: DataFrame, order, n: int, percent: int) -> DataFrame:
-    """``(id, n, s1, s2, first)``: each set's size, its 128-bit signature and the n-grams one of which a similar set shares."""
+    """``(id, n, s1, s2, first, bits)``: of each set, the size, a 128-bit signature, the n-grams one of which a
+    similar set shares, and the bitmap."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,6 +122,8 @@ def gram_sets(rows: DataFrame, order, n: int, percent: int) -> DataFrame:
                 lengths = np.where(sizes > 0, sizes - needed + 1, 0)
                 ends = np.cumsum(lengths)
                 take = np.repeat(at[:-1] - ends + lengths, lengths) + np.arange(ends[-1])
+                flips = np.repeat(np.arange(len(sizes)), sizes) * BITS + (numbers % BITS).astype(np.int64)
+                odd = (np.bincount(flips, minlength=len(sizes) * BITS) & 1).astype(bool).reshape(-1, BITS)
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column(0),
@@ -120,55 +131,97 @@ def gram_sets(rows: DataFrame, order, n: int, percent: int) -> DataFrame:
                         pa.array((full[at[1:]] - full[at[:-1]]).view(np.int64)),
                         pa.array((other[at[1:]] - other[at[:-1]]).view(np.int64)),
                         pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(numbers[take].view(np.int64))),
+                        pa.array([x.tobytes() for x in np.packbits(odd, axis=1)], pa.binary()),
                     ],
-                    names=["id", "n", "s1", "s2", "first"],
+                    names=["id", "n", "s1", "s2", "first", "bits"],
                 )
 
-    return rows.select("id", "text").mapInArrow(build, "id long, n long, s1 long, s2 long, first array<long>")
-
+    return rows.select("id", "text").mapInArrow(build, "id long, n long, s1 long, s2 long, first array<long>, bits binary")
 
-def _stars(grams: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct n-grams with one id each, and distinct edges from that id to the others that have the n-gram."""
-    order = np.lexsort((ids, grams))
-    grams, ids = grams[order], ids[order]
-    lead = np.ones(len(grams), bool)
-    lead[1:] = grams[1:] != grams[:-1]
-    owner = ids[lead][np.cumsum(lead) - 1]
-    edges = np.unique(np.stack([owner, ids], 1)[~lead & (owner != ids)], axis=0)
-    return grams[lead], ids[lead], edges[:, 0], edges[:, 1]
 
-
-def candidate_edges(sets: DataFrame, groups: int) -> DataFrame:
-    """``(a, b)``: edges that connect all texts sharing one of their first n-grams, as few as do so."""
+def candidate_edges(sets: DataFrame, groups: int, percent: int) -> DataFrame:
+    """``(a, b)``: edges that connect at least all pairs of sets that can be similar enough."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            first = batch.column(1)
-            ids = np.repeat(batch.column(0).to_numpy(), first.value_lengths().to_numpy())
-            # Texts of one batch are connected here, so a frequent n-gram travels once for all of them.
-            grams, owners, a, b = _stars(first.flatten().to_numpy(), ids)
+            ids, sizes, first, bits = (batch.column(c) for c in range(4))
+            ids, sizes = ids.to_numpy(), sizes.to_numpy()
+            doc = np.repeat(np.arange(len(ids)), first.value_lengths().to_numpy())
+            grams = first.flatten().to_numpy()
+            order = np.argsort(grams, kind="stable")
+            grams, doc = grams[order], doc[order]
+            begin = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])) if len(grams) else order
+            counts = np.diff(np.append(begin, len(grams)))
+            # A very frequent n-gram connects its texts here and travels once for all of them.
+            hot = np.repeat(counts > 64, counts)
+            lead = np.zeros(len(grams), bool)
+            lead[begin] = True
+            owner = np.repeat(doc[begin], counts)
+            pairs = np.unique(np.stack([owner, doc], 1)[hot & ~lead], axis=0)
+            grams, doc = grams[~hot | lead], doc[~hot | lead]
             part = (mixed(grams.view(np.uint64)) % np.uint64(groups)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            ends = np.searchsorted(part[order], np.arange(groups + 1))
-            shares = np.linspace(0, len(a), groups + 1).astype(int)
-            used = np.flatnonzero((np.diff(ends) > 0) | (np.diff(shares) > 0))
-            blobs = [
-                pa.array([x[at[g] : at[g + 1]].tobytes() for g in used], pa.binary())
-                for x, at in ((grams[order], ends), (owners[order], ends), (a, shares), (b, shares))
-            ]
-            yield pa.RecordBatch.from_arrays([pa.array(used), *blobs], names=["part", "grams", "owners", "a", "b"])
+            for g in range(groups):
+                mine = part == g
+                a, b = pairs[pairs[:, 1] % groups == g].T
+                used = np.unique(np.concatenate([doc[mine], a, b]))
+                if len(used):
+                    blobs = [
+                        grams[mine],
+                        np.searchsorted(used, doc[mine]),
+                        ids[used],
+                        sizes[used],
+                        np.searchsorted(used, a),
+                        np.searchsorted(used, b),
+                    ]
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array([g]),
+                            *[pa.array([x.astype(np.int64).tobytes()]) for x in blobs],
+                            pa.array([b"".join(bits.take(pa.array(used)).to_pylist())]),
+                        ],
+                        names=["part", *PARTS],
+                    )
 
     def meet(table: pa.Table) -> pa.Table:
-        grams, owners, a, b = (
-            np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in table[c]]) for c in ("grams", "owners", "a", "b")
-        )
-        _, _, c, d = _stars(grams, owners)
-        edges = np.unique(np.stack([np.append(a, c), np.append(b, d)], 1), axis=0)
-        return pa.table({"a": edges[:, 0], "b": edges[:, 1]})
+        def read(name: str, shift: np.ndarray | int = 0) -> np.ndarray:
+            blobs = [np.frombuffer(x.as_buffer(), np.int64) for x in table[name]]
+            return np.concatenate([x + s for x, s in zip(blobs, np.broadcast_to(shift, len(blobs)), strict=True)])
+
+        counts = np.array([len(x.as_buffer()) // 8 for x in table["ids"]])
+        shift = np.cumsum(counts) - counts
+        ids, sizes = read("ids"), read("sizes")
+        bits = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table["bits"]]).reshape(-1, BITS // 64)
+        grams, doc = read("grams"), read("docs", shift)
+        ends = [(read("a", shift), read("b", shift))]
+        order = np.argsort(grams, kind="stable")
+        grams, doc = grams[order], doc[order]
+        begin = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])) if len(grams) else order
+        counts = np.diff(np.append(begin, len(grams)))
+        rank = np.arange(len(grams)) - np.repeat(begin, counts)
+        hot = np.repeat(counts > HOT_TEXTS, counts)
+        ends.append((np.repeat(doc[begin], counts)[hot], doc[hot]))
+        # Each row meets those before it that have the same n-gram, some millions of pairs at a time.
+        rows = np.flatnonzero((rank > 0) & ~hot)
+        upto = np.cumsum(rank[rows])
+        for chunk in np.split(rows, np.searchsorted(upto, np.arange(1 << 21, upto[-1], 1 << 21))) if len(rows) else []:
+            times = rank[chunk]
+            back = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + 1
+            a = np.repeat(doc[chunk], times)
+            b = doc[np.repeat(chunk, times) - back]
+            small, large = np.minimum(sizes[a], sizes[b]), np.maximum(sizes[a], sizes[b])
+            near = 100 * small >= percent * large
+            a, b = a[near], b[near]
+            # Jaccard >= p leaves at most (1 - p) / (1 + p) of both sizes to differ in.
+            differ = np.bitwise_count(bits[a] ^ bits[b]).sum(1, dtype=np.int64)
+            near = differ * (100 + percent) <= (100 - percent) * (sizes[a] + sizes[b])
+            ends.append((a[near], b[near]))
+        root = local_components(len(ids), *(np.concatenate(side) for side in zip(*ends, strict=True)))
+        moved = root != np.arange(len(ids))
+        return pa.table({"a": ids[moved], "b": ids[root[moved]]})
 
     return (
-        sets.select("id", "first")
-        .mapInArrow(deal, "part long, grams binary, owners binary, a binary, b binary")
+        sets.select("id", "n", "first", "bits")
+        .mapInArrow(deal, "part long, " + ", ".join(f"{c} binary" for c in PARTS))
         .groupBy("part")
         .applyInArrow(meet, "a long, b long")
     )
@@ -253,7 +306,7 @@ def similar_texts(
     members = stored(members.distinct(), "gram-classes")
     leaders = full.join(members.filter("id = class").select("id"), "id", "left_semi")
     groups = members.count() // GROUP_TEXTS + 1
-    clusters = connected_components(candidate_edges(leaders, groups))
+    clusters = connected_components(candidate_edges(leaders, groups, percent))
     joined = connected_components(stored(_joined(rows, clusters, order, words, percent), "similar"))
     component = members.join(joined, F.col("class") == F.col("node"), "left").select(
         F.col("id").alias("member"), F.coalesce("component", "class").alias("component_id")
@@ -270,7 +323,7 @@ def _joined(rows: DataFrame, clusters: DataFrame, order, n: int, percent: int) -
     clusters = stored(clusters.withColumnRenamed("component", "cluster"), "clusters")
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / TILE_TEXTS).alias("tiles"))
     placed = clusters.join(sizes, "cluster")
-    parts = clusters.count() // GROUP_TEXTS * 16 + 16
+    parts = clusters.count() // TILE_TEXTS + 16
     # Clusters of one tile share groups; in larger ones each tile meets each.
     tile = F.pmod(F.xxhash64("node"), F.col("tiles"))
     meetings = F.when(
