@@ -2,9 +2,9 @@
 
 All n-grams get one global order, rare ones first. Two sets as similar as asked
 for must share one of their first few n-grams, so those alone say which texts can
-be linked at all. Texts that share one by chance are told apart by bitmaps of their
-sets: each n-gram flips one bit, so two sets differ in no fewer n-grams than their
-bitmaps in bits. What remains are mostly true copies. Their whole sets are then stored in a trie, common n-grams first, where near
+be linked at all. Texts that share one by chance are told apart by counting each
+set's n-grams in a few cells: two sets differ in no fewer n-grams than their counts
+do, added up over the cells. What remains are mostly true copies. Their whole sets are then stored in a trie, common n-grams first, where near
 copies share long paths. A search carries its overlap down the shared path once
 for all sets below, and leaves a subtree as soon as the lengths that remain
 cannot make up for what it has missed.
@@ -28,17 +28,17 @@ from pitchside.llm.textbytes import Words, lowered, mixed, text_slices
 
 #: N-grams are counted in so many buckets; the order needs no exact counts.
 COUNTERS = 1 << 20
-#: Bits of a set's bitmap.
-BITS = 1024
+#: Cells in which each set's n-grams are counted, up to 255.
+CELLS = 256
 #: First n-grams of about so many texts meet in one group.
 GROUP_TEXTS = 65_536
-#: If more texts than this share one of their first n-grams, all are candidates without a look at their bitmaps.
+#: If more texts than this share one of their first n-grams, all are candidates without a look at their cells.
 HOT_TEXTS = 1024
 #: A trie holds no more texts than two tiles.
 TILE_TEXTS = 1024
 
 #: What a group gets of each batch: first n-grams with their texts, the texts, and edges known already.
-PARTS = ("grams", "docs", "ids", "sizes", "a", "b", "bits")
+PARTS = ("grams", "docs", "ids", "sizes", "a", "b", "cells")
 
 
 def ngram_hashes(data: np.ndarray, starts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -108,8 +108,8 @@ class GramOrder:
 
 
 def gram_sets(rows: DataFrame, order, n: int, percent: int) -> DataFrame:
-    """``(id, n, s1, s2, first, bits)``: of each set, the size, a 128-bit signature, the n-grams one of which a
-    similar set shares, and the bitmap."""
+    """``(id, n, s1, s2, first, cells)``: of each set, the size, a 128-bit signature, the n-grams one of which a
+    similar set shares, and the counts by cell."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,8 +122,8 @@ def gram_sets(rows: DataFrame, order, n: int, percent: int) -> DataFrame:
                 lengths = np.where(sizes > 0, sizes - needed + 1, 0)
                 ends = np.cumsum(lengths)
                 take = np.repeat(at[:-1] - ends + lengths, lengths) + np.arange(ends[-1])
-                flips = np.repeat(np.arange(len(sizes)), sizes) * BITS + (numbers % BITS).astype(np.int64)
-                odd = (np.bincount(flips, minlength=len(sizes) * BITS) & 1).astype(bool).reshape(-1, BITS)
+                cell = np.repeat(np.arange(len(sizes)), sizes) * CELLS + (numbers % CELLS).astype(np.int64)
+                cells = np.minimum(np.bincount(cell, minlength=len(sizes) * CELLS), 255).astype(np.uint8)
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column(0),
@@ -131,12 +131,12 @@ def gram_sets(rows: DataFrame, order, n: int, percent: int) -> DataFrame:
                         pa.array((full[at[1:]] - full[at[:-1]]).view(np.int64)),
                         pa.array((other[at[1:]] - other[at[:-1]]).view(np.int64)),
                         pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(numbers[take].view(np.int64))),
-                        pa.array([x.tobytes() for x in np.packbits(odd, axis=1)], pa.binary()),
+                        pa.array([x.tobytes() for x in cells.reshape(-1, CELLS)], pa.binary()),
                     ],
-                    names=["id", "n", "s1", "s2", "first", "bits"],
+                    names=["id", "n", "s1", "s2", "first", "cells"],
                 )
 
-    return rows.select("id", "text").mapInArrow(build, "id long, n long, s1 long, s2 long, first array<long>, bits binary")
+    return rows.select("id", "text").mapInArrow(build, "id long, n long, s1 long, s2 long, first array<long>, cells binary")
 
 
 def candidate_edges(sets: DataFrame, groups: int, percent: int) -> DataFrame:
@@ -144,7 +144,7 @@ def candidate_edges(sets: DataFrame, groups: int, percent: int) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, sizes, first, bits = (batch.column(c) for c in range(4))
+            ids, sizes, first, cells = (batch.column(c) for c in range(4))
             ids, sizes = ids.to_numpy(), sizes.to_numpy()
             doc = np.repeat(np.arange(len(ids)), first.value_lengths().to_numpy())
             grams = first.flatten().to_numpy()
@@ -177,7 +177,7 @@ def candidate_edges(sets: DataFrame, groups: int, percent: int) -> DataFrame:
                         [
                             pa.array([g]),
                             *[pa.array([x.astype(np.int64).tobytes()]) for x in blobs],
-                            pa.array([b"".join(bits.take(pa.array(used)).to_pylist())]),
+                            pa.array([b"".join(cells.take(pa.array(used)).to_pylist())]),
                         ],
                         names=["part", *PARTS],
                     )
@@ -190,7 +190,7 @@ def candidate_edges(sets: DataFrame, groups: int, percent: int) -> DataFrame:
         counts = np.array([len(x.as_buffer()) // 8 for x in table["ids"]])
         shift = np.cumsum(counts) - counts
         ids, sizes = read("ids"), read("sizes")
-        bits = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table["bits"]]).reshape(-1, BITS // 64)
+        cells = np.concatenate([np.frombuffer(x.as_buffer(), np.uint8) for x in table["cells"]]).reshape(-1, CELLS)
         grams, doc = read("grams"), read("docs", shift)
         ends = [(read("a", shift), read("b", shift))]
         order = np.argsort(grams, kind="stable")
@@ -200,10 +200,10 @@ def candidate_edges(sets: DataFrame, groups: int, percent: int) -> DataFrame:
         rank = np.arange(len(grams)) - np.repeat(begin, counts)
         hot = np.repeat(counts > HOT_TEXTS, counts)
         ends.append((np.repeat(doc[begin], counts)[hot], doc[hot]))
-        # Each row meets those before it that have the same n-gram, some millions of pairs at a time.
+        # Each row meets those before it that have the same n-gram, so many pairs at a time that arrays stay small.
         rows = np.flatnonzero((rank > 0) & ~hot)
         upto = np.cumsum(rank[rows])
-        for chunk in np.split(rows, np.searchsorted(upto, np.arange(1 << 21, upto[-1], 1 << 21))) if len(rows) else []:
+        for chunk in np.split(rows, np.searchsorted(upto, np.arange(1 << 16, upto[-1], 1 << 16))) if len(rows) else []:
             times = rank[chunk]
             back = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + 1
             a = np.repeat(doc[chunk], times)
@@ -212,7 +212,8 @@ def candidate_edges(sets: DataFrame, groups: int, percent: int) -> DataFrame:
             near = 100 * small >= percent * large
             a, b = a[near], b[near]
             # Jaccard >= p leaves at most (1 - p) / (1 + p) of both sizes to differ in.
-            differ = np.bitwise_count(bits[a] ^ bits[b]).sum(1, dtype=np.int64)
+            x, y = cells[a], cells[b]
+            differ = (np.maximum(x, y) - np.minimum(x, y)).sum(1, dtype=np.int64)
             near = differ * (100 + percent) <= (100 - percent) * (sizes[a] + sizes[b])
             ends.append((a[near], b[near]))
         root = local_components(len(ids), *(np.concatenate(side) for side in zip(*ends, strict=True)))
@@ -220,7 +221,7 @@ def candidate_edges(sets: DataFrame, groups: int, percent: int) -> DataFrame:
         return pa.table({"a": ids[moved], "b": ids[root[moved]]})
 
     return (
-        sets.select("id", "n", "first", "bits")
+        sets.select("id", "n", "first", "cells")
         .mapInArrow(deal, "part long, " + ", ".join(f"{c} binary" for c in PARTS))
         .groupBy("part")
         .applyInArrow(meet, "a long, b long")
@@ -228,7 +229,12 @@ def candidate_edges(sets: DataFrame, groups: int, percent: int) -> DataFrame:
 
 
 class Trie:
-    """Sorted sets as a tree of shared beginnings; each node covers a range of the sets in lexical order."""
+    """Sorted sets as a tree of shared beginnings; each node covers a range of the sets in lexical order.
+
+    Long stretches are cut into several nodes, so that a search can leave them early.
+    """
+
+    longest = 256
 
     def __init__(self, sets: list[np.ndarray]):
         self.sets = sets
@@ -241,18 +247,16 @@ class Trie:
         self.sizes = np.array([len(x) for x in sets])
         self.root = self._node(0, len(sets), 0)
 
-    def _node(self, low: int, high: int, depth: int) -> list:
-        """[low, high, depth at its end, its n-grams, its largest n-gram, children or None while unseen]"""
+    def _node(self, low: int, high: int, depth: int) -> tuple[int, int, int, np.ndarray]:
+        """(low, high, depth at its end, its n-grams)"""
         end = int(self.shared[low + 1 : high].min()) if high - low > 1 else len(self.sets[low])
-        own = self.sets[low][depth:end]
-        return [low, high, end, frozenset(own.tolist()), int(own[-1]) if end > depth else None, None]
+        end = min(end, depth + self.longest)
+        return low, high, end, self.sets[low][depth:end]
 
-    def children(self, node: list) -> list[list]:
-        if node[5] is None:
-            low, high, end = node[:3]
-            cuts = [] if high - low == 1 else (np.flatnonzero(self.shared[low + 1 : high] == end) + low + 1).tolist()
-            node[5] = [self._node(a, b, end) for a, b in zip([low, *cuts], [*cuts, high], strict=True)] if cuts else []
-        return node[5]
+    def children(self, node: tuple[int, int, int, np.ndarray]) -> list[tuple[int, int, int, np.ndarray]]:
+        low, high, end, _ = node
+        cuts = (np.flatnonzero(self.shared[low + 1 : high] == end) + low + 1).tolist()
+        return [self._node(a, b, end) for a, b in zip([low, *cuts], [*cuts, high], strict=True)]
 
 
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -261,17 +265,20 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     component = np.arange(len(sets))
     for query in range(1, len(sets)):
         own = sets[query]
-        members, size = set(own.tolist()), len(own)
+        size = len(own)
         stack = [(trie.root, 0)]
         while stack:
             node, overlap = stack.pop()
-            low, high, end, grams, last, _ = node
+            low, high, end, grams = node
             high = min(high, query)
             if low >= high or (component[low:high] == component[query]).all():
                 continue
-            overlap += len(members & grams)
+            left = size
+            if len(grams):
+                place = np.searchsorted(own, grams)
+                overlap += int((own[np.minimum(place, size - 1)] == grams).sum())
+                left = size - int(place[-1])
             largest = int(trie.sizes[low:high].max())
-            left = size if last is None else size - int(np.searchsorted(own, last, "right"))
             # Jaccard >= p means overlap * (100 + p) >= p * (size + other size).
             most = overlap + min(left, largest - end)
             least_other = int(trie.sizes[low:high].min())
