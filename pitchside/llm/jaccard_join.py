@@ -350,7 +350,8 @@ def _joined(rows: DataFrame, clusters: DataFrame, order, n: int, percent: int) -
             )
         )
     )
-    texts = rows.join(placed.withColumn("meetings", meetings), F.col("id") == F.col("node"))
+    # Clusters grow with the corpus, so they are merged with the texts at every size, not broadcast at small ones.
+    texts = rows.join(placed.withColumn("meetings", meetings).hint("merge"), F.col("id") == F.col("node"))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
