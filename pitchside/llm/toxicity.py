@@ -207,15 +207,21 @@ def evidence(data: np.ndarray, starts: np.ndarray, model: np.ndarray, weights: n
 
 
 def fitted(rows: np.ndarray, labels: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
-    """Logistic regression by Newton's method."""
+    """Logistic regression by Newton's method; a step that would raise the loss is halved until it lowers it."""
+
+    def loss(beta: np.ndarray) -> float:
+        return float(np.logaddexp(0, rows @ beta).sum() - labels @ (rows @ beta) + ridge * beta @ beta / 2)
+
     beta = np.zeros(rows.shape[1])
-    for _ in range(50):
+    now = loss(beta)
+    for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(rows @ beta, -30, 30)))
         gradient = rows.T @ (labels - p) - ridge * beta
-        hessian = (rows * (p * (1 - p))[:, None]).T @ rows + ridge * np.eye(len(beta))
-        step = np.linalg.solve(hessian, gradient)
-        beta += np.clip(step, -5, 5)
-        if np.abs(step).max() < 1e-8:
+        step = np.linalg.solve((rows * (p * (1 - p))[:, None]).T @ rows + ridge * np.eye(len(beta)), gradient)
+        while loss(beta + step) > now and np.abs(step).max() > 1e-9:
+            step /= 2
+        beta, before, now = beta + step, now, loss(beta + step)
+        if before - now <= 1e-9 * abs(before):
             break
     return beta
 

@@ -203,3 +203,12 @@ def test_toxicity_sees_through_disguise(spark):
     assert not wrong
     assert toxicity.toxicity_scores(docs.limit(0), labels).count() == 0
     assert {r.score < 0.5 for r in toxicity.toxicity_scores(docs, labels.limit(0)).collect()} == {True}
+
+
+def test_regression_finds_the_lowest_loss_where_classes_hardly_overlap():
+    rng = np.random.default_rng(3)
+    labels = (rng.random(5000) < 0.1).astype(float)
+    strength = np.where(labels == 1, rng.normal(5, 0.5, 5000), np.where(rng.random(5000) < 0.02, rng.normal(3, 1, 5000), 0))
+    rows = np.stack([np.ones(5000), strength, 1.2 * strength + rng.normal(0, 0.1, 5000), rng.normal(5, 1, 5000)], 1)
+    found = rows @ toxicity.fitted(rows, labels) > 0
+    assert (found != (labels == 1)).mean() < 0.002
