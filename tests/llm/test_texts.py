@@ -210,5 +210,6 @@ def test_regression_finds_the_lowest_loss_where_classes_hardly_overlap():
     labels = (rng.random(5000) < 0.1).astype(float)
     strength = np.where(labels == 1, rng.normal(5, 0.5, 5000), np.where(rng.random(5000) < 0.02, rng.normal(3, 1, 5000), 0))
     rows = np.stack([np.ones(5000), strength, 1.2 * strength + rng.normal(0, 0.1, 5000), rng.normal(5, 1, 5000)], 1)
-    found = rows @ toxicity.fitted(rows, labels) > 0
-    assert (found != (labels == 1)).mean() < 0.002
+    beta = toxicity.fitted(rows, labels, ridge=0.001)
+    slope = rows.T @ (labels - 1 / (1 + np.exp(-rows @ beta))) - 0.001 * beta
+    assert np.abs(slope).max() < 0.1
