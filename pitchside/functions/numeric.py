@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Optional sign, digits, optionally a point followed by digits.
-DECIMAL_TEXT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# Optional sign, digits, optionally a point followed by digits; \z does not overlook a final newline as $ does.
+DECIMAL_TEXT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _stripped(text: Column) -> Column:

@@ -108,7 +108,11 @@ def prune_candidates(candidates: DataFrame, pool_cols: Sequence[str], max_quota:
 
 
 def group_markers(pools: DataFrame, metrics: Sequence[str], pool_cols: Sequence[str]) -> DataFrame:
-    """One row per (pool, metric) with NULL candidate fields, so empty groups still get lines."""
+    """One row per (pool, metric) with a NULL position, so empty groups still get lines.
+
+    Whole numbers are 0, not NULL: pandas would turn a column with a NULL into
+    floats, which cannot hold every 64-bit id.
+    """
     marked = pools.select(*pool_cols).distinct().select(
         *pool_cols, F.explode(F.array(*[F.lit(m) for m in metrics])).alias("metric")
     )
@@ -116,13 +120,13 @@ def group_markers(pools: DataFrame, metrics: Sequence[str], pool_cols: Sequence[
         *pool_cols,
         "metric",
         F.lit(None).cast("string").alias("position"),
-        F.lit(None).cast("int").alias("position_order"),
-        F.lit(None).cast("int").alias("quota"),
-        F.lit(None).cast("long").alias("src_pos"),
-        F.lit(None).cast("long").alias("id"),
-        F.lit(None).cast("long").alias("cost"),
+        F.lit(0).cast("int").alias("position_order"),
+        F.lit(0).cast("int").alias("quota"),
+        F.lit(0).cast("long").alias("src_pos"),
+        F.lit(0).cast("long").alias("id"),
+        F.lit(0).cast("long").alias("cost"),
         F.lit(None).cast("double").alias("value"),
-        F.lit(None).cast("long").alias("value_micro"),
+        F.lit(0).cast("long").alias("value_micro"),
     )
 
 

@@ -203,10 +203,12 @@ def publish_fixture_tables(spark: SparkSession, tables: LandedTables, players: D
     named = named_fixtures(tables.fixtures, tables.teams)
     replace_partitions(named, named_path, [POOL])
     replace_partitions(invalid_fixture_rows(tables.fixtures), published_path(spark, "fixtures_quarantine", tables.data_dir), [POOL])
-    published_named = spark.read.parquet(named_path).join(named.select(POOL).distinct(), POOL, "left_semi")
-    replace_partitions(player_fixtures(players, published_named), player_path, [POOL])
+    published_named = spark.read.schema(named.schema).parquet(named_path).join(named.select(POOL).distinct(), POOL, "left_semi")
+    upcoming = player_fixtures(players, published_named)
+    replace_partitions(upcoming, player_path, [POOL])
     return (
-        spark.read.parquet(player_path)
+        spark.read.schema(upcoming.schema)
+        .parquet(player_path)
         .join(tables.fixtures.select(POOL).distinct(), POOL, "left_semi")
         .select(*PLAYER_FIXTURE_COLUMNS)
     )

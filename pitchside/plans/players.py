@@ -203,10 +203,12 @@ def publish_players(spark: SparkSession, tables: LandedTables, name: str = "play
     published rows of those snapshots, read back from storage.
     """
     path = published_path(spark, name, tables.data_dir)
-    replace_partitions(players_frame(tables), path, [POOL])
+    players = players_frame(tables)
+    replace_partitions(players, path, [POOL])
     replace_partitions(invalid_players(tables.elements), published_path(spark, f"{name}_quarantine", tables.data_dir), [POOL])
     return (
-        spark.read.parquet(path)
+        spark.read.schema(players.schema)
+        .parquet(path)
         .join(_snapshot_ids(tables.elements), POOL, "left_semi")
         .select(*PLAYER_COLUMNS)
     )

@@ -149,7 +149,8 @@ def select_within_budget(spark: SparkSession, data_dir: str, budget: int = DEFAU
     cands = selection_candidates(
         cands_from, ["total_points"], {p: budget for p in LINE_POSITIONS}, POOL_COLS, quotas=F.col("_quota")
     )
-    pruned = prune_candidates(cands, POOL_COLS, max(DEFAULT_QUOTAS.values()))
+    largest = tables.element_types.agg(F.max("squad_select")).first()[0] or 0
+    pruned = prune_candidates(cands, POOL_COLS, largest)
     lines = solve_lines(
         pruned, group_markers(players, ["total_points"], POOL_COLS), {p: [budget] for p in LINE_POSITIONS}, POOL_COLS
     )
@@ -343,7 +344,7 @@ def publish_squads(spark: SparkSession, tables: LandedTables, metrics: Sequence[
     path = published_path(spark, name, tables.data_dir)
     replace_partitions(squads, path, ["metric", POOL])
     pools = tables.elements.select(POOL).distinct()
-    return spark.read.parquet(path).join(pools, POOL, "left_semi").select(*SQUAD_COLUMNS)
+    return spark.read.schema(squads.schema).parquet(path).join(pools, POOL, "left_semi").select(*SQUAD_COLUMNS)
 
 
 def publish_optimal_squads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -359,10 +360,11 @@ def scheduled_squads_all_players(spark: SparkSession, data_dir: str) -> DataFram
     """
     tables = LandedTables(spark, data_dir)
     slim_path = published_path(spark, "players_slim", data_dir)
-    replace_table(players_frame(tables, percentiles=False).select(*SLIM_PLAYER_COLUMNS), slim_path, [POOL])
+    players = players_frame(tables, percentiles=False).select(*SLIM_PLAYER_COLUMNS)
+    replace_table(players, slim_path, [POOL])
     pools = tables.elements.select(POOL).distinct()
-    slim = spark.read.parquet(slim_path).join(pools, POOL, "left_semi")
+    slim = spark.read.schema(players.schema).parquet(slim_path).join(pools, POOL, "left_semi")
     squads = squad_rows(plan_squads(slim, slim, SCHEDULED_METRICS, players=slim))
     path = published_path(spark, "squads_scheduled", data_dir)
     replace_table(squads, path, ["metric"])
-    return spark.read.parquet(path).select(*SQUAD_COLUMNS)
+    return spark.read.schema(squads.schema).parquet(path).select(*SQUAD_COLUMNS)

@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 from pitchside.schemas import TABLE_SCHEMAS
 
 
-#: Most snapshot ids a restriction turns into a literal filter; more use a semi join.
-MAX_LITERAL_IDS = 10_000
-
-
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -63,22 +59,10 @@ class LandedTables:
         return self.table("snapshots")
 
     def restricted_to(self, snapshot_ids: DataFrame) -> LandedTables:
-        """The same tables, keeping only the snapshots listed in ``snapshot_ids``.
-
-        A refresh batch names a few snapshots. Up to ``MAX_LITERAL_IDS`` of
-        them become a literal ``IN`` filter, which reaches the Parquet scan
-        (row groups and partitions outside the ids are skipped) instead of a
-        semi join that reads every landed row; a longer list falls back to
-        the semi join.
-        """
+        """The same tables, keeping only the snapshots listed in ``snapshot_ids``."""
         ids = snapshot_ids.select("snapshot_id").distinct()
-        few = [r[0] for r in ids.limit(MAX_LITERAL_IDS + 1).collect()]
         scoped = LandedTables(self.spark, self.data_dir)
         for name in ("elements", "teams", "fixtures", "snapshots"):
-            table = self.table(name)
-            if len(few) <= MAX_LITERAL_IDS:
-                scoped._cache[name] = table.where(F.col("snapshot_id").isin(few))
-            else:
-                scoped._cache[name] = table.join(ids, "snapshot_id", "left_semi")
+            scoped._cache[name] = self.table(name).join(ids, "snapshot_id", "left_semi")
         scoped._cache["element_types"] = self.element_types
         return scoped
