@@ -15,7 +15,7 @@ from pitchside.functions import is_kickoff_text, parse_kickoff
 from pitchside.operators.ranking import top_n_per_group
 from pitchside.plans.players import ELIGIBLE_PLAYERS_SQL, VALID_PLAYERS_SQL, eligible, players_frame
 from pitchside.sources.landed import LandedTables
-from pitchside.sources.sinks import published_path, replace_partitions
+from pitchside.sources.sinks import publish_snapshots, published_path
 
 POOL = "snapshot_id"
 
@@ -198,20 +198,12 @@ def publish_fixture_tables(spark: SparkSession, tables: LandedTables, players: D
 
     Returns the published player-fixtures rows of those snapshots, read back.
     """
-    named_path = published_path(spark, "fixtures", tables.data_dir)
-    player_path = published_path(spark, "player_fixtures", tables.data_dir)
-    named = named_fixtures(tables.fixtures, tables.teams)
-    replace_partitions(named, named_path, [POOL])
-    replace_partitions(invalid_fixture_rows(tables.fixtures), published_path(spark, "fixtures_quarantine", tables.data_dir), [POOL])
-    published_named = spark.read.schema(named.schema).parquet(named_path).join(named.select(POOL).distinct(), POOL, "left_semi")
-    upcoming = player_fixtures(players, published_named)
-    replace_partitions(upcoming, player_path, [POOL])
-    return (
-        spark.read.schema(upcoming.schema)
-        .parquet(player_path)
-        .join(tables.fixtures.select(POOL).distinct(), POOL, "left_semi")
-        .select(*PLAYER_FIXTURE_COLUMNS)
-    )
+    def publish(rows: DataFrame, name: str) -> DataFrame:
+        return publish_snapshots(rows, tables.fixtures, published_path(spark, name, tables.data_dir))
+
+    publish(invalid_fixture_rows(tables.fixtures), "fixtures_quarantine")
+    named = publish(named_fixtures(tables.fixtures, tables.teams), "fixtures")
+    return publish(player_fixtures(players, named).select(*PLAYER_FIXTURE_COLUMNS), "player_fixtures")
 
 
 def build_fixture_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pitchside.operators.percentiles import long_percentiles, percentile_columns
 from pitchside.operators.ranking import top_n_per_group
 from pitchside.schemas import ELEMENTS, NUMERIC_TEXT_COLUMNS
 from pitchside.sources.landed import LandedTables
-from pitchside.sources.sinks import published_path, replace_partitions
+from pitchside.sources.sinks import publish_snapshots, published_path
 
 POOL = "snapshot_id"
 
@@ -191,27 +191,16 @@ def quarantine_invalid_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return invalid_players(LandedTables(spark, data_dir).elements)
 
 
-def _snapshot_ids(df: DataFrame) -> DataFrame:
-    return df.select(POOL).distinct()
-
-
 def publish_players(spark: SparkSession, tables: LandedTables, name: str = "players") -> DataFrame:
     """Replace the published players and quarantine tables for the snapshots in ``tables``.
 
-    Only the snapshots present in the input are rewritten, so a rerun over the
+    Only the snapshots present in the input are replaced, so a rerun over the
     same input changes nothing and other snapshots stay as they are. Returns the
     published rows of those snapshots, read back from storage.
     """
-    path = published_path(spark, name, tables.data_dir)
-    players = players_frame(tables)
-    replace_partitions(players, path, [POOL])
-    replace_partitions(invalid_players(tables.elements), published_path(spark, f"{name}_quarantine", tables.data_dir), [POOL])
-    return (
-        spark.read.schema(players.schema)
-        .parquet(path)
-        .join(_snapshot_ids(tables.elements), POOL, "left_semi")
-        .select(*PLAYER_COLUMNS)
-    )
+    quarantine = published_path(spark, f"{name}_quarantine", tables.data_dir)
+    publish_snapshots(invalid_players(tables.elements), tables.elements, quarantine)
+    return publish_snapshots(players_frame(tables), tables.elements, published_path(spark, name, tables.data_dir))
 
 
 def build_players_table(spark: SparkSession, data_dir: str) -> DataFrame:

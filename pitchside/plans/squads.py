@@ -52,7 +52,7 @@ from pitchside.plans.players import (
     publish_players,
 )
 from pitchside.sources.landed import LandedTables
-from pitchside.sources.sinks import published_path, replace_partitions, replace_table
+from pitchside.sources.sinks import publish_snapshots, published_path, replace_table
 
 POOL = "snapshot_id"
 POOL_COLS = (POOL,)
@@ -335,16 +335,13 @@ def publish_squads(spark: SparkSession, tables: LandedTables, metrics: Sequence[
                    name: str = "squads") -> DataFrame:
     """Publish players, then the squads of every metric from the published available players.
 
-    All metrics are written by one job into one table partitioned by metric
-    and snapshot, so nothing is replaced before everything is computed, and a
-    rerun rewrites the same partitions with the same rows.
+    All metrics are written by one job into one table, so nothing is replaced
+    before everything is computed. A snapshot nobody can be picked from any more
+    loses the squads it had.
     """
     published = publish_players(spark, tables)
     squads = squad_rows(plan_squads(eligible(published), published, metrics, players=published))
-    path = published_path(spark, name, tables.data_dir)
-    replace_partitions(squads, path, ["metric", POOL])
-    pools = tables.elements.select(POOL).distinct()
-    return spark.read.schema(squads.schema).parquet(path).join(pools, POOL, "left_semi").select(*SQUAD_COLUMNS)
+    return publish_snapshots(squads.select(*SQUAD_COLUMNS), tables.elements, published_path(spark, name, tables.data_dir))
 
 
 def publish_optimal_squads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -361,9 +358,8 @@ def scheduled_squads_all_players(spark: SparkSession, data_dir: str) -> DataFram
     tables = LandedTables(spark, data_dir)
     slim_path = published_path(spark, "players_slim", data_dir)
     players = players_frame(tables, percentiles=False).select(*SLIM_PLAYER_COLUMNS)
-    replace_table(players, slim_path, [POOL])
-    pools = tables.elements.select(POOL).distinct()
-    slim = spark.read.schema(players.schema).parquet(slim_path).join(pools, POOL, "left_semi")
+    replace_table(players, slim_path)
+    slim = spark.read.schema(players.schema).parquet(slim_path)
     squads = squad_rows(plan_squads(slim, slim, SCHEDULED_METRICS, players=slim))
     path = published_path(spark, "squads_scheduled", data_dir)
     replace_table(squads, path, ["metric"])

@@ -4,8 +4,8 @@ from pitchside.sources.landed import LandedTables, read_landed_table
 from pitchside.sources.documents import read_fixture_documents, read_snapshot_documents
 from pitchside.sources.sinks import (
     publish_dir,
+    publish_snapshots,
     read_published,
-    replace_partitions,
     replace_table,
     write_jdbc_table,
 )
@@ -13,11 +13,11 @@ from pitchside.sources.sinks import (
 __all__ = [
     "LandedTables",
     "publish_dir",
+    "publish_snapshots",
     "read_fixture_documents",
     "read_landed_table",
     "read_published",
     "read_snapshot_documents",
-    "replace_partitions",
     "replace_table",
     "write_jdbc_table",
 ]

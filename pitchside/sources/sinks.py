@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import hashlib
 import re
-
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PUBLISH_DIR_KEY = "pitchside.publish.dir"
 
@@ -63,27 +65,41 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace only the partitions present in ``df``; others stay as they are.
+def publish_snapshots(df: DataFrame, snapshots: DataFrame, path: str) -> DataFrame:
+    """Make ``df`` the current rows of the snapshots listed in ``snapshots``; returns the rows as stored.
 
-    This is how a batch of snapshots is published: rerunning a batch rewrites
-    the same partitions with the same rows, and other snapshots are untouched.
-    Rows are first rebalanced on the partition columns, so each partition is
-    written by few tasks (few files) while adaptive execution still splits a
-    partition that holds an outsized share of the rows.
+    The rows become one batch of large files under ``<path>/rows``, sorted so that
+    a reader of few snapshots skips most of them. The ledger under
+    ``<path>/ledger`` then names the batch as the newest of each listed snapshot,
+    also of those without a row in ``df``. Until the ledger is written, readers see
+    the rows from before; other snapshots stay as they are. Replaced batches are
+    left in place, since a query may still be reading them.
     """
-    (
-        df.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    spark = df.sparkSession
+    batch = f"b{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    folder = f"{path}/rows/batch={batch}"
+    df.hint("rebalance", "snapshot_id").sortWithinPartitions("snapshot_id").write.parquet(folder)
+    covered = snapshots.select("snapshot_id").distinct()
+    covered.withColumn("batch", F.lit(batch)).write.mode("append").parquet(f"{path}/ledger")
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def read_published(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
-    """A published table by name, as built from the landing folder ``data_dir``."""
-    return spark.read.parquet(published_path(spark, name, data_dir))
+    """The current rows of a table published snapshot by snapshot from the landing folder ``data_dir``."""
+    path = published_path(spark, name, data_dir)
+    ledger = spark.read.schema("snapshot_id long, batch string").parquet(f"{path}/ledger")
+    current = ledger.groupBy("snapshot_id").agg(F.max("batch").alias("batch"))
+    return spark.read.parquet(f"{path}/rows").join(current, ["snapshot_id", "batch"], "left_semi").drop("batch")
+
+
+def is_published(spark: SparkSession, name: str, data_dir: str) -> bool:
+    """Whether any snapshot of the table was ever published."""
+    return path_exists(spark, f"{published_path(spark, name, data_dir)}/ledger")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
 def write_jdbc_table(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:

@@ -7,7 +7,8 @@ from landed import write_landed
 from pyspark.sql import functions as F
 
 from pitchside.functions.numeric import is_decimal_text
-from pitchside.plans import fixtures, squads
+from pitchside.plans import fixtures, players, squads
+from pitchside.sources.sinks import read_published
 
 TABLES = ("snapshots", "elements", "teams", "element_types", "fixtures")
 
@@ -52,6 +53,23 @@ def test_nobody_available_publishes_no_squad(spark, landed, publish_root):
     assert found.count() == 0 and dict(found.dtypes)["snapshot_id"] == "bigint"
 
 
+def test_published_rows_follow_repaired_and_emptied_snapshots(spark, landed, publish_root):
+    folder = changed(spark, landed, "first-delivery", elements=lambda df: df.withColumn(
+        "form", F.when((F.col("snapshot_id") == 1) & (F.col("id") < 5), "n/a").otherwise(F.col("form"))))
+    squads.publish_optimal_squads(spark, folder)
+    assert read_published(spark, "players_quarantine", folder).filter(F.array_contains("bad_fields", "form")).count() >= 4
+    before = {r.snapshot_id for r in read_published(spark, "squads", folder).select("snapshot_id").collect()}
+    # The next delivery repairs the rows, but all players of snapshot 1 are injured.
+    rows = spark.read.parquet(f"{landed}/elements.parquet")
+    injured = rows.withColumn("news", F.when(F.col("snapshot_id") == 1, "Injured").otherwise(F.col("news")))
+    injured.write.mode("overwrite").parquet(f"{folder}/elements.parquet")
+    squads.publish_optimal_squads(spark, folder)
+    quarantine = read_published(spark, "players_quarantine", folder)
+    assert sorted(quarantine.collect()) == sorted(players.quarantine_invalid_players(spark, folder).collect())
+    after = {r.snapshot_id for r in read_published(spark, "squads", folder).select("snapshot_id").collect()}
+    assert before == {1, 2} and after == {2}
+
+
 def test_finished_season_publishes_no_next_match(spark, landed, publish_root):
     over = changed(spark, landed, "season-over", fixtures=lambda df: df.withColumn("finished", F.lit(True)))
     assert fixtures.build_fixture_tables(spark, over).count() == 0

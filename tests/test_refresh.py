@@ -66,6 +66,19 @@ def test_fixtures_refresh_matches_full_build(spark, landed, scratch, publish_roo
     assert rows_of(read_published(spark, "fixtures", landed).select(*expected.columns)) == rows_of(expected)
 
 
+def test_row_added_to_a_processed_manifest_file_is_processed(spark, landed, scratch, publish_root):
+    manifest = scratch / "manifest-one-file.parquet"
+
+    def land(ids):
+        rows = [(i, "L1", "2024-25", datetime(2024, 8, i), datetime(2024, 9, i), f"snap-{i}.json", 1) for i in ids]
+        spark.createDataFrame(rows, SNAPSHOTS).toPandas().astype({"taken_at": "datetime64[us]", "landed_at": "datetime64[us]"}).to_parquet(manifest)
+
+    land([1])
+    R.refresh_squads(spark, landed, str(manifest))
+    land([1, 2])
+    assert rows_of(R.refresh_squads(spark, landed, str(manifest))) == expected_squads(spark, landed, [1, 2])
+
+
 def test_refresh_before_anything_lands_is_empty(spark, landed, scratch, publish_root):
     manifest = scratch / "manifest-empty"
     manifest.mkdir()
