@@ -30,8 +30,8 @@ from pitchside.llm.textbytes import Words, lowered, mixed, text_slices
 COUNTERS = 1 << 20
 #: Cells in which each set's n-grams are counted, up to 255.
 CELLS = 256
-#: First n-grams of about so many texts meet in one group.
-GROUP_TEXTS = 65_536
+#: About so many first n-grams meet in one group.
+GROUP_GRAMS = 2_000_000
 #: If more texts than this share one of their first n-grams, all are candidates without a look at their cells.
 HOT_TEXTS = 1024
 #: A trie holds no more texts than two tiles.
@@ -183,16 +183,19 @@ def candidate_edges(sets: DataFrame, groups: int, percent: int) -> DataFrame:
                     )
 
     def meet(table: pa.Table) -> pa.Table:
-        def read(name: str, shift: np.ndarray | int = 0) -> np.ndarray:
-            blobs = [np.frombuffer(x.as_buffer(), np.int64) for x in table[name]]
-            return np.concatenate([x + s for x, s in zip(blobs, np.broadcast_to(shift, len(blobs)), strict=True)])
+        def read(name: str) -> np.ndarray:
+            return np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in table[name]])
+
+        def moved_by(shift: np.ndarray, name: str) -> np.ndarray:
+            places = read(name)
+            places += np.repeat(shift, [len(x.as_buffer()) // 8 for x in table[name]])
+            return places
 
         counts = np.array([len(x.as_buffer()) // 8 for x in table["ids"]])
         shift = np.cumsum(counts) - counts
         ids, sizes = read("ids"), read("sizes")
-        cells = np.concatenate([np.frombuffer(x.as_buffer(), np.uint8) for x in table["cells"]]).reshape(-1, CELLS)
-        grams, doc = read("grams"), read("docs", shift)
-        ends = [(read("a", shift), read("b", shift))]
+        ends = [(moved_by(shift, "a"), moved_by(shift, "b"))]
+        grams, doc = read("grams"), moved_by(shift, "docs")
         order = np.argsort(grams, kind="stable")
         grams, doc = grams[order], doc[order]
         begin = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])) if len(grams) else order
@@ -200,6 +203,13 @@ def candidate_edges(sets: DataFrame, groups: int, percent: int) -> DataFrame:
         rank = np.arange(len(grams)) - np.repeat(begin, counts)
         hot = np.repeat(counts > HOT_TEXTS, counts)
         ends.append((np.repeat(doc[begin], counts)[hot], doc[hot]))
+        # Only texts that share an n-gram need their cells; most share none.
+        del grams, order
+        sharing = np.zeros(len(ids), bool)
+        sharing[doc[np.repeat(counts > 1, counts) & ~hot]] = True
+        row = np.cumsum(sharing) - 1
+        blobs = [np.frombuffer(x.as_buffer(), np.uint8).reshape(-1, CELLS) for x in table["cells"]]
+        cells = np.concatenate([x[mine] for x, mine in zip(blobs, np.split(sharing, shift[1:]), strict=True)])
         # Each row meets those before it that have the same n-gram, so many pairs at a time that arrays stay small.
         rows = np.flatnonzero((rank > 0) & ~hot)
         upto = np.cumsum(rank[rows])
@@ -212,7 +222,7 @@ def candidate_edges(sets: DataFrame, groups: int, percent: int) -> DataFrame:
             near = 100 * small >= percent * large
             a, b = a[near], b[near]
             # Jaccard >= p leaves at most (1 - p) / (1 + p) of both sizes to differ in.
-            x, y = cells[a], cells[b]
+            x, y = cells[row[a]], cells[row[b]]
             differ = (np.maximum(x, y) - np.minimum(x, y)).sum(1, dtype=np.int64)
             near = differ * (100 + percent) <= (100 - percent) * (sizes[a] + sizes[b])
             ends.append((a[near], b[near]))
@@ -312,7 +322,9 @@ def similar_texts(
     members = full.join(classes, ["n", "s1", "s2"]).select("id", "class")
     members = stored(members.distinct(), "gram-classes")
     leaders = full.join(members.filter("id = class").select("id"), "id", "left_semi")
-    groups = members.count() // GROUP_TEXTS + 1
+    # As many as all sets have; those of equal sets travel once.
+    grams = sets.agg(F.sum(F.col("n") * (100 - percent) / 100 + 1)).first()[0] or 0
+    groups = int(grams) // GROUP_GRAMS + 1
     clusters = connected_components(candidate_edges(leaders, groups, percent))
     joined = connected_components(stored(_joined(rows, clusters, order, words, percent), "similar"))
     component = members.join(joined, F.col("class") == F.col("node"), "left").select(
