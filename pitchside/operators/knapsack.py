@@ -11,7 +11,8 @@ The plan for any number of pools, metrics and budgets is:
    replace it. The partial group limit runs before the shuffle, so a pool of
    any size arrives with at most ``k * (limit + 1)`` rows per line.
 3. **Solve once per group.** ``applyInPandas`` grouped by ``(pool, metric)``
-   fills one selection table per line and reads every budget off it.
+   fills one selection table per line, reads every budget off it and weighs
+   the budget splits.
 
 Nothing is collected to the driver and no loop runs over pools, metrics or
 budgets: they are all group keys.
@@ -36,7 +37,7 @@ from pyspark.sql.types import (
 from pitchside.functions import micro_units
 from pitchside.operators import solver
 from pitchside.operators.ranking import top_n_per_group
-from pitchside.operators.splits import LINE_POSITIONS
+from pitchside.operators.splits import LINE_POSITIONS, SPLIT_COLUMNS, line_budgets
 
 #: Squad quota of each line, in squad order.
 DEFAULT_QUOTAS = {"Goalkeeper": 2, "Defender": 5, "Midfielder": 5, "Forward": 3}
@@ -159,8 +160,7 @@ def solve_lines(
 ) -> DataFrame:
     """Best line per (pool, metric, position, budget) from pruned candidates.
 
-    ``budgets`` maps each line to its budgets in money units. The output is
-    hash-partitioned by (pool, metric), which the split scoring reuses.
+    ``budgets`` maps each line to its budgets in money units.
     """
     key_cols = [*pool_cols, "metric"]
     positions = [p for p in LINE_POSITIONS if p in budgets]
@@ -169,12 +169,52 @@ def solve_lines(
     return rows.groupBy(*key_cols).applyInPandas(fn, line_schema(rows, key_cols))
 
 
+def split_schema(df: DataFrame, key_cols: Sequence[str]) -> StructType:
+    return StructType(
+        _key_fields(df, key_cols)
+        + [
+            StructField("squad_budget", IntegerType()),
+            StructField("position", StringType()),
+            StructField("position_order", IntegerType()),
+            StructField("first_slot", IntegerType()),
+            StructField("player_ids", ArrayType(LongType())),
+            StructField("player_values", ArrayType(DoubleType())),
+            StructField("split", ArrayType(IntegerType())),
+            StructField("total_value", DoubleType()),
+            StructField("total_cost_tenths", LongType()),
+            StructField("squad_players", IntegerType()),
+        ]
+    )
+
+
+def solve_splits(
+    candidates: DataFrame,
+    markers: DataFrame,
+    splits: Mapping[int, Sequence[tuple[int, int, int, int]]],
+    pool_cols: Sequence[str] = ("snapshot_id",),
+) -> DataFrame:
+    """The lines of the best split per (pool, metric, squad budget), one row per line.
+
+    ``splits`` maps each squad budget to its splits. All lines and splits of a
+    (pool, metric) are weighed in the call that solves it, so only the lines of
+    the winning splits leave it. The split preference is most value, then least
+    cost, then smallest budgets in line order.
+    """
+    key_cols = [*pool_cols, "metric"]
+    rows = candidates.unionByName(markers.select(*candidates.columns))
+    budgets = line_budgets(s for parts in splits.values() for s in parts)
+    fn = solver.split_solver(key_cols, list(LINE_POSITIONS), budgets, COST_SCALE, {b: s for b, s in splits.items() if s})
+    solved = rows.groupBy(*key_cols).applyInPandas(fn, split_schema(rows, key_cols))
+    return solved.withColumns({c: F.col("split")[i] for i, c in enumerate(SPLIT_COLUMNS)}).drop("split")
+
+
 def squad_schema(df: DataFrame, key_cols: Sequence[str]) -> StructType:
     return StructType(
         _key_fields(df, key_cols)
         + [
             StructField("position", StringType()),
             StructField("position_order", IntegerType()),
+            StructField("first_slot", IntegerType()),
             StructField("player_ids", ArrayType(LongType())),
             StructField("player_values", ArrayType(DoubleType())),
             StructField("line_cost", LongType()),

@@ -23,11 +23,12 @@ def long_percentiles(
 ) -> DataFrame:
     """One row per (row, metric): ``group_cols``, ``key_cols``, metric, value, percentile.
 
-    The metrics are unpivoted, so every metric is ranked by a single window
-    partitioned by (group, metric): one shuffle and one sort for all metrics,
-    and a large group is spread over as many tasks as there are metrics.
-    ``rank`` gives L + 1 and a RANGE-frame count gives L + E, so their mean
-    over n is the averaged percentile.
+    The metrics are unpivoted and equal values are counted before anything is
+    sorted, so a group that holds much of the input still reaches its task as no
+    more rows than it has distinct values. With C values up to and including v,
+    E of them equal to it, the averaged rank is C - (E - 1) / 2. The rows then
+    find their percentile by value, which adaptive execution splits for a value
+    that very many rows share.
     """
     long = df.select(
         *group_cols,
@@ -36,14 +37,16 @@ def long_percentiles(
             F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics
         ])),
     )
-    part = Window.partitionBy(*group_cols, "metric")
-    ordered = part.orderBy(F.asc_nulls_last("value"))
-    value = F.col("value")
-    valid = value.isNotNull()
+    group = [*group_cols, "metric"]
+    valid = F.col("value").isNotNull()
     if nullable_group_col is not None:
         valid = valid & F.col(nullable_group_col).isNotNull()
-    pct = (F.rank().over(ordered) + F.count(value).over(ordered)) / F.lit(2.0) / F.count(value).over(part)
-    return long.withColumn("percentile", F.when(valid, pct))
+    counts = long.where(valid).groupBy(*group, "value").agg(F.count(F.lit(1)).alias("_equal"))
+    part = Window.partitionBy(*group)
+    upto = F.sum("_equal").over(part.orderBy("value"))
+    pct = (upto * 2 - F.col("_equal") + 1) / F.lit(2.0) / F.sum("_equal").over(part)
+    ranks = counts.select(*group, "value", pct.alias("percentile"))
+    return long.join(ranks, [*group, "value"], "left").select(*long.columns, "percentile")
 
 
 def percentile_columns(

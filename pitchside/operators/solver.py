@@ -213,6 +213,28 @@ def _ordered_line(pdf, position):
     return part.sort_values(["src_pos", "id"], kind="mergesort")
 
 
+def _solved_lines(pdf, positions, budgets, cost_scale):
+    """Every line's best set at each of its budgets, as rows of ``LINE_OUTPUT``."""
+    real = pdf[pdf["position"].notna()]
+    rows = []
+    for order, position in enumerate(positions):
+        part = _ordered_line(real, position)
+        costs = part["cost"].to_numpy(np.int64)
+        micros = part["value_micro"].to_numpy(np.int64)
+        ids = part["id"].to_numpy(np.int64)
+        values = part["value"].to_numpy(np.float64)
+        k = int(part["quota"].iloc[0]) if len(part) else 0
+        limits = [int(b) * cost_scale for b in budgets[position]]
+        sets = best_line_sets(costs, micros, k, limits)
+        for b, limit in zip(budgets[position], limits):
+            idx = sets[limit]
+            rows.append(
+                (position, order, int(b), float(values[idx].sum()), int(micros[idx].sum()),
+                 int(costs[idx].sum()), len(idx), ids[idx].tolist(), values[idx].tolist())
+            )
+    return rows
+
+
 def line_solver(key_cols, positions, budgets, cost_scale):
     """A grouped function: every line's best set at each of its budgets.
 
@@ -225,29 +247,54 @@ def line_solver(key_cols, positions, budgets, cost_scale):
         import pandas as pd
 
         keys = [pdf[c].iloc[0] for c in key_cols]
-        real = pdf[pdf["position"].notna()]
-        rows = []
-        for order, position in enumerate(positions):
-            part = _ordered_line(real, position)
-            costs = part["cost"].to_numpy(np.int64)
-            micros = part["value_micro"].to_numpy(np.int64)
-            ids = part["id"].to_numpy(np.int64)
-            values = part["value"].to_numpy(np.float64)
-            k = int(part["quota"].iloc[0]) if len(part) else 0
-            limits = [int(b) * cost_scale for b in budgets[position]]
-            sets = best_line_sets(costs, micros, k, limits)
-            for b, limit in zip(budgets[position], limits):
-                idx = sets[limit]
-                rows.append(
-                    (*keys, position, order, int(b), float(values[idx].sum()), int(micros[idx].sum()),
-                     int(costs[idx].sum()), len(idx), ids[idx].tolist(), values[idx].tolist())
-                )
+        rows = [(*keys, *line) for line in _solved_lines(pdf, positions, budgets, cost_scale)]
         return pd.DataFrame(rows, columns=[*key_cols, *LINE_OUTPUT])
 
     return solve
 
 
-SQUAD_OUTPUT = ("position", "position_order", "player_ids", "player_values", "line_cost", "line_value")
+def best_split(values, costs):
+    """Index of the split worth most, then the cheapest, then the first."""
+    return int(np.lexsort((costs, -values))[0])
+
+
+SPLIT_OUTPUT = (
+    "squad_budget", "position", "position_order", "first_slot", "player_ids", "player_values", "split",
+    "total_value", "total_cost_tenths", "squad_players",
+)
+
+
+def split_solver(key_cols, positions, budgets, cost_scale, splits):
+    """A grouped function: per squad budget, the lines of its best split, with the split's totals.
+
+    ``splits`` maps each squad budget to its splits in ascending order, each with
+    one line budget per position.
+    """
+
+    def solve(pdf):
+        import pandas as pd
+
+        keys = [pdf[c].iloc[0] for c in key_cols]
+        solved = _solved_lines(pdf, positions, budgets, cost_scale)
+        place = {(line[1], line[2]): i for i, line in enumerate(solved)}
+        micros = np.array([line[4] for line in solved], dtype=np.int64)
+        costs = np.array([line[5] for line in solved], dtype=np.int64)
+        rows = []
+        for squad_budget, parts in splits.items():
+            used = np.array([[place[order, b] for order, b in enumerate(split)] for split in parts])
+            best = best_split(micros[used].sum(axis=1), costs[used].sum(axis=1))
+            lines = [solved[i] for i in used[best]]
+            totals = (list(parts[best]), sum(x[3] for x in lines), sum(x[5] for x in lines), sum(x[6] for x in lines))
+            slot = 0
+            for position, order, _, _, _, _, n, ids, values in lines:
+                rows.append((*keys, squad_budget, position, order, slot, ids, values, *totals))
+                slot += n
+        return pd.DataFrame(rows, columns=[*key_cols, *SPLIT_OUTPUT])
+
+    return solve
+
+
+SQUAD_OUTPUT = ("position", "position_order", "first_slot", "player_ids", "player_values", "line_cost", "line_value")
 
 
 def squad_solver(key_cols, positions, cap):
@@ -265,11 +312,15 @@ def squad_solver(key_cols, positions, cap):
         ]
         chosen = best_squad_sets(lines, cap)
         rows = []
+        slot = 0
         for order, (position, part, idx) in enumerate(zip(positions, parts, chosen)):
             ids = part["id"].to_numpy(np.int64)[idx]
             values = part["value"].to_numpy(np.float64)[idx]
             costs = part["cost"].to_numpy(np.int64)[idx]
-            rows.append((*keys, position, order, ids.tolist(), values.tolist(), int(costs.sum()), float(values.sum())))
+            rows.append(
+                (*keys, position, order, slot, ids.tolist(), values.tolist(), int(costs.sum()), float(values.sum()))
+            )
+            slot += len(ids)
         return pd.DataFrame(rows, columns=[*key_cols, *SQUAD_OUTPUT])
 
     return solve

@@ -13,7 +13,7 @@ closed-form bound, so it is always safe to broadcast.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from math import comb
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,39 +61,15 @@ def line_budgets(splits: Iterable[tuple[int, int, int, int]]) -> dict[str, list[
     return {p: sorted(v) for p, v in seen.items()}
 
 
-SPLITS_SCHEMA = StructType(
-    [StructField("squad_budget", IntegerType(), False)]
-    + [StructField(c, IntegerType(), False) for c in SPLIT_COLUMNS]
-)
-
 SPLITS_LONG_SCHEMA = StructType(
-    list(SPLITS_SCHEMA.fields)
+    [StructField(c, IntegerType(), False) for c in ("squad_budget", *SPLIT_COLUMNS)]
     + [StructField("position", StringType(), False), StructField("budget", IntegerType(), False)]
 )
 
 
-def budget_splits(
-    spark: SparkSession,
-    budgets: Sequence[int] = (DEFAULT_BUDGET,),
-    minimums: Sequence[int] = DEFAULT_MINIMUMS,
-    ordered: bool = True,
-) -> DataFrame:
-    """The split table for one or more squad budgets, one row per split."""
-    rows = [(b, *s) for b in budgets for s in enumerate_splits(b, minimums, ordered)]
-    return spark.createDataFrame(rows, SPLITS_SCHEMA)
-
-
-def budget_splits_long(
-    spark: SparkSession,
-    budgets: Sequence[int] = (DEFAULT_BUDGET,),
-    minimums: Sequence[int] = DEFAULT_MINIMUMS,
-    ordered: bool = True,
-) -> DataFrame:
-    """The split table with one row per split and line: (split..., position, budget)."""
+def splits_long(spark: SparkSession, splits: Mapping[int, Sequence[tuple[int, int, int, int]]]) -> DataFrame:
+    """Splits by squad budget as a table with one row per split and line: (split..., position, budget)."""
     rows = [
-        (b, *s, position, part)
-        for b in budgets
-        for s in enumerate_splits(b, minimums, ordered)
-        for position, part in zip(LINE_POSITIONS, s)
+        (b, *s, position, part) for b, parts in splits.items() for s in parts for position, part in zip(LINE_POSITIONS, s)
     ]
     return spark.createDataFrame(rows, SPLITS_LONG_SCHEMA)

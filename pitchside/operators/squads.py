@@ -1,103 +1,48 @@
-"""From best lines to squads: score every budget split, choose the best, list its players.
-
-Lines arrive hash-partitioned by (pool, metric). The split table is joined by
-broadcast and every later step is a window or aggregation whose keys start
-with (pool, metric), so none of them shuffles again.
-"""
+"""From solved lines to squads: score every budget split, and list a squad's players."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.operators.splits import SPLIT_COLUMNS
 
-#: Largest split table joined by broadcast (rows of the long form).
-BROADCAST_SPLIT_ROWS = 1_000_000
-
 SQUAD_COLUMNS = (
     "snapshot_id", "metric", "slot", "id", "first_name", "second_name", "name", "team_name", "position",
     "selected_by_percent", "actual_cost", "total_points", "metric_value",
 )
 
 
-def _splits(splits_long: DataFrame, n_rows: int) -> DataFrame:
-    return F.broadcast(splits_long) if n_rows <= BROADCAST_SPLIT_ROWS else splits_long
-
-
-def lines_per_split(lines: DataFrame, splits_long: DataFrame, n_split_rows: int) -> DataFrame:
-    """Each line row once for every split that gives its line that budget."""
-    return lines.join(_splits(splits_long, n_split_rows), ["position", "budget"], "inner")
-
-
-def score_splits(
-    lines: DataFrame, splits_long: DataFrame, n_split_rows: int, pool_cols: Sequence[str] = ("snapshot_id",)
-) -> DataFrame:
+def score_splits(lines: DataFrame, splits_long: DataFrame, pool_cols: Sequence[str] = ("snapshot_id",)) -> DataFrame:
     """Per (pool, metric, squad budget, split): total value, cost and players of its four lines.
 
-    An empty line adds nothing. ``total_cost`` is summed in stored tenths and
-    divided once; ``total_value_micro`` is the exact comparison key.
+    An empty line adds nothing. The split table depends on parameters alone, never
+    on the data, so it is broadcast.
     """
     keys = [*pool_cols, "metric", "squad_budget", *SPLIT_COLUMNS]
+    slim = lines.select(*pool_cols, "metric", "position", "budget", "line_value", "line_cost", "n_players")
     return (
-        lines_per_split(lines, splits_long, n_split_rows)
+        slim.join(F.broadcast(splits_long), ["position", "budget"], "inner")
         .groupBy(*keys)
         .agg(
-            F.sum("line_value_micro").alias("total_value_micro"),
+            (F.sum("line_cost") / F.lit(10)).alias("total_cost"),
             F.sum("line_value").alias("total_value"),
-            F.sum("line_cost").alias("total_cost_tenths"),
             F.sum("n_players").cast("int").alias("n_players"),
         )
-        .withColumn("total_cost", F.col("total_cost_tenths") / F.lit(10))
-    )
-
-
-def _split_preference() -> list:
-    return [F.desc("total_value_micro"), F.asc("total_cost_tenths"), *[F.asc(c) for c in SPLIT_COLUMNS]]
-
-
-def best_splits(scores: DataFrame, pool_cols: Sequence[str] = ("snapshot_id",)) -> DataFrame:
-    """The winning split per (pool, metric, squad budget): most value, then least cost, then smallest budgets."""
-    w = Window.partitionBy(*pool_cols, "metric", "squad_budget").orderBy(*_split_preference())
-    return scores.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
-
-
-def winning_lines(
-    lines: DataFrame, splits_long: DataFrame, n_split_rows: int, pool_cols: Sequence[str] = ("snapshot_id",)
-) -> DataFrame:
-    """The four line rows of each group's winning split, with the split's totals.
-
-    Totals are window sums over the split's lines and the winner is the first
-    split under the preference order, so the lines (and their player lists)
-    never need to be joined back.
-    """
-    per_split = lines_per_split(lines, splits_long, n_split_rows)
-    split_w = Window.partitionBy(*pool_cols, "metric", "squad_budget", *SPLIT_COLUMNS)
-    totals = per_split.withColumns(
-        {
-            "total_value_micro": F.sum("line_value_micro").over(split_w),
-            "total_value": F.sum("line_value").over(split_w),
-            "total_cost_tenths": F.sum("line_cost").over(split_w),
-            "squad_players": F.sum("n_players").over(split_w).cast("int"),
-        }
     )
-    group_w = Window.partitionBy(*pool_cols, "metric", "squad_budget").orderBy(*_split_preference())
-    return totals.withColumn("_r", F.dense_rank().over(group_w)).where(F.col("_r") == 1).drop("_r")
 
 
 def squad_slots(lines: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """One row per picked player: ``slot`` numbers the squad from 0, line by line in candidate order."""
-    picks = lines.select(
+    pairs = F.arrays_zip(F.col("player_ids").alias("id"), F.col("player_values").alias("value"))
+    return lines.select(*group_cols, "first_slot", F.posexplode(pairs).alias("_i", "_p")).select(
         *group_cols,
-        "position_order",
-        F.posexplode(F.arrays_zip(F.col("player_ids").alias("id"), F.col("player_values").alias("value"))).alias(
-            "_i", "_p"
-        ),
-    ).select(*group_cols, "position_order", "_i", F.col("_p.id").alias("id"), F.col("_p.value").alias("metric_value"))
-    w = Window.partitionBy(*group_cols).orderBy("position_order", "_i")
-    return picks.withColumn("slot", (F.row_number().over(w) - 1).cast("int")).drop("position_order", "_i")
+        (F.col("first_slot") + F.col("_i")).alias("slot"),
+        F.col("_p.id").alias("id"),
+        F.col("_p.value").alias("metric_value"),
+    )
 
 
 def with_player_columns(slots: DataFrame, players: DataFrame, pool_cols: Sequence[str] = ("snapshot_id",)) -> DataFrame:

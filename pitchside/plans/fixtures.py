@@ -8,6 +8,8 @@ consulted, so a rerun over the same snapshot gives the same answer.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,7 +57,7 @@ def invalid_fixture_rows(fixtures: DataFrame) -> DataFrame:
     """Distinct matches whose kickoff text is neither empty nor a UTC instant."""
     return (
         distinct_fixture_rows(fixtures.where(~is_kickoff_text(F.col("kickoff_time"))))
-        .select(POOL, "id", F.col("kickoff_time").alias("raw_kickoff_time"))
+        .select(POOL, "id", "event", "team_h", "team_a", F.col("kickoff_time").alias("raw_kickoff_time"))
     )
 
 
@@ -130,8 +132,10 @@ def upcoming(side_rows: DataFrame, by: list[str], n: int = NEXT_FIXTURES, nulls_
     )
 
 
-def player_fixtures(players: DataFrame, named: DataFrame, nulls_first: bool = False) -> DataFrame:
-    """Each player's next dated unfinished matches, found by club name.
+def player_fixtures(
+    players: DataFrame, named: DataFrame, nulls_first: bool = False, carried: Sequence[str] = ()
+) -> DataFrame:
+    """Each player's next dated unfinished matches, found by club name, with the ``carried`` player columns.
 
     A player's candidates depend only on (snapshot, club name), so matches are
     ranked once per club name and then joined to the players; no per-player
@@ -149,8 +153,8 @@ def player_fixtures(players: DataFrame, named: DataFrame, nulls_first: bool = Fa
         "fixture_rank",
         "match_id",
     )
-    squad = players.where(F.col("team_name").isNotNull()).select(POOL, "id", "name", "team_name")
-    return squad.join(club_rows, [POOL, "team_name"], "inner").select(*PLAYER_FIXTURE_COLUMNS)
+    squad = players.where(F.col("team_name").isNotNull()).select(POOL, "id", "name", "team_name", *carried)
+    return squad.join(club_rows, [POOL, "team_name"], "inner").select(*PLAYER_FIXTURE_COLUMNS, *carried)
 
 
 # ---------------------------------------------------------------------------
@@ -193,6 +197,17 @@ def _player_fixtures(spark: SparkSession, data_dir: str, nulls_first: bool) -> D
     return player_fixtures(players, named_fixtures(tables.fixtures, tables.teams), nulls_first)
 
 
+def publish_invalid_fixtures(spark: SparkSession, tables: LandedTables) -> DataFrame:
+    """Publish the report of unreadable kickoff text beside the fixtures table; returns its rows."""
+    path = published_path(spark, "fixtures_quarantine", tables.data_dir)
+    return publish_snapshots(invalid_fixture_rows(tables.fixtures), tables.fixtures, path)
+
+
+def quarantine_invalid_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match rows whose kickoff text cannot be read, with that text, to be fixed or reloaded."""
+    return publish_invalid_fixtures(spark, LandedTables(spark, data_dir))
+
+
 def publish_fixture_tables(spark: SparkSession, tables: LandedTables, players: DataFrame) -> DataFrame:
     """Replace the published fixtures and player-fixtures tables for the snapshots in ``tables``.
 
@@ -201,7 +216,7 @@ def publish_fixture_tables(spark: SparkSession, tables: LandedTables, players: D
     def publish(rows: DataFrame, name: str) -> DataFrame:
         return publish_snapshots(rows, tables.fixtures, published_path(spark, name, tables.data_dir))
 
-    publish(invalid_fixture_rows(tables.fixtures), "fixtures_quarantine")
+    publish_invalid_fixtures(spark, tables)
     named = publish(named_fixtures(tables.fixtures, tables.teams), "fixtures")
     return publish(player_fixtures(players, named).select(*PLAYER_FIXTURE_COLUMNS), "player_fixtures")
 
@@ -329,6 +344,11 @@ _KICKOFF_SQL = (
 )
 
 #: Distinct matches with kickoff text parsed; rows with unparseable text are dropped.
+INVALID_FIXTURES_SQL = f"""
+SELECT DISTINCT snapshot_id, id, event, team_h, team_a, kickoff_time AS raw_kickoff_time FROM fixtures
+WHERE kickoff_time <> '' AND ({_KICKOFF_SQL}) IS NULL
+"""
+
 READ_FIXTURE_LISTS_SQL = f"""
 SELECT snapshot_id, id, code, event, finished, finished_provisional, started, {_KICKOFF_SQL} AS kickoff_time,
   team_h, team_a, team_h_score, team_a_score, team_h_difficulty, team_a_difficulty

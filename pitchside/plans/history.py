@@ -11,6 +11,7 @@ from pitchside.plans.fixtures import FIXTURES_NAMED_SQL, named_fixtures
 from pitchside.plans.manifest import SNAPSHOT_MANIFEST_SQL, snapshot_manifest
 from pitchside.plans.players import PLAYERS_TABLE_SQL, players_frame
 from pitchside.sources.landed import LandedTables
+from pitchside.sources.sinks import published_path, upsert_snapshots
 
 POOL = "snapshot_id"
 
@@ -81,9 +82,14 @@ def current_players(players: DataFrame, manifest: DataFrame, current: DataFrame
 
 
 def current_players_by_league(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current players table per league after merging every landed snapshot."""
+    """The kept table of each league's current players, after merging the snapshots that are new to it."""
     tables = LandedTables(spark, data_dir)
-    return current_players(players_frame(tables, percentiles=False), snapshot_manifest(tables.snapshots))
+
+    def merge(kept: DataFrame | None, new: DataFrame) -> DataFrame:
+        return current_players(players_frame(tables.restricted_to(new), percentiles=False), new, kept)
+
+    path = published_path(spark, "current_players", data_dir)
+    return upsert_snapshots(spark, snapshot_manifest(tables.snapshots), path, merge)
 
 
 CURRENT_FIXTURE_COLUMNS = (
@@ -101,9 +107,15 @@ def current_fixtures(named: DataFrame, manifest: DataFrame, current: DataFrame |
 
 
 def fixture_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current fixtures table per league after merging every landed fixture list."""
+    """The kept table of each league's current fixtures, after merging the snapshots that are new to it."""
     tables = LandedTables(spark, data_dir)
-    return current_fixtures(named_fixtures(tables.fixtures, tables.teams), snapshot_manifest(tables.snapshots))
+
+    def merge(kept: DataFrame | None, new: DataFrame) -> DataFrame:
+        scoped = tables.restricted_to(new)
+        return current_fixtures(named_fixtures(scoped.fixtures, scoped.teams), new, kept)
+
+    path = published_path(spark, "current_fixtures", data_dir)
+    return upsert_snapshots(spark, snapshot_manifest(tables.snapshots), path, merge)
 
 
 # ---------------------------------------------------------------------------

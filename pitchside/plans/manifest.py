@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchside.sources.landed import LandedTables
@@ -65,6 +65,24 @@ def latest_snapshot_per_league(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_snapshots(snapshot_manifest(LandedTables(spark, data_dir).snapshots))
 
 
+def missed_scheduled_fetches(spark: SparkSession, data_dir: str, hours: int = 3) -> DataFrame:
+    """Per league, each stretch of scheduled fetches in a row that delivered nothing.
+
+    Fetches are due every ``hours`` hours from midnight UTC; a snapshot belongs to
+    the last one due when it was taken, whenever it landed.
+    """
+    every = hours * 3600
+    due = F.floor(F.unix_seconds("taken_at") / every)
+    met = snapshot_manifest(LandedTables(spark, data_dir).snapshots).select("league_code", due.alias("due")).distinct()
+    before = F.lag("due").over(Window.partitionBy("league_code").orderBy("due"))
+    return met.withColumn("before", before).where(F.col("due") - F.col("before") > 1).select(
+        "league_code",
+        F.timestamp_seconds((F.col("before") + 1) * every).alias("first_missed"),
+        F.timestamp_seconds((F.col("due") - 1) * every).alias("last_missed"),
+        (F.col("due") - F.col("before") - 1).alias("missed_runs"),
+    )
+
+
 # Reference SQL (DuckDB, over the landed tables as views), used by the tests.
 
 SNAPSHOT_MANIFEST_SQL = """
@@ -80,3 +98,19 @@ SELECT league_code, arg_max(snapshot_id, (taken_at, snapshot_id)) AS snapshot_id
   count(*) AS n_snapshots
 FROM ({SNAPSHOT_MANIFEST_SQL}) GROUP BY league_code
 """
+
+MISSED_FETCHES_SQL = f"""
+WITH span AS (
+  SELECT league_code, time_bucket(INTERVAL 3 HOUR, min(taken_at)) AS a, time_bucket(INTERVAL 3 HOUR, max(taken_at)) AS b
+  FROM ({SNAPSHOT_MANIFEST_SQL}) GROUP BY league_code
+), due AS (
+  SELECT league_code, unnest(generate_series(a, b, INTERVAL 3 HOUR)) AS t FROM span
+), missed AS (
+  SELECT league_code, t, t - row_number() OVER (PARTITION BY league_code ORDER BY t) * INTERVAL 3 HOUR AS stretch
+  FROM due ANTI JOIN (
+    SELECT league_code, time_bucket(INTERVAL 3 HOUR, taken_at) AS t FROM ({SNAPSHOT_MANIFEST_SQL})
+  ) USING (league_code, t)
+)
+SELECT league_code, min(t) AS first_missed, max(t) AS last_missed, count(*) AS missed_runs
+FROM missed GROUP BY league_code, stretch
+"""

@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from pitchside.operators.history import snapshot_order
 from pitchside.operators.knapsack import (
+    COST_SCALE,
     DEFAULT_QUOTAS,
     group_markers,
     prune_candidates,
     selection_candidates,
     solve_lines,
+    solve_splits,
     solve_squads,
 )
 from pitchside.operators.splits import (
@@ -29,16 +31,14 @@ from pitchside.operators.splits import (
     DEFAULT_MINIMUMS,
     LINE_POSITIONS,
     SPLIT_COLUMNS,
-    budget_splits_long,
     enumerate_splits,
     line_budgets,
+    splits_long,
 )
 from pitchside.operators.squads import (
     SQUAD_COLUMNS,
-    best_splits,
     score_splits,
     squad_slots,
-    winning_lines,
     with_player_columns,
 )
 from pitchside.plans.fixtures import named_fixtures, player_fixtures
@@ -50,9 +50,10 @@ from pitchside.plans.players import (
     player_pools,
     players_frame,
     publish_players,
+    valid_players,
 )
 from pitchside.sources.landed import LandedTables
-from pitchside.sources.sinks import publish_snapshots, published_path, replace_table
+from pitchside.sources.sinks import publish_snapshots, published_path
 
 POOL = "snapshot_id"
 POOL_COLS = (POOL,)
@@ -72,18 +73,31 @@ SPLIT_SCORE_COLUMNS = (
 
 @dataclass
 class SquadPlan:
-    """The lazy stages of one squad selection."""
+    """One squad selection: who may be picked, the groups that get a result, and the allowed splits by squad budget."""
 
-    lines: DataFrame
-    splits_long: DataFrame
-    n_split_rows: int
+    candidates: DataFrame
+    markers: DataFrame
+    splits: dict[int, list[tuple[int, int, int, int]]]
     players: DataFrame
 
+    def lines(self) -> DataFrame:
+        budgets = line_budgets(s for parts in self.splits.values() for s in parts)
+        return solve_lines(self.candidates, self.markers, budgets, POOL_COLS)
+
     def winners(self) -> DataFrame:
-        return winning_lines(self.lines, self.splits_long, self.n_split_rows, POOL_COLS)
+        """The four lines of each group's best split."""
+        return solve_splits(self.candidates, self.markers, self.splits, POOL_COLS)
+
+    def best_splits(self) -> DataFrame:
+        """One row per group: its best split and the totals of that."""
+        total_cost = (F.col("total_cost_tenths") / F.lit(10)).alias("total_cost")
+        return self.winners().where(F.col("position_order") == 0).select(
+            POOL, "metric", "squad_budget", *SPLIT_COLUMNS, total_cost, "total_value",
+            F.col("squad_players").alias("n_players"),
+        )
 
     def scores(self) -> DataFrame:
-        return score_splits(self.lines, self.splits_long, self.n_split_rows, POOL_COLS)
+        return score_splits(self.lines(), splits_long(self.players.sparkSession, self.splits), POOL_COLS)
 
     def squads(self) -> DataFrame:
         slots = squad_slots(self.winners(), [POOL, "metric", "squad_budget"])
@@ -104,17 +118,14 @@ def plan_squads(
     ``candidates_from`` holds the players that may be picked; ``pools_from``
     the players whose pools must get a result even when nobody can be picked.
     """
-    spark = candidates_from.sparkSession
-    splits = [s for b in squad_budgets for s in enumerate_splits(b, minimums, ordered)]
-    budgets = line_budgets(splits)
-    budgets = {p: b for p, b in budgets.items() if b}
-    if not budgets:
+    splits = {b: enumerate_splits(b, minimums, ordered) for b in squad_budgets}
+    budgets = line_budgets(s for parts in splits.values() for s in parts)
+    if not any(budgets.values()):
         raise ValueError("no budget split meets the minimums")
     cands = selection_candidates(candidates_from, metrics, {p: max(b) for p, b in budgets.items()}, POOL_COLS)
     pruned = prune_candidates(cands, POOL_COLS, max(DEFAULT_QUOTAS.values()))
-    lines = solve_lines(pruned, group_markers(pools_from, metrics, POOL_COLS), budgets, POOL_COLS)
-    splits_long = budget_splits_long(spark, squad_budgets, minimums, ordered)
-    return SquadPlan(lines, splits_long, 4 * len(splits), players if players is not None else candidates_from)
+    markers = group_markers(pools_from, metrics, POOL_COLS)
+    return SquadPlan(pruned, markers, splits, players if players is not None else candidates_from)
 
 
 def squad_rows(plan: SquadPlan) -> DataFrame:
@@ -137,7 +148,7 @@ def _eligible_plan_for(tables: LandedTables, metrics: Sequence[str], **kw) -> Sq
 
 def best_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot, position and allowed line budget: the best affordable group by total points."""
-    return _eligible_plan(spark, data_dir, ["total_points"]).lines.select(*LINE_COLUMNS)
+    return _eligible_plan(spark, data_dir, ["total_points"]).lines().select(*LINE_COLUMNS)
 
 
 def select_within_budget(spark: SparkSession, data_dir: str, budget: int = DEFAULT_BUDGET) -> DataFrame:
@@ -164,8 +175,7 @@ def split_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot, the budget split whose four best lines give the most total points."""
-    scores = _eligible_plan(spark, data_dir, ["total_points"]).scores()
-    return best_splits(scores, POOL_COLS).select(*SPLIT_SCORE_COLUMNS)
+    return _eligible_plan(spark, data_dir, ["total_points"]).best_splits().select(*SPLIT_SCORE_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -213,8 +223,7 @@ def squad_value_by_budget(spark: SparkSession, data_dir: str, budgets: Sequence[
     budgets = list(budgets)
     plan = _eligible_plan(spark, data_dir, ["total_points"], squad_budgets=budgets)
     n_splits = F.create_map(*[x for b in budgets for x in (F.lit(b), F.lit(len(enumerate_splits(b))))])
-    best = best_splits(plan.scores(), POOL_COLS)
-    return best.select(
+    return plan.best_splits().select(
         POOL,
         F.col("squad_budget").alias("budget"),
         n_splits[F.col("squad_budget")].cast("int").alias("n_splits"),
@@ -229,16 +238,17 @@ def squad_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per snapshot and metric: winning split, squad size, cost, metric total and total points."""
     plan = _eligible_plan(spark, data_dir, SQUAD_METRICS)
     keys = [POOL, "metric"]
-    summary = plan.winners().groupBy(*keys).agg(
-        *[F.first(c).alias(c) for c in SPLIT_COLUMNS],
-        F.sum("n_players").cast("int").alias("n_players"),
-        (F.sum("line_cost") / F.lit(10)).alias("total_cost"),
-        F.sum("line_value").alias("total_value"),
-    )
-    points = plan.squads().groupBy(*keys).agg(F.sum("total_points").alias("squad_total_points"))
-    return summary.join(points, keys, "left").select(
-        *keys, *SPLIT_COLUMNS, "n_players", "total_cost", "total_value",
-        F.coalesce("squad_total_points", F.lit(0)).cast("long").alias("squad_total_points"),
+    totals = [*SPLIT_COLUMNS, "squad_players", "total_cost_tenths", "total_value"]
+    picks = plan.winners().select(*keys, *totals, F.explode_outer("player_ids").alias("id"))
+    points = plan.players.select(POOL, "id", "total_points")
+    # The totals are the same on all rows of a squad; one without players has a row without an id.
+    summary = picks.join(points, [POOL, "id"], "left").groupBy(*keys, *totals).agg(F.sum("total_points").alias("_points"))
+    return summary.select(
+        *keys, *SPLIT_COLUMNS,
+        F.col("squad_players").alias("n_players"),
+        (F.col("total_cost_tenths") / F.lit(10)).alias("total_cost"),
+        "total_value",
+        F.coalesce("_points", F.lit(0)).cast("long").alias("squad_total_points"),
     )
 
 
@@ -302,6 +312,36 @@ def squad_changes_between_snapshots(spark: SparkSession, data_dir: str) -> DataF
     )
 
 
+def squad_price_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players of the squad picked at the league's previous snapshot whose price has changed since.
+
+    Each row also says what the whole squad cost then and costs now, and whether
+    that is over the budget. Players without a price now count with their old one.
+    """
+    tables = LandedTables(spark, data_dir)
+    w = Window.partitionBy("league_code").orderBy(*snapshot_order())
+    pairs = (
+        snapshot_manifest(tables.snapshots)
+        .select("league_code", POOL, F.lag(POOL).over(w).alias("previous_snapshot_id"))
+        .where(F.col("previous_snapshot_id").isNotNull())
+    )
+    held = optimal_squad(spark, data_dir).select(
+        F.col(POOL).alias("previous_snapshot_id"), "slot", "id", "name",
+        F.round(F.col("actual_cost") * 10).cast("long").alias("old_cost"),
+    )
+    prices = valid_players(tables.elements).select(POOL, "id", F.col("now_cost").alias("new_cost"))
+    squad = Window.partitionBy(POOL)
+    new, old = F.col("new_cost"), F.col("old_cost")
+    rows = held.join(pairs, "previous_snapshot_id").join(prices, [POOL, "id"], "left").withColumns(
+        {"squad_old_cost": F.sum(old).over(squad), "squad_new_cost": F.sum(F.coalesce(new, old)).over(squad)}
+    )
+    return rows.where(new != old).select(
+        "league_code", POOL, "previous_snapshot_id", "slot", "id", "name", "old_cost", "new_cost",
+        (new - old).alias("change"), "squad_old_cost", "squad_new_cost",
+        (F.col("squad_new_cost") > DEFAULT_BUDGET * COST_SCALE).alias("over_budget"),
+    )
+
+
 def current_squads_by_league(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six optimal squads of each league's newest snapshot.
 
@@ -319,8 +359,8 @@ def squad_next_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upcoming matches of every player in each snapshot's optimal total-points squad."""
     tables = LandedTables(spark, data_dir)
     squad = optimal_squad(spark, data_dir)
-    upcoming = player_fixtures(squad.select(POOL, "id", "name", "team_name"), named_fixtures(tables.fixtures, tables.teams))
-    return squad.select(POOL, "id", "slot").join(upcoming, [POOL, "id"], "inner").select(
+    upcoming = player_fixtures(squad, named_fixtures(tables.fixtures, tables.teams), carried=["slot"])
+    return upcoming.select(
         POOL, "slot", "id", "fixture_rank", "fixture_home_away", "opponent", "kickoff_time",
         "fixture_difficulty_rating",
     )
@@ -349,18 +389,17 @@ def publish_optimal_squads(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_squads(spark, LandedTables(spark, data_dir))
 
 
+def publish_scheduled_squads(spark: SparkSession, tables: LandedTables) -> DataFrame:
+    """Publish a slim players table, then squads for five metrics picked from all its players, available or not."""
+    players = players_frame(tables, percentiles=False).select(*SLIM_PLAYER_COLUMNS)
+    slim = publish_snapshots(players, tables.elements, published_path(spark, "players_slim", tables.data_dir))
+    squads = squad_rows(plan_squads(slim, slim, SCHEDULED_METRICS, players=slim))
+    return publish_snapshots(squads, tables.elements, published_path(spark, "squads_scheduled", tables.data_dir))
+
+
 def scheduled_squads_all_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scheduled variant: publish a slim players table, then squads for five metrics from all players.
+    """The scheduled variant over every landed snapshot; returns the published squads.
 
-    Candidates are every valid player, available or not, read back from the
-    slim table just written.
+    ``refresh_scheduled_squads`` runs it for just the snapshots that have landed since.
     """
-    tables = LandedTables(spark, data_dir)
-    slim_path = published_path(spark, "players_slim", data_dir)
-    players = players_frame(tables, percentiles=False).select(*SLIM_PLAYER_COLUMNS)
-    replace_table(players, slim_path)
-    slim = spark.read.schema(players.schema).parquet(slim_path)
-    squads = squad_rows(plan_squads(slim, slim, SCHEDULED_METRICS, players=slim))
-    path = published_path(spark, "squads_scheduled", data_dir)
-    replace_table(squads, path, ["metric"])
-    return spark.read.schema(squads.schema).parquet(path).select(*SQUAD_COLUMNS)
+    return publish_scheduled_squads(spark, LandedTables(spark, data_dir))

@@ -6,7 +6,6 @@ from pitchside.sources.sinks import (
     publish_dir,
     publish_snapshots,
     read_published,
-    replace_table,
     write_jdbc_table,
 )
 
@@ -18,6 +17,5 @@ __all__ = [
     "read_landed_table",
     "read_published",
     "read_snapshot_documents",
-    "replace_table",
     "write_jdbc_table",
 ]

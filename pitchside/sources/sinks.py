@@ -13,12 +13,13 @@ import hashlib
 import re
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PUBLISH_DIR_KEY = "pitchside.publish.dir"
+LEDGER_SCHEMA = "snapshot_id long, batch string"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -55,16 +56,6 @@ def published_path(spark: SparkSession, name: str, data_dir: str) -> str:
     return f"{publish_dir(spark)}/{landing_tag(data_dir)}/{name}"
 
 
-def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace a whole table (schema and rows) in one job commit."""
-    if partition_by:
-        df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def publish_snapshots(df: DataFrame, snapshots: DataFrame, path: str) -> DataFrame:
     """Make ``df`` the current rows of the snapshots listed in ``snapshots``; returns the rows as stored.
 
@@ -87,11 +78,30 @@ def publish_snapshots(df: DataFrame, snapshots: DataFrame, path: str) -> DataFra
 def read_published(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     """The current rows of a table published snapshot by snapshot from the landing folder ``data_dir``."""
     path = published_path(spark, name, data_dir)
-    ledger = spark.read.schema("snapshot_id long, batch string").parquet(f"{path}/ledger")
+    ledger = spark.read.schema(LEDGER_SCHEMA).parquet(f"{path}/ledger")
     current = ledger.groupBy("snapshot_id").agg(F.max("batch").alias("batch"))
     return spark.read.parquet(f"{path}/rows").join(current, ["snapshot_id", "batch"], "left_semi").drop("batch")
 
 
+def upsert_snapshots(
+    spark: SparkSession, snapshots: DataFrame, path: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame]
+) -> DataFrame:
+    """Bring a kept table up to date with the snapshots not merged into it yet; returns the table as stored.
+
+    ``merge`` takes the table so far (None at first) and the new rows of
+    ``snapshots``, and gives the whole new table, which becomes one batch. The
+    ledger lists the snapshots merged; its newest batch is the table.
+    """
+    kept, new = None, snapshots
+    if path_exists(spark, f"{path}/ledger"):
+        ledger = spark.read.schema(LEDGER_SCHEMA).parquet(f"{path}/ledger")
+        new = snapshots.join(ledger, "snapshot_id", "left_anti").select(*snapshots.columns)
+        kept = spark.read.parquet(f"{path}/rows/batch={ledger.agg(F.max('batch')).first()[0]}")
+        if new.isEmpty():
+            return kept
+    return publish_snapshots(merge(kept, new), new, path)
+
+
 def is_published(spark: SparkSession, name: str, data_dir: str) -> bool:
     """Whether any snapshot of the table was ever published."""
     return path_exists(spark, f"{published_path(spark, name, data_dir)}/ledger")

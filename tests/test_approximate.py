@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+
 import pytest
 
 from pitchside.plans import approximate as A
@@ -15,29 +17,38 @@ def sf(data_dir):
     return str(data_dir / "sf0.01")
 
 
-def test_percentiles_close_to_exact(spark, sf):
-    exact = P.players_frame(LandedTables(spark, sf)).select("snapshot_id", "id", "total_points_percentile")
-    got = A.approx_position_percentiles(spark, sf).join(exact, ["snapshot_id", "id"])
-    rows = got.collect()
+@pytest.fixture(scope="module")
+def groups(spark, sf):
+    """Sorted total points by (snapshot, position)."""
+    players = P.players_frame(LandedTables(spark, sf), percentiles=False).where("position IS NOT NULL")
+    values = {}
+    for r in players.select("snapshot_id", "position", "total_points").collect():
+        values.setdefault((r.snapshot_id, r.position), []).append(r.total_points)
+    return {k: sorted(v) for k, v in values.items()}
+
+
+def shares(group, value):
+    """The shares of a sorted group below a value, and at or below it."""
+    return bisect_left(group, value) / len(group), bisect_right(group, value) / len(group)
+
+
+def test_percentiles_close_to_exact(spark, sf, groups):
+    rows = A.approx_position_percentiles(spark, sf).collect()
     assert rows
     for r in rows:
-        if r.total_points_percentile is None:
+        if r.position is None:
             assert r.approx_percentile is None
         else:
-            # Grid placement error 1/GRID on each side, plus sketch error.
-            assert abs(r.approx_percentile - r.total_points_percentile) <= 2.0 / A.GRID + 0.01
+            below, upto = shares(groups[r.snapshot_id, r.position], r.total_points)
+            assert below - 0.01 <= r.approx_percentile <= upto + 0.01
 
 
-def test_deciles_are_values_of_the_group(spark, sf):
-    players = P.players_frame(LandedTables(spark, sf), percentiles=False).where("position IS NOT NULL")
-    values = {}
-    for r in players.select("snapshot_id", "position", "total_points").collect():
-        values.setdefault((r.snapshot_id, r.position), []).append(r.total_points)
+def test_deciles_are_values_of_the_group(spark, sf, groups):
     for r in A.approx_metric_quantiles(spark, sf).collect():
-        group = sorted(values[(r.snapshot_id, r.position)])
+        group = groups[r.snapshot_id, r.position]
         assert r.value in group
-        share = sum(v <= r.value for v in group) / len(group)
-        assert share >= r.quantile - 0.02
+        below, upto = shares(group, r.value)
+        assert below <= r.quantile + 0.01 and upto >= r.quantile - 0.01
 
 
 def test_distinct_counts_close_to_exact(spark, sf):
@@ -50,7 +61,7 @@ def test_distinct_counts_close_to_exact(spark, sf):
     got = {r.league_code: r.distinct_players for r in A.approx_league_player_counts(spark, sf).collect()}
     assert set(got) == set(exact)
     for league, n in exact.items():
-        assert abs(got[league] - n) <= max(2, 0.03 * n)
+        assert abs(got[league] - n) <= 0.02 * n
 
 
 def test_sql_over_published_tables(spark, sf):
@@ -58,7 +69,7 @@ def test_sql_over_published_tables(spark, sf):
     squads = PUB.published_tables(spark, sf)["squads"]
     for r in squads.groupBy("snapshot_id", "metric").count().collect():
         assert report[(r.snapshot_id, r.metric)].n_players == r["count"]
-    custom = PUB.run_sql_over_tables(spark, sf, "SELECT count(*) AS n FROM fixtures").collect()[0].n
+    custom = PUB.run_sql_over_tables(spark, sf, "SELECT count(*) AS n FROM {fixtures}").collect()[0].n
     assert custom == PUB.published_tables(spark, sf)["fixtures"].count()
 
 

@@ -12,6 +12,8 @@ from pitchside.sources.sinks import read_published
 
 CASES = [
     ("read_fixture_lists", FX.read_fixture_lists, FX.READ_FIXTURE_LISTS_SQL, ["snapshot_id", "id"]),
+    ("invalid_fixtures", FX.quarantine_invalid_fixtures, FX.INVALID_FIXTURES_SQL, ["snapshot_id", "id"]),
+    ("missed_fetches", M.missed_scheduled_fetches, M.MISSED_FETCHES_SQL, ["league_code", "first_missed"]),
     ("fixtures_named", FX.fixtures_named, FX.FIXTURES_NAMED_SQL, ["snapshot_id", "match_id"]),
     ("fixture_sides", FX.fixture_sides, FX.FIXTURE_SIDES_SQL, ["snapshot_id", "match_id", "side"]),
     ("next_by_team", FX.next_fixtures_by_team, FX.NEXT_FIXTURES_BY_TEAM_SQL, ["snapshot_id", "team_id", "fixture_rank"]),

@@ -8,6 +8,7 @@ import pytest
 from landed import write_landed
 
 from pitchside.plans import fixtures as FX
+from pitchside.plans import history as H
 from pitchside.plans import players as P
 from pitchside.plans import squads as S
 from pitchside.schemas import SNAPSHOTS
@@ -88,3 +89,28 @@ def test_refresh_before_anything_lands_is_empty(spark, landed, scratch, publish_
     fixtures = R.refresh_fixtures(spark, landed, str(manifest))
     assert fixtures.count() == 0
     assert fixtures.columns == list(FX.PLAYER_FIXTURE_COLUMNS)
+
+
+def test_new_snapshot_runs_the_scheduled_variant(spark, landed, scratch, publish_root):
+    manifest = str(scratch / "manifest-scheduled")
+    deliver(spark, manifest, [1], taken_hour=3)
+    assert {r.snapshot_id for r in R.refresh_scheduled(spark, landed, manifest).collect()} == {1}
+    deliver(spark, manifest, [2], taken_hour=6)
+    got = rows_of(R.refresh_scheduled(spark, landed, manifest))
+    assert got == rows_of(S.scheduled_squads_all_players(spark, landed).where("snapshot_id < 3"))
+
+
+def test_current_tables_merge_in_any_order(spark, landed, scratch, publish_root):
+    """Snapshots merged one by one, the newest first, give what one merge of all gives."""
+    folder = scratch / "current-landed"
+    manifest = spark.read.parquet(f"{landed}/snapshots.parquet").collect()
+    for name in ("elements", "teams", "fixtures", "element_types"):
+        spark.read.parquet(f"{landed}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    for ids in ({3}, {3, 1}, {3, 1}, {1, 2, 3}):
+        rows = [r for r in manifest if r.snapshot_id in ids]
+        spark.createDataFrame(rows, SNAPSHOTS).write.mode("overwrite").parquet(f"{folder}/snapshots.parquet")
+        players = H.current_players_by_league(spark, str(folder))
+        fixtures = H.fixture_upsert_latest(spark, str(folder))
+        assert {r.snapshot_id for r in players.collect()} == {r.snapshot_id for r in fixtures.collect()} == {3}
+    assert rows_of(players) == rows_of(H.current_players_by_league(spark, landed))
+    assert rows_of(fixtures) == rows_of(H.fixture_upsert_latest(spark, landed))
