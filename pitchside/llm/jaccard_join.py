@@ -37,8 +37,9 @@ HOT_TEXTS = 1024
 #: A trie holds no more texts than two tiles.
 TILE_TEXTS = 1024
 
-#: What a group gets of each batch: first n-grams with their texts, the texts, and edges known already.
-PARTS = ("grams", "docs", "ids", "sizes", "a", "b", "cells")
+#: What a group gets of each batch: first n-grams with their texts, the texts, edges known already, and the n-grams that
+#: travel for several texts.
+PARTS = ("grams", "docs", "ids", "sizes", "a", "b", "common", "cells")
 
 
 def ngram_hashes(data: np.ndarray, starts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -158,6 +159,8 @@ def candidate_edges(sets: DataFrame, groups: int, percent: int) -> DataFrame:
             lead[begin] = True
             owner = np.repeat(doc[begin], counts)
             pairs = np.unique(np.stack([owner, doc], 1)[hot & ~lead], axis=0)
+            common = grams[hot & lead]
+            common_part = mixed(common.view(np.uint64)) % np.uint64(groups)
             grams, doc = grams[~hot | lead], doc[~hot | lead]
             part = (mixed(grams.view(np.uint64)) % np.uint64(groups)).astype(np.int64)
             for g in range(groups):
@@ -172,6 +175,7 @@ def candidate_edges(sets: DataFrame, groups: int, percent: int) -> DataFrame:
                         sizes[used],
                         np.searchsorted(used, a),
                         np.searchsorted(used, b),
+                        common[common_part == g],
                     ]
                     yield pa.RecordBatch.from_arrays(
                         [
@@ -201,7 +205,8 @@ def candidate_edges(sets: DataFrame, groups: int, percent: int) -> DataFrame:
         begin = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])) if len(grams) else order
         counts = np.diff(np.append(begin, len(grams)))
         rank = np.arange(len(grams)) - np.repeat(begin, counts)
-        hot = np.repeat(counts > HOT_TEXTS, counts)
+        # A text that travels for others does not show their sizes and cells, so all are candidates.
+        hot = np.repeat((counts > HOT_TEXTS) | np.isin(grams[begin], read("common")), counts)
         ends.append((np.repeat(doc[begin], counts)[hot], doc[hot]))
         # Only texts that share an n-gram need their cells; most share none.
         del grams, order

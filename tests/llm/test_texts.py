@@ -160,6 +160,20 @@ def test_similar_texts_equal_brute_force(docs, none, n, percent):
     assert len(found) == len(DOCS) and jaccard_join.similar_texts(none).count() == 0
 
 
+def test_texts_link_across_batches_through_one_of_many_that_share_an_ngram(spark):
+    # Only the bare passage is nine tenths like the others, which have ten n-grams of their own each.
+    passage = " ".join(f"w{k}" for k in range(102))
+    texts = [passage + "".join(f" own{i}x{k}" for k in range(10)) for i in range(400)]
+    texts[250] = passage
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    try:
+        found = jaccard_join.similar_texts(rows, words=3, percent=90).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(found) == 400 and {r.component_id for r in found} == {0}
+
+
 def test_scores_of_single_words_and_of_the_model(spark, docs):
     held = {i for i, _ in DOCS if i % 4 == 3}
     trained = Counter(w for i, t in DOCS if i not in held for w in [*words_of(t), None])
