@@ -1,20 +1,20 @@
 """Log-probabilities of texts under a Katz back-off model of word pairs.
 
-Tokens are words and one end after each text. A token is drawn in two steps. The
-*sign* comes first: every word that makes up at least ``min_share`` of the
-training tokens is a sign of its own, and all rarer words share one. Its
-probability given the sign before it is
+Tokens are words and one end after each text; a text begins after an end. The
+probability of a word ``s`` after a word ``r`` is
 
     P(s | r) = d(c) * c(r, s) / c(r)      if the pair was seen c > 0 times
              = a(r) * P(s)                otherwise,
 
 with Good-Turing discounts ``d`` and the back-off weight ``a(r)`` that makes the
-probabilities after ``r`` sum to one exactly. A rare word is then drawn among
-the rare words by its own count; words never seen share what Good-Turing leaves
-for them, as one word. There are at most ``1 / min_share`` signs whatever the corpus holds, so
-the table of pairs can be sent to every worker. Counts of single words grow with
-the corpus and stay distributed: rare tokens travel to their count, and only sums
-by document come back.
+probabilities after ``r`` sum to one. Words never seen share, as one word, what
+those seen once stand for. Where no pair after ``r`` is discounted, ``c(r)``
+counts one more, which is left to the words not seen there; so it does for very
+frequent words, whose pairs are counted in several places.
+
+Pairs of all words are counted. Tokens travel in packed form to the group of the
+word before them, which counts pairs and adds up by document what seen pairs
+contribute. Only pairs that were never seen are looked up word by word.
 """
 
 from __future__ import annotations
@@ -22,20 +22,23 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.llm.storage import stored
-from pitchside.llm.textbytes import Words, lowered, text_slices
+from pitchside.llm.textbytes import Words, lowered, mixed, text_slices
 
 #: Hash that stands for the end of a text.
 END = np.uint64(0x0E4D)
 #: Counts above this are not discounted.
 LARGEST_DISCOUNTED = 5
-#: Rare tokens of about so many bytes of text meet in one group.
-GROUP_BYTES = 48 << 20
+#: Tokens of about so many bytes of text meet in one group.
+GROUP_BYTES = 32 << 20
+#: Counts of so many of the commonest words are sent to every worker; those of others are joined.
+COMMON_WORDS = 1 << 18
+#: Kinds of rows that a group returns.
+SUMS, UNSEEN_AFTER, UNSEEN_WORD, CONTEXT, FOLLOWER, COUNTS_OF_COUNTS = range(6)
 
 
 def sentence_tokens(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,22 +66,6 @@ def good_turing(counts_of_counts: np.ndarray) -> np.ndarray:
     return factors
 
 
-def backoff_table(pairs: np.ndarray, single: np.ndarray) -> np.ndarray:
-    """Log10 probabilities of each sign after each sign, from pair counts and the signs' own probabilities."""
-    counts_of_counts = np.bincount(np.minimum(pairs[pairs > 0], LARGEST_DISCOUNTED + 2).astype(np.int64), minlength=LARGEST_DISCOUNTED + 3)
-    factors = np.append(good_turing(counts_of_counts), 1.0)
-    totals = pairs.sum(1, keepdims=True)
-    seen = pairs > 0
-    given = factors[np.minimum(pairs, LARGEST_DISCOUNTED + 1).astype(np.int64)] * pairs / np.maximum(totals, 1)
-    # A row whose signs were all seen has nothing to back off to: its discounts are returned.
-    unseen = np.where(seen, 0, single).sum(1, keepdims=True)
-    whole = (unseen <= 0) & (totals > 0)
-    given = np.where(whole, pairs / np.maximum(totals, 1), given)
-    weight = (1 - given.sum(1, keepdims=True)) / np.where(unseen > 0, unseen, 1)
-    with np.errstate(divide="ignore"):
-        return np.log10(np.where(seen, given, weight * single))
-
-
 def word_counts(docs: DataFrame) -> DataFrame:
     """``(word, c)``: how often each token occurs in ``docs`` (``text``), ends included."""
 
@@ -103,160 +90,209 @@ def _summed(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(totals)], names=["word", "c"])
 
 
-class Signs:
-    """Numbers the frequent words; rarer ones share the last number."""
+class CommonWords:
+    """Training counts of the commonest words."""
 
-    def __init__(self, words: np.ndarray):
-        self.words = np.sort(words.astype(np.uint64))
-        # A table by the hash's last bits finds most words that are no sign in one step.
-        self.maybe = np.zeros(1 << 16, bool)
-        self.maybe[(self.words & np.uint64(0xFFFF)).astype(np.int64)] = True
-        self.rare = len(self.words)
+    def __init__(self, words: np.ndarray, counts: np.ndarray, spread_from: float):
+        order = np.argsort(words)
+        self.words, self.counts = words[order], counts[order].astype(float)
+        #: Words so frequent that the pairs they begin are dealt to all groups.
+        self.spread = self.words[self.counts >= spread_from]
 
     def of(self, tokens: np.ndarray) -> np.ndarray:
-        found = np.full(len(tokens), self.rare)
-        near = np.flatnonzero(self.maybe[(tokens & np.uint64(0xFFFF)).astype(np.int64)])
-        place = np.minimum(np.searchsorted(self.words, tokens[near]), max(self.rare - 1, 0))
-        if self.rare:
-            hit = self.words[place] == tokens[near]
-            found[near[hit]] = place[hit]
-        return found
+        """The count of each token, 0 if it is not among them."""
+        if not len(self.words):
+            return np.zeros(len(tokens))
+        place = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
+        return np.where(self.words[place] == tokens, self.counts[place], 0)
 
+    def is_spread(self, tokens: np.ndarray) -> np.ndarray:
+        if not len(self.spread):
+            return np.zeros(len(tokens), bool)
+        return self.spread[np.minimum(np.searchsorted(self.spread, tokens), len(self.spread) - 1)] == tokens
 
-def pair_counts(docs: DataFrame, signs: Signs) -> DataFrame:
-    """``(before, after, c)``: how often each pair of signs occurs; a text begins after an end."""
-    size = signs.rare + 1
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size * size, np.int64)
+def dealt_pairs(rows: DataFrame, common, groups: int) -> DataFrame:
+    """One row per slice and group with the pairs to be counted there, in order of their first words."""
+    kind = rows.schema["id"].dataType.simpleString()
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, data, starts in text_slices(batch, "text"):
-                after = signs.of(sentence_tokens(data, starts)[0])
-                before = np.concatenate([signs.of(np.array([END])), after[:-1]])
-                total += np.bincount(before * size + after, minlength=size * size)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(seen // size), pa.array(seen % size), pa.array(total[seen])], names=["before", "after", "c"]
-        )
-
-    return (
-        docs.select("text")
-        .mapInArrow(count, "before long, after long, c long")
-        .groupBy("before", "after")
-        .agg(F.sum("c").alias("c"))
-    )
+            for part, data, starts in text_slices(batch, "text"):
+                after, first = sentence_tokens(data, starts)
+                before = np.append(END, after[:-1])
+                doc = np.repeat(np.arange(len(first) - 1), np.diff(first))
+                key = np.where(common.value.is_spread(before), mixed(before + mixed(after)), before)
+                group = (key % np.uint64(groups)).astype(np.int32)
+                order = np.argsort(before)
+                order = order[np.argsort(group[order], kind="stable")]
+                ends = np.searchsorted(group[order], np.arange(groups + 1))
+                ids, trained = part.column(0), ~part.column(2).to_numpy(zero_copy_only=False)
+                for g in np.flatnonzero(np.diff(ends)).tolist():
+                    mine = order[ends[g] : ends[g + 1]]
+                    used, place = np.unique(doc[mine], return_inverse=True)
+                    begin = np.flatnonzero(np.append(True, before[mine][1:] != before[mine][:-1]))
+                    row = {
+                        "part": pa.array([g], pa.int32()),
+                        "ids": pa.ListArray.from_arrays([0, len(used)], ids.take(pa.array(used))),
+                        "trained": pa.array([trained[used].tobytes()]),
+                        "before": pa.array([before[mine][begin].tobytes()]),
+                        "times": pa.array([np.diff(np.append(begin, len(mine))).astype(np.int32).tobytes()]),
+                        "after": pa.array([after[mine].tobytes()]),
+                        # Two bytes name a document unless the slice has very many.
+                        "docs": pa.array([place.astype(np.uint16 if len(used) <= 1 << 16 else np.uint32).tobytes()]),
+                    }
+                    yield pa.RecordBatch.from_pydict(row)
+
+    columns = ", ".join(f"{c} binary" for c in ("trained", "before", "times", "after", "docs"))
+    return rows.mapInArrow(deal, f"part int, ids array<{kind}>, {columns}")
+
+
+def counted_pairs(dealt: DataFrame, common, total: int, unseen_share: float) -> DataFrame:
+    """Rows of several kinds, ``(kind, id, r, s, n, k, b, t, m1 .. m6)``.
+
+    ``SUMS`` has, for a document, its tokens ``n``, known ones ``k``, the
+    single-word score ``b``, the score ``t`` without discounts and back-off
+    weights, and how many of its pairs were seen once, twice and so on.
+    ``CONTEXT`` has a word's count ``n``, the probability ``t`` of common words
+    seen after it and how many pairs were seen once, twice and so on; ``k`` is
+    what its count has more. The others name words to be looked up.
+    """
+    id_type = dealt.schema["ids"].dataType.elementType.simpleString()
+    m_names = [f"m{c}" for c in range(1, LARGEST_DISCOUNTED + 2)]
+    numbers = ["n", "k", "b", "t", *m_names]
+
+    def count(table: pa.Table) -> pa.Table:
+        def read(name: str, kind: type) -> list[np.ndarray]:
+            return [np.frombuffer(x.as_buffer(), kind) for x in table[name]]
+
+        ids = pa.concat_arrays([x.values for x in table["ids"]])
+        after = read("after", np.uint64)
+        shift = np.cumsum([0, *(len(x) for x in table["ids"])])
+        docs = [
+            np.frombuffer(x.as_buffer(), np.uint16 if len(x.as_buffer()) == 2 * len(a) else np.uint32).astype(np.int64) + s
+            for x, a, s in zip(table["docs"], after, shift[:-1], strict=True)
+        ]
+        doc, s = np.concatenate(docs), np.concatenate(after)
+        r = np.repeat(np.concatenate(read("before", np.uint64)), np.concatenate(read("times", np.int32)))
+        own = np.concatenate(read("trained", bool))[doc]
+        words, of = np.unique(r, return_inverse=True)
+        spread = common.value.is_spread(words)
+        count_r = np.where(spread, common.value.of(words), np.bincount(of, own, len(words)))
+        _, at, pair = np.unique(mixed(r + mixed(s)), return_index=True, return_inverse=True)
+        c = np.bincount(pair, own, len(at)).astype(np.int64)
+        # By word: how many of the pairs that it begins were seen once, twice and so on.
+        few = (c > 0) & (c <= LARGEST_DISCOUNTED)
+        width = LARGEST_DISCOUNTED + 2
+        by_word = np.bincount(of[at[few]] * width + c[few], minlength=len(words) * width).reshape(-1, width)
+        more = (count_r > 0) & (spread | ~by_word.any(1))
+        seen, times, whole = c[pair] > 0, c[pair], count_r[of]
+        new = ~seen
+        n = len(ids)
+        t = np.bincount(doc[seen], np.log10(times[seen] / (whole + more[of])[seen]), n)
+        common_s = common.value.of(s[new])
+        there = common_s > 0
+        t += np.bincount(doc[new][there], np.log10((1 - unseen_share) * common_s[there] / max(total, 1)), n)
+        m = [np.bincount(doc[times == k], minlength=n) for k in range(1, width - 1)]
+        sums = [np.bincount(doc, minlength=n), np.bincount(doc, whole > 0, n), np.bincount(doc, np.log10(whole + 0.1), n), t, *m]
+        # Weights are needed of words that begin a pair never seen; other groups may need those of spread words.
+        needed = spread.copy()
+        needed[of[new]] = True
+        needed &= count_r > 0
+        pairs = at[(c > 0) & needed[of[at]]]
+        common_s = common.value.of(s[pairs])
+        likely = np.bincount(of[pairs], (1 - unseen_share) * common_s / max(total, 1), len(words))
+        context = [x[needed] for x in (count_r, more, np.zeros(len(words)), likely, *by_word[:, 1:-1].T)]
+        pairs = pairs[common_s == 0]
+        backed = new & (whole > 0)
+        looked = np.flatnonzero(new)[~there]
+
+        def rows(kind: int, id_=None, r=None, s=None, values=()) -> pa.Table:
+            size = len(next(x for x in (id_, r, s, *values) if x is not None))
+            wordy = [pa.nulls(size, pa.int64()) if x is None else pa.array(x.view(np.int64)) for x in (r, s)]
+            filled = [pa.array(np.asarray(x, float)) for x in values]
+            filled += [pa.nulls(size, pa.float64())] * (len(numbers) - len(filled))
+            named = pa.nulls(size, ids.type) if id_ is None else id_
+            return pa.table([pa.array(np.full(size, kind, np.int32)), named, *wordy, *filled], names=["kind", "id", "r", "s", *numbers])
+
+        of_counts = [[0.0]] * 4 + [[float((c == k).sum())] for k in range(1, width)]
+        return pa.concat_tables(
+            [
+                rows(SUMS, ids, values=sums),
+                rows(UNSEEN_AFTER, ids.take(pa.array(doc[backed])), r=r[backed]),
+                rows(UNSEEN_WORD, ids.take(pa.array(doc[looked])), s=s[looked]),
+                rows(CONTEXT, r=words[needed], values=context),
+                rows(FOLLOWER, r=r[pairs], s=s[pairs]),
+                rows(COUNTS_OF_COUNTS, values=of_counts),
+            ]
+        ).combine_chunks()
+
+    schema = f"kind int, id {id_type}, r long, s long, " + ", ".join(f"{x} double" for x in numbers)
+    return dealt.groupBy("part").applyInArrow(count, schema)
 
 
 def scored_texts(
     docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", min_share: float = 0.001
 ) -> DataFrame:
-    """One row per document: ``(id, held_out, n_tokens, n_known, train_tokens, base_score, score)``.
+    """One row per document: ``(id, n_tokens, n_known, train_tokens, base_score, score)``.
 
     The model learns from rows where ``held_out`` is false and scores all.
     ``base_score`` is that of single words with 0.1 added to each count. A null
-    text has only its end. Rows must have distinct ids: the sums of rows that
-    repeat one are added up. Without any training row, every token is unseen and
-    ``score`` equals ``base_score``. Other columns are ignored.
+    text has only its end. Pairs that begin with a word of at least ``min_share``
+    of the training tokens are counted in several places. Rows must have distinct
+    ids: the sums of rows that repeat one are added up. Without any training row,
+    every token is unseen and ``score`` equals ``base_score``. Other columns are
+    ignored.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    kind = rows.schema["id"].dataType.simpleString()
-    training = rows.filter(~F.col("held_out"))
-    counts = stored(word_counts(training), "word-counts")
-    total, known, once, twice = counts.agg(
-        F.sum("c"), F.count("*"), F.count_if(F.col("c") == 1), F.count_if(F.col("c") == 2)
-    ).first()
+    counts = stored(word_counts(rows.filter(~F.col("held_out"))), "word-counts")
+    total, known, once = counts.agg(F.sum("c"), F.count("*"), F.count_if(F.col("c") == 1)).first()
     total = total or 0
-    # At most 1 / min_share words.
-    frequent = counts.filter(F.col("c") >= max(2.0, min_share * total)).toPandas()
-    signs = Signs(frequent["word"].to_numpy(np.int64).view(np.uint64))
-    own = frequent.set_index(frequent["word"].to_numpy(np.int64).view(np.uint64))["c"].reindex(signs.words).to_numpy(float)
-    rare_total = total - own.sum()
-    size = signs.rare + 1
-    single = np.append(own, max(rare_total, 0.5)) / (own.sum() + max(rare_total, 0.5))
-    table = np.zeros((size, size))
-    pairs = stored(pair_counts(training, signs), "pair-counts").toPandas()
-    table[pairs["before"], pairs["after"]] = pairs["c"]
-    model = spark.sparkContext.broadcast((signs, backoff_table(table, single).astype(np.float32), own))
-    base_norm = float(np.log10(total + 0.1 * (known + 1)))
-    # Of the rare words' tokens, those seen once stand for all unseen ones.
-    unseen_share = min(max(once / rare_total, 1e-9), 0.5) if rare_total > 0 else 1.0
+    top = counts.orderBy(F.desc("c"), "word").limit(COMMON_WORDS).toPandas()
+    words = top["word"].to_numpy(np.int64).view(np.uint64)
+    common = spark.sparkContext.broadcast(CommonWords(words, top["c"].to_numpy(), max(2.0, min_share * total)))
+    unseen_share = min(max(once / total, 1e-9), 0.5) if total else 1.0
     volume = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     groups = int(volume // GROUP_BYTES) + 1
-
-    def local_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """What a worker can tell alone: one row per slice and group, with the rare tokens to be counted there."""
-        signs, logs, own = model.value
-        own_logs = np.append(np.log10(own + 0.1), 0.0)
-        for batch in batches:
-            for part, data, starts in text_slices(batch, "text"):
-                tokens, first = sentence_tokens(data, starts)
-                after = signs.of(tokens)
-                before = np.concatenate([signs.of(np.array([END])), after[:-1]])
-                rare = after == signs.rare
-                lengths = np.diff(first)
-                score = np.add.reduceat(logs[before, after].astype(float), first[:-1])
-                base = np.add.reduceat(own_logs[after], first[:-1]) - lengths * base_norm
-                frequent = lengths - np.add.reduceat(rare.astype(np.int64), first[:-1])
-                doc = np.repeat(np.arange(len(lengths)), lengths)[rare]
-                words = tokens[rare]
-                group = (words % np.uint64(groups)).astype(np.int64)
-                order = np.argsort(group, kind="stable")
-                ends = np.searchsorted(group[order], np.arange(groups + 1))
-                ids, trained = part.column(0), ~part.column(2).to_numpy(zero_copy_only=False)
-                sums = np.stack([lengths, frequent, base, score]).astype(float)
-                for g in range(groups):
-                    mine = order[ends[g] : ends[g + 1]]
-                    # The first group's row also carries the sums, so it names every text.
-                    used = np.unique(doc[mine]) if g else np.arange(len(lengths))
-                    if len(used):
-                        row = {
-                            "part": pa.array([g], pa.int32()),
-                            "ids": pa.ListArray.from_arrays([0, len(used)], ids.take(pa.array(used))),
-                            "trained": pa.array([trained[used].tobytes()]),
-                            "words": pa.array([words[mine].tobytes()]),
-                            "docs": pa.array([np.searchsorted(used, doc[mine]).astype(np.int32).tobytes()]),
-                            "sums": pa.array([None if g else sums.tobytes()], pa.binary()),
-                        }
-                        yield pa.RecordBatch.from_pydict(row)
-
-    def counted(rows: pd.DataFrame) -> pd.DataFrame:
-        """Count the group's words over the training texts, then add up by document what each word contributes."""
-        words = np.concatenate([np.frombuffer(x, np.uint64) for x in rows["words"]])
-        sizes = [len(x) for x in rows["ids"]]
-        shift = np.cumsum(sizes) - sizes
-        doc = np.concatenate([np.frombuffer(x, np.int32) + s for x, s in zip(rows["docs"], shift, strict=True)])
-        trained = np.concatenate([np.frombuffer(x, bool) for x in rows["trained"]])
-        _, place = np.unique(words, return_inverse=True)
-        c = np.bincount(place, trained[doc])[place] if len(words) else np.empty(0)
-        seen = c > 0
-        within = np.where(seen, (1 - unseen_share) * c / max(rare_total, 1), unseen_share)
-        n = int(sum(sizes))
-        sums = np.zeros((4, n))
-        sums[1] = np.bincount(doc, seen, n)
-        sums[2] = np.bincount(doc, np.log10(c + 0.1), n)
-        sums[3] = np.bincount(doc, np.log10(within), n)
-        for x, s, m in zip(rows["sums"], shift, sizes, strict=True):
-            if x is not None:
-                sums[:, s : s + m] += np.frombuffer(x, float).reshape(4, m)
-        ids = np.concatenate([np.asarray(x) for x in rows["ids"]])
-        some = sums.any(0)
-        return pd.DataFrame({"id": ids[some], "n": sums[0][some], "k": sums[1][some], "b": sums[2][some], "s": sums[3][some]})
-
+    found = stored(counted_pairs(dealt_pairs(rows, common, groups), common, total, unseen_share), "pair-counts")
+
+    def of_kind(kind: int) -> DataFrame:
+        return found.filter(F.col("kind") == kind)
+
+    few = range(1, LARGEST_DISCOUNTED + 1)
+    seen = of_kind(COUNTS_OF_COUNTS).agg(*[F.sum(f"m{c}") for c in range(1, LARGEST_DISCOUNTED + 2)]).first()
+    factors = good_turing(np.array([0, *(x or 0 for x in seen)]))
+    likely = (1 - unseen_share) * F.col("c") / max(total, 1)
+    freed = sum((F.col(f"m{c}") * float(c * (1 - factors[c])) for c in few), F.lit(0.0))
+    followers = of_kind(FOLLOWER).select("r", "s").join(counts, F.col("s") == F.col("word"))
+    weights = (
+        of_kind(CONTEXT)
+        .select("r", "n", "k", freed.alias("freed"), F.col("t").alias("p"))
+        .unionByName(followers.groupBy("r").agg(F.sum(likely).alias("p")), allowMissingColumns=True)
+        .groupBy("r")
+        .agg(F.max("n").alias("n"), F.max("k").alias("k"), F.sum("freed").alias("freed"), F.sum("p").alias("p"))
+        .select(F.col("r").alias("context"), F.log10((F.col("freed") + F.col("k")) / (F.col("n") + F.col("k")) / (1 - F.col("p"))).alias("t"))
+    )
+    discounts = sum((F.col(f"m{c}") * float(np.log10(factors[c])) for c in few), F.lit(0.0))
+    backed = of_kind(UNSEEN_AFTER).select("id", "r").join(weights, F.col("r") == F.col("context")).select("id", "t")
+    single = of_kind(UNSEEN_WORD).select("id", "s").join(counts, F.col("s") == F.col("word"), "left")
+    single = single.select("id", F.log10(F.coalesce(likely, F.lit(unseen_share))).alias("t"))
     sums = (
-        rows.mapInArrow(local_sums, f"part int, ids array<{kind}>, trained binary, words binary, docs binary, sums binary")
-        .groupBy("part")
-        .applyInPandas(counted, f"id {kind}, n double, k double, b double, s double")
+        of_kind(SUMS)
+        .select("id", "n", "k", "b", (F.col("t") + discounts).alias("t"))
+        .unionByName(backed.unionByName(single), allowMissingColumns=True)
         .groupBy("id")
-        .agg(*[F.sum(x).alias(x) for x in "nkbs"])
+        .agg(*[F.sum(x).alias(x) for x in "nkbt"])
     )
+    base = F.col("b") - F.col("n") * float(np.log10(total + 0.1 * (known + 1)))
     return sums.select(
         F.col("id").alias(id_col),
         F.col("n").cast("long").alias("n_tokens"),
         F.col("k").cast("long").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        F.col("b").alias("base_score"),
-        (F.col("s") if total else F.col("b")).alias("score"),
+        base.alias("base_score"),
+        (F.col("t") if total else base).alias("score"),
     )
 
 

@@ -188,14 +188,59 @@ def test_scores_of_single_words_and_of_the_model(spark, docs):
         assert r.score < 0
 
 
+def backoff_table(pairs: np.ndarray, single: np.ndarray, spread: np.ndarray | bool = False) -> np.ndarray:
+    """Log10 probabilities of each word after each word, from pair counts and the words' own probabilities."""
+    limit = lm_scoring.LARGEST_DISCOUNTED
+    counts_of_counts = np.bincount(np.minimum(pairs[pairs > 0], limit + 2).astype(np.int64), minlength=limit + 3)
+    factors = np.append(lm_scoring.good_turing(counts_of_counts), 1.0)
+    totals = pairs.sum(1, keepdims=True)
+    seen = pairs > 0
+    totals = totals + ((totals[:, 0] > 0) & (spread | ~(seen & (pairs <= limit)).any(1)))[:, None]
+    given = factors[np.minimum(pairs, limit + 1).astype(np.int64)] * pairs / np.maximum(totals, 1)
+    # A row whose words were all seen has nothing to back off to: its discounts are returned.
+    unseen = np.where(seen, 0, single).sum(1, keepdims=True)
+    whole = (unseen <= 0) & (totals > 0)
+    given = np.where(whole, pairs / np.maximum(totals, 1), given)
+    weight = (1 - given.sum(1, keepdims=True)) / np.where(unseen > 0, unseen, 1)
+    with np.errstate(divide="ignore"):
+        return np.log10(np.where(seen, given, weight * single))
+
+
 def test_backoff_probabilities_sum_to_one():
     rng = np.random.default_rng(0)
     pairs = rng.poisson(0.7, (30, 30)) * rng.integers(0, 3, (30, 30))
     pairs[3] = 0
     pairs[4] = 1
     single = rng.random(30)
-    table = lm_scoring.backoff_table(pairs.astype(float), single / single.sum())
+    table = backoff_table(pairs.astype(float), single / single.sum())
+    assert np.allclose((10**table).sum(1), 1)
+
+
+@pytest.mark.parametrize("common", [5, 1000])
+def test_scores_equal_a_table_of_all_word_pairs(spark, monkeypatch, common):
+    monkeypatch.setattr(lm_scoring, "COMMON_WORDS", common)
+    monkeypatch.setattr(lm_scoring, "GROUP_BYTES", 20_000)
+    texts = [*TEXTS, *(prose(seed, 50) + f" once{seed} always follows" for seed in range(20, 60))]
+    tokens_of = [[*words_of(t), None] for t in texts]
+    trained = Counter(w for i, x in enumerate(tokens_of) if i % 4 != 3 for w in x)
+    place = {w: k for k, w in enumerate(trained)}
+    total, size = sum(trained.values()), len(trained) + 1  # the last stands for all words never seen
+    pairs = np.zeros((size, size))
+    for i, x in enumerate(tokens_of):
+        if i % 4 != 3:
+            np.add.at(pairs, ([place[w] for w in [None, *x[:-1]]], [place[w] for w in x]), 1)
+    counts = np.array([*trained.values(), 0])
+    unseen = (counts == 1).sum() / total
+    single = np.append((1 - unseen) * counts[:-1] / total, unseen)
+    top = np.sort(counts)[::-1][:common][-1]
+    table = backoff_table(pairs, single, counts >= max(0.02 * total, top))
     assert np.allclose((10**table).sum(1), 1)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = lm_scoring.scored_texts(docs, F.col("doc_id") % 4 == 3, min_share=0.02).collect()
+    assert len(found) == len(texts)
+    for r in found:
+        own = [place.get(w, size - 1) for w in tokens_of[r.doc_id]]
+        assert r.score == pytest.approx(table[[place[None], *own[:-1]], own].sum(), rel=1e-9)
 
 
 def test_toxicity_sees_through_disguise(spark):
