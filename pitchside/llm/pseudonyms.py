@@ -6,6 +6,16 @@ Equal values get equal pseudonyms in every document, so records stay linked, and
 whoever holds the key can undo them. Only values that pass their kind's check
 are replaced: a 16-digit number that fails the Luhn check is no card.
 
+These are replaced, and nothing else:
+
+- mail addresses (the name before the @);
+- secrets: 16 to 256 letters, digits, ``_`` or ``-`` after ``key``, ``token``, ``secret`` or ``password`` in any case
+  and ``=`` or ``:``;
+- cards of 16 digits in fours, or of 15 from 34 or 37 on as 4-6-5, with spaces, hyphens or neither between;
+- phone numbers with ``+`` and 10 to 15 digits, and those of ten digits without it as ``(ddd) ddd-dddd``, ``ddd-ddd-dddd``
+  or ``ddd.ddd.dddd``;
+- social security numbers as ``ddd-dd-dddd``, dates as ``yyyy-mm-dd`` from 1900 to 2099-08-04, and IPv4 addresses.
+
 Numbers are split into a pair (a, b) with a < A and b < B. Each round adds a
 keyed hash of one half to the other, modulo A or B, which permutes all A x B
 values whatever A and B are. Mail names and secrets are permuted in the same
@@ -24,17 +34,19 @@ ROUNDS = 8
 #: Pattern of each kind, in the order in which they are tried at a place in the text.
 PATTERNS = {
     "mail": r"(?<![\w.+%-])[\w.+%-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
-    "secret": r"""(?=[A-Za-z0-9_-]{16})(?<=(?:key|token|secret|password)["']?\s{0,3}[=:]\s{0,3}["']?)[A-Za-z0-9_-]{16,256}""",
-    "card": r"(?<![\w.-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\w-])",
-    "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\w)",
+    "secret": r"""(?=[A-Za-z0-9_-]{16})(?<=(?i:key|token|secret|password)["']?\s{0,3}[=:]\s{0,3}["']?)[A-Za-z0-9_-]{16,256}""",
+    "card": r"(?<![\w.-])(?:\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}|3[47]\d{2}([ -]?)\d{6}\2\d{5})(?![\w-])",
+    "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\w)"
+    r"|(?<![\w+])\+\d{1,3}[ -]?(?:\(\d{1,4}\)|\d{1,4})(?:[ -]?\d{2,4}){2,5}(?!\w)"
+    r"|(?<![\w.+-])(?:\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}-\d{3}-\d{4}|\d{3}\.\d{3}\.\d{4})(?![\w-]|\.\d)",
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "date": r"(?<![\w-])(?:19|20)\d{2}-\d{2}-\d{2}(?![\w-])",
     "address": r"(?<![\w.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\w]|\.\d)",
 }
-#: One pattern for all kinds. The only inner group is the card's separator.
+#: One pattern for all kinds. The only inner groups are the separators of cards.
 ANY_KIND = "|".join(f"(?:{p})" for p in PATTERNS.values())
 #: What a text must have to hold a value of any kind.
-MAY_HOLD = "[0-9@]|key|token|secret|password"
+MAY_HOLD = "[0-9@]|(?i)key|token|secret|password"
 
 #: Days from 1900-01-01 that dates are permuted in: 270 x 270, up to 2099-08-04.
 DATE_BASE, DATE_SIDE = "1900-01-01", 270
@@ -127,28 +139,43 @@ def _luhn_share(figure: Column, place: Column) -> Column:
 
 
 def _card(key: str, found: Column) -> Column:
+    """The check digit follows from the others; cards of 15 digits keep the two that they begin with."""
     digits = _digits(found)
+    return F.when(F.length(digits) == 15, _short_card(key, found, digits)).otherwise(_long_card(key, found, digits))
+
+
+def _short_card(key: str, found: Column, digits: Column) -> Column:
+    new = permuted_pair(key, "short card", _number(digits, 3, 6), _number(digits, 9, 6), 10**6, 10**6)
+    body = F.concat(F.left(digits, F.lit(2)), *[F.lpad(new[x].cast("string"), 6, "0") for x in "ab"])
+    return _refilled(found, F.concat(body, _check_digit(body, 14)))
+
+
+def _long_card(key: str, found: Column, digits: Column) -> Column:
     new = permuted_pair(key, "card", _number(digits, 1, 8), _number(digits, 9, 7), 10**8, 10**7)
     body = F.concat(F.lpad(new["a"].cast("string"), 8, "0"), F.lpad(new["b"].cast("string"), 7, "0"))
-    # The check digit is what completes the sum of the other 15 to a multiple of ten.
-    figures = F.transform(F.sequence(F.lit(1), F.lit(15)), lambda i: F.substr(body, i, F.lit(1)).cast("int"))
+    return _refilled(found, F.concat(body, _check_digit(body, 15)))
+
+
+def _check_digit(body: Column, length: int) -> Column:
+    """What completes the Luhn sum of the other digits to a multiple of ten; the last of them counts twice."""
+    figures = F.transform(F.sequence(F.lit(length), F.lit(1), F.lit(-1)), lambda i: F.substr(body, i, F.lit(1)).cast("int"))
     total = F.aggregate(F.transform(figures, _luhn_share), F.lit(0), lambda x, y: x + y)
-    return _refilled(found, F.concat(body, F.pmod(-total, F.lit(10)).cast("string")))
+    return F.pmod(-total, F.lit(10)).cast("string")
 
 
 def _phone(key: str, found: Column) -> Column:
-    """The country code stays; the last ten digits are permuted."""
+    """The last ten digits are permuted, whatever their grouping; of ten after a ``+``, the last seven."""
     digits = _digits(found)
+    short = permuted_pair(key, "short phone", _number(digits, 4, 4), _number(digits, 8, 3), 10**4, 10**3)
+    short = F.concat(F.left(digits, F.lit(3)), F.lpad(short["a"].cast("string"), 4, "0"), F.lpad(short["b"].cast("string"), 3, "0"))
     rest = F.right(digits, F.lit(10))
     new = permuted_pair(key, "phone", _number(rest, 1, 5), _number(rest, 6, 5), 10**5, 10**5)
-    return _refilled(
-        found,
-        F.concat(
-            F.left(digits, F.length(digits) - 10),
-            F.lpad(new["a"].cast("string"), 5, "0"),
-            F.lpad(new["b"].cast("string"), 5, "0"),
-        ),
+    long = F.concat(
+        F.left(digits, F.length(digits) - 10),
+        F.lpad(new["a"].cast("string"), 5, "0"),
+        F.lpad(new["b"].cast("string"), 5, "0"),
     )
+    return _refilled(found, F.when(F.startswith(found, F.lit("+")) & (F.length(digits) == 10), short).otherwise(long))
 
 
 def _social(key: str, found: Column) -> Column:
@@ -187,13 +214,14 @@ def _kind(found: Column) -> Column:
     in_range = F.forall(F.split(found, r"\."), lambda x: x.cast("int") < 256)
     return (
         F.when(F.contains(found, F.lit("@")), "mail")
-        .when(found.rlike(r"^\+"), "phone")
+        .when(found.rlike(r"^\+"), F.when(F.length(digits).between(10, 15), "phone"))
+        .when(found.rlike(r"^(\(\d{3}\) ?\d{3}[ .-]|\d{3}-\d{3}-|\d{3}\.\d{3}\.)\d{4}$"), "phone")
         .when(found.rlike(r"^\d{3}-\d{2}-\d{4}$"), F.when(
             ~area.isin("000", "666") & (area < "900") & (F.substring(found, 5, 2) != "00")
             & (F.right(found, F.lit(4)) != "0000"), "social"))
         .when(found.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.when(days.between(0, DATE_SIDE**2 - 1), "date"))
         .when(found.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), F.when(in_range, "address"))
-        .when(found.rlike(r"^\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}$"), F.when(F.call_function("luhn_check", digits), "card"))
+        .when(found.rlike(r"^(\d{4}([ -]?)\d{4}\2\d{4}\2\d{4}|3[47]\d{2}([ -]?)\d{6}\3\d{5})$"), F.when(F.call_function("luhn_check", digits), "card"))
         .when(found.rlike(r"^[\w-]{16,}$"), "secret")
     )
 
@@ -201,7 +229,7 @@ def _kind(found: Column) -> Column:
 def _pseudonym(key: str, found: Column, kind: Column) -> Column:
     """Only the name of a mail address is permuted; its domain stays."""
     name = F.substring_index(found, "@", 1)
-    is_hex = found.rlike("^[0-9a-f]+$")
+    is_hex = found.rlike("^([0-9a-f]+|[0-9A-F]+)$")
     return (
         F.when(kind == "mail", F.concat(permuted_text(key, "mail", name), F.substr(found, F.length(name) + 1, F.length(found))))
         .when(kind == "secret", F.when(is_hex, permuted_text(key, "hex", found, 6)).otherwise(permuted_text(key, "secret", found)))

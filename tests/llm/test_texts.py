@@ -136,6 +136,24 @@ def test_personal_data_keeps_its_format(spark, docs):
     assert same.columns == docs.columns and same.exceptAll(docs).count() == 0
 
 
+def test_personal_data_is_found_in_each_listed_form(spark):
+    # All of this is made up for the test; the card number is a public test number.
+    values = {
+        "TOKEN = \"9233A8EC51B07D4F9233A8EC\"": "secret", "Api_Key: aZ3_kd8-Qm5xPw7eRt": "secret", "378282246310005": "card",
+        "3782 822463 10005": "card", "(743) 555-3824": "phone", "743-555-3824": "phone", "+44 20 7946 0958": "phone",
+        "+45 12 34 56 78": "phone", "378282246310006": None, "+12 345 67": None,
+    }
+    rows = spark.createDataFrame([(i, f"see {v}, and") for i, v in enumerate(values)], "doc_id long, text string")
+    found = pseudonyms.pseudonymised(rows, "key", kinds_col="kinds").orderBy("doc_id").collect()
+    assert [r.kinds for r in found] == [[k] if k else [] for k in values.values()]
+    for r, (value, kind) in zip(found, values.items(), strict=True):
+        assert (r.text != f"see {value}, and") == bool(kind) and re.sub(r"\d", "9", r.text)[-5:] == ", and"
+    digits = [re.sub(r"\D", "", r.text) for r in found]
+    assert digits[2] == digits[3] and digits[4] == digits[5]
+    assert sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(digits[2]))) % 10 == 0
+    assert re.search('"[0-9A-F]{24}"', found[0].text)
+
+
 def test_permutation_reaches_every_pair_once(spark):
     pairs = spark.range(21).select(F.floor(F.col("id") / 7).alias("a"), (F.col("id") % 7).alias("b"))
     images = pairs.select(pseudonyms.permuted_pair("key", "kind", F.col("a"), F.col("b"), 3, 7).alias("p")).select("p.*")
