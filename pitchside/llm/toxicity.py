@@ -4,7 +4,9 @@ Words may be disguised by look-alike signs (``l0s3r``), by spacing (``l o s e r`
 or by repetition (``looooser``). A disguised word is read as a noisy channel: each
 of its characters stands for one of a few letters or for none, and the Viterbi
 path through these choices that a character model of the corpus finds likeliest
-is the word that was meant. Restored words join the text before it is scored.
+is the word that was meant. Long spellings and runs of single letters may hold
+several words, so there the path may also end a word after any letter. Restored
+words join the text before it is scored.
 
 The score rests on words and word beginnings that labelled toxic texts use far
 more than clean ones, and on how dense they are in the text.
@@ -44,8 +46,8 @@ LOOKALIKES = {
     "-": " ",
     "_": " ",
 }
-#: Longer words than this are no disguise but addresses, keys or numbers.
-LONGEST_DISGUISED = 24
+#: Longer spellings than this may be several words.
+LONGEST_WORD = 24
 #: Features are hashed to this many buckets.
 BUCKETS = 1 << 20
 #: Besides whole words, their first so many bytes are features.
@@ -76,30 +78,46 @@ def letter_triples(docs: DataFrame) -> np.ndarray:
     return np.log(counts / counts.sum(2, keepdims=True))
 
 
-def restored(word: str, model: np.ndarray) -> str:
-    """The likeliest word behind a disguised spelling, by Viterbi search over the last two letters."""
-    paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+def restored(word: str, model: np.ndarray, several: bool = False) -> str:
+    """The likeliest word behind a disguised spelling, by Viterbi search over the last two letters.
+
+    With ``several``, the likeliest words, with spaces between. Each path is a
+    chain of its letters, last one first.
+    """
+    paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
     previous = ""
     for char in word:
         choices = LOOKALIKES.get(char, char if "a" <= char <= "z" else " ")
         if char == previous:
             choices += " "  # one more of the same may be mere repetition
-        new: dict[tuple[int, int], tuple[float, str]] = {}
+        new: dict[tuple[int, int], tuple[float, tuple | None]] = {}
         for (a, b), (score, text) in paths.items():
             for letter in choices:
                 if letter == " ":
                     state, total, longer = (a, b), score - 2.0, text
                 else:
                     code = ord(letter) - 96
-                    state, total, longer = (b, code), score + model[a, b, code], text + letter
+                    state, total, longer = (b, code), score + model[a, b, code], (letter, text)
                 if state not in new or total > new[state][0]:
                     new[state] = total, longer
+        if several:
+            for (a, b), (score, text) in list(new.items()):
+                if b and ((b, 0) not in new or score + model[a, b, 0] > new[b, 0][0]):
+                    new[b, 0] = score + model[a, b, 0], (" ", text)
         paths, previous = new, char
-    return max((score + model[a, b, 0], text) for (a, b), (score, text) in paths.items())[1]
+    chain = max(((score + model[a, b, 0], text) for (a, b), (score, text) in paths.items()), key=lambda x: x[0])[1]
+    letters = []
+    while chain:
+        letters.append(chain[0])
+        chain = chain[1]
+    return "".join(reversed(letters)).strip()
 
 
-def disguised(words: Words) -> list[tuple[int, str]]:
-    """(text, spelling) of words with signs or repetition inside, and of runs of single letters."""
+def disguised(words: Words) -> list[tuple[int, str, bool]]:
+    """(text, spelling, whether it may be several words) of words with signs or repetition, and of runs of single letters.
+
+    More than two equal characters in a row are given as two.
+    """
     data, size = words.data, len(words.data)
     if not len(words):
         return []
@@ -108,24 +126,31 @@ def disguised(words: Words) -> list[tuple[int, str]]:
     hit = np.zeros(size, bool)
     hit[1:-1] = sign[1:-1] & letter[:-2] & letter[2:]
     hit[:-1] |= sign[:-1] & letter[1:] & ~np.isin(data[:-1], np.frombuffer(b".-_*#", np.uint8))
+    hit[1:] |= letter[:-1] & np.isin(data[1:], np.frombuffer(b"01345789$@", np.uint8))
     hit[:-2] |= letter[:-2] & (data[:-2] == data[1:-1]) & (data[:-2] == data[2:])
     within = np.append(0, np.cumsum(hit))
     lengths = words.end - words.begin
-    chosen = np.flatnonzero((within[words.end] > within[words.begin]) & (lengths <= LONGEST_DISGUISED) & (lengths > 2))
+    chosen = np.flatnonzero((within[words.end] > within[words.begin]) & (lengths > 2))
     raw = data.tobytes()
-    found = [
-        (int(words.text[i]), re.sub(r"[^a-z0-9@$!|]+$", "", raw[words.begin[i] : words.end[i]].decode("utf-8", "ignore")))
-        for i in chosen.tolist()
-    ]
+    found = []
+    for i in chosen.tolist():
+        spelling = raw[words.begin[i] : words.end[i]].decode("utf-8", "ignore")
+        spelling = re.sub(r"[^a-z0-9@$!|]+$", "", spelling)
+        spelling = re.sub(r"(.)\1\1+", r"\1\1", spelling)
+        found.append((int(words.text[i]), spelling, len(spelling) > LONGEST_WORD))
     single = np.append((lengths == 1) & letter[words.begin], False)
     edges = np.flatnonzero(np.diff(np.concatenate([[False], single]).astype(np.int8)))
     for a, b in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True):
-        if 4 <= b - a <= LONGEST_DISGUISED and words.text[a] == words.text[b - 1]:
-            found.append((int(words.text[a]), raw[words.begin[a] : words.end[b - 1]].decode().replace(" ", "")))
+        # A run may go on into the next text.
+        cuts = [a, *(np.flatnonzero(np.diff(words.text[a:b])) + a + 1).tolist(), b]
+        for c, d in zip(cuts[:-1], cuts[1:], strict=True):
+            if d - c > 1:
+                spelling = re.sub(r"(.)\1\1+", r"\1\1", data[words.begin[c:d]].tobytes().decode())
+                found += [(int(words.text[c]), spelling, several) for several in (False, True)]
     return found
 
 
-def feature_buckets(data: np.ndarray, starts: np.ndarray, model: np.ndarray, known: dict[str, str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def feature_buckets(data: np.ndarray, starts: np.ndarray, model: np.ndarray, known: dict[tuple[str, bool], str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, bucket) of each feature of a slice, and the number of words of each text.
 
     ``known`` remembers restored spellings between calls.
@@ -134,13 +159,16 @@ def feature_buckets(data: np.ndarray, starts: np.ndarray, model: np.ndarray, kno
     words = Words(lowered(data), starts)
     counts = np.diff(words.first)
     meant: list[tuple[int, str]] = []
-    for text, spelling in disguised(words):
-        if spelling not in known:
+    for text, spelling, several in disguised(words):
+        word = known.get((spelling, several))
+        if word is None:
+            word = restored(spelling, model, several)
             if len(known) > 1 << 18:
                 known.clear()
-            known[spelling] = restored(spelling, model)
-        if known[spelling] != spelling:
-            meant.append((text, known[spelling]))
+            if len(spelling) <= 4 * LONGEST_WORD:
+                known[spelling, several] = word
+        if word != spelling or several:
+            meant += [(text, w) for w in word.split()]
     extra = np.frombuffer(" ".join(w for _, w in meant).encode(), np.uint8)
     owners = np.array([t for t, w in meant if w], np.int64)
     for part, owner in ((words, words.text), (Words(extra, np.array([0, len(extra)])), owners)):
@@ -197,7 +225,7 @@ def telling_features(sample: DataFrame, model: np.ndarray, least_texts: int = 5,
     return weights
 
 
-def evidence(data: np.ndarray, starts: np.ndarray, model: np.ndarray, weights: np.ndarray, known: dict[str, str]) -> np.ndarray:
+def evidence(data: np.ndarray, starts: np.ndarray, model: np.ndarray, weights: np.ndarray, known: dict[tuple[str, bool], str]) -> np.ndarray:
     """What the score is made of, one row per text: a constant, strength and density of telling features, length."""
     text, bucket, counts = feature_buckets(data, starts, model, known)
     w = weights[bucket]

@@ -282,6 +282,23 @@ def test_toxicity_sees_through_disguise(spark):
     assert {r.score < 0.5 for r in toxicity.toxicity_scores(docs, labels.limit(0)).collect()} == {True}
 
 
+def test_toxicity_reads_long_spellings_runs_and_final_digits(spark):
+    # The "toxic" words are harmless stand-ins, made up for the test.
+    rng = random.Random(8)
+    rows = []
+    for i in range(600):
+        words = prose(i, 30 + i % 50).split()
+        if i % 4 == 0:
+            words[5:5] = [rng.choice(["blorgface", "snarkwit", "zob"]) for _ in range(3)]
+        rows.append((i, " ".join(words), int(i % 4 == 0)))
+    spellings = ["snarkw" + "i" * 25 + "t", " ".join("theriverandstonesnarkwitofthecloud"), "z o b", "snarkwi7", "the-river-of-stone-and-sn4rkwit"]
+    odd = [(1000 + i, f"stone river {s} the", 1) for i, s in enumerate(spellings)]
+    odd += [(1100, "stone river " + " ".join("theriverandstoneofthecloud") + " the", 0), (1101, "stone4 river7 the", 0)]
+    docs = spark.createDataFrame(rows + odd, "doc_id long, text string, toxic int")
+    found = toxicity.toxicity_scores(docs, docs.filter("doc_id < 400").select(F.col("doc_id").alias("id"), "toxic")).collect()
+    assert not [r.text for r in found if (r.score >= 0.7) != bool(r.toxic)]
+
+
 def test_regression_finds_the_lowest_loss_where_classes_hardly_overlap():
     rng = np.random.default_rng(3)
     labels = (rng.random(5000) < 0.1).astype(float)
