@@ -34,10 +34,13 @@ def normalised(text: Column) -> Column:
 
 
 def exact_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", prefix_chars: int = 256
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", prefix_chars: int = 256, digest_col: str | None = None
 ) -> DataFrame:
     """One row per input row: ``(id, keep_id, group_size, kept)``.
 
+    ``digest_col`` names an optional last column for the SHA-256 of the
+    normalised text; without it, only texts that may have a copy are hashed whole.
+
     Texts are equal when their normalised forms are. ``keep_id`` is the smallest
     id of the group; a null id is kept only where its group has no other. Null
     texts equal empty ones. Repeated rows get a row each, with the same decision.
@@ -56,16 +59,20 @@ def exact_duplicates(
         .filter("n > 1")
         .select("length", "prefix")
     )
-    hashed = texts.join(shared, ["length", "prefix"], "left_semi").select(
-        "id", "length", F.sha2("text", 256).alias("digest")
-    )
+    digest = F.sha2("text", 256).alias("digest")
+    hashed = texts.join(shared, ["length", "prefix"], "left_semi").select("id", "length", digest)
     groups = hashed.groupBy("length", "digest").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
-    survivors = hashed.join(groups, ["length", "digest"]).select("id", "keep_id", "group_size")
-    singles = marks.join(shared, ["length", "prefix"], "left_anti").select(
-        "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size")
+    survivors = hashed.join(groups, ["length", "digest"]).select("id", "keep_id", "group_size", "digest")
+    alone = texts.select("id", "length", "prefix", digest)
+    singles = alone.join(shared, ["length", "prefix"], "left_anti").select(
+        "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "digest"
     )
     return survivors.unionByName(singles).select(
-        F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept")
+        F.col("id").alias(id_col),
+        "keep_id",
+        "group_size",
+        F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        *([F.col("digest").alias(digest_col)] if digest_col else []),
     )
 
 
@@ -77,6 +84,4 @@ def without_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col:
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the copy of its text that stays and the digest of its normalised text."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    digests = docs.select("doc_id", F.sha2(normalised(F.col("text")), 256).alias("text_sha256"))
-    return exact_duplicates(docs).join(digests, "doc_id")
+    return exact_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"), digest_col="text_sha256")

@@ -68,6 +68,14 @@ def test_exact_duplicates_equal_sql(docs, none):
     assert exact_dedup.exact_duplicates(none).count() == 0
 
 
+def test_digests_come_with_every_row_once(spark, tmp_path):
+    rows = [(1, "a b"), (1, "a b"), (None, "a  b"), (None, "c"), (2, "longer")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = exact_dedup.document_duplicates(spark, str(tmp_path)).collect()
+    want = [(i, hashlib.sha256(t.replace("  ", " ").encode()).hexdigest()) for i, t in rows]
+    assert Counter((r.doc_id, r.text_sha256) for r in found) == Counter(want)
+
+
 def test_shards_hold_every_row_once(docs, none):
     rows = sharding.shuffled_shards(docs.unionByName(docs), 5, bucket_bytes=20_000).collect()
     assert Counter((r.doc_id, r.text) for r in rows) == Counter(DOCS + DOCS)
