@@ -13,8 +13,9 @@ counts one more, which is left to the words not seen there; so it does for very
 frequent words, whose pairs are counted in several places.
 
 Pairs of all words are counted. Tokens travel in packed form to the group of the
-word before them, which counts pairs and adds up by document what seen pairs
-contribute. Only pairs that were never seen are looked up word by word.
+word before them, which writes its part of the table of pair counts and adds up by
+document what seen pairs contribute. Where a pair was never seen, the model backs
+off to single words, whose counts and weights are joined from their own tables.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchside.llm.storage import stored
@@ -33,10 +34,14 @@ from pitchside.llm.textbytes import Words, lowered, mixed, text_slices
 END = np.uint64(0x0E4D)
 #: Counts above this are not discounted.
 LARGEST_DISCOUNTED = 5
-#: Tokens of about so many bytes of text meet in one group.
-GROUP_BYTES = 32 << 20
-#: Counts of so many of the commonest words are sent to every worker; those of others are joined.
+#: Tokens of about so many bytes of text meet in one group, and so many of them are counted at once.
+GROUP_BYTES, CHUNK_TOKENS = 64 << 20, 1 << 19
+#: Counts of so many of the commonest words at most are sent to every worker; those of others are joined.
 COMMON_WORDS = 1 << 18
+#: The table of pair counts lies in so many folders at most.
+FOLDERS = 1024
+#: Pairs that begin with a word of so many training tokens are dealt to all groups, however small its share is.
+SPREAD_FROM = 1_000_000
 #: Kinds of rows that a group returns.
 SUMS, UNSEEN_AFTER, UNSEEN_WORD, CONTEXT, FOLLOWER, COUNTS_OF_COUNTS = range(6)
 
@@ -91,25 +96,45 @@ def _summed(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
 
 
 class CommonWords:
-    """Training counts of the commonest words."""
+    """Training counts of the commonest words; any other word has the place -1 among them."""
 
     def __init__(self, words: np.ndarray, counts: np.ndarray, spread_from: float):
         order = np.argsort(words)
-        self.words, self.counts = words[order], counts[order].astype(float)
+        #: One more entry, for place -1.
+        self.words, self.counts = words[order], np.append(counts[order].astype(float), 0)
         #: Words so frequent that the pairs they begin are dealt to all groups.
-        self.spread = self.words[self.counts >= spread_from]
+        self.spread = self.counts >= spread_from
 
-    def of(self, tokens: np.ndarray) -> np.ndarray:
-        """The count of each token, 0 if it is not among them."""
+    def places(self, words: np.ndarray) -> np.ndarray:
         if not len(self.words):
-            return np.zeros(len(tokens))
-        place = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        return np.where(self.words[place] == tokens, self.counts[place], 0)
+            return np.full(len(words), -1)
+        place = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        return np.where(self.words[place] == words, place, -1)
 
-    def is_spread(self, tokens: np.ndarray) -> np.ndarray:
-        if not len(self.spread):
-            return np.zeros(len(tokens), bool)
-        return self.spread[np.minimum(np.searchsorted(self.spread, tokens), len(self.spread) - 1)] == tokens
+    def packed(self, words: np.ndarray, places: np.ndarray) -> bytes:
+        """Common words as places in three bytes each; of others the hash follows at the end."""
+        return b"".join([places.astype(np.uint16).tobytes(), (places >> 16).astype(np.uint8).tobytes(), words[places < 0].tobytes()])
+
+
+class PackedWords:
+    """Reads what :meth:`CommonWords.packed` wrote, from the first word to the last."""
+
+    def __init__(self, data: pa.Scalar, count: int, common: CommonWords):
+        data = data.as_buffer()
+        self.low, self.high = np.frombuffer(data, np.uint16, count), np.frombuffer(data, np.int8, count, 2 * count)
+        self.rare = np.frombuffer(data, np.uint64, offset=3 * count) if len(data) > 3 * count else np.empty(0, np.uint64)
+        self.common, self.at, self.rare_at = common, 0, 0
+
+    def read(self, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The next words and their places."""
+        part = slice(self.at, self.at + count)
+        places = (self.high[part].astype(np.int64) << 16) + self.low[part]
+        rare = np.flatnonzero(places < 0)
+        places[rare] = -1
+        words = self.common.words[places] if len(self.common.words) else np.empty(count, np.uint64)
+        words[rare] = self.rare[self.rare_at : self.rare_at + len(rare)]
+        self.at, self.rare_at = self.at + count, self.rare_at + len(rare)
+        return words, places
 
 
 def dealt_pairs(rows: DataFrame, common, groups: int) -> DataFrame:
@@ -120,9 +145,10 @@ def dealt_pairs(rows: DataFrame, common, groups: int) -> DataFrame:
         for batch in batches:
             for part, data, starts in text_slices(batch, "text"):
                 after, first = sentence_tokens(data, starts)
-                before = np.append(END, after[:-1])
+                places = common.value.places(after)
+                before, places_before = np.append(END, after[:-1]), np.append(common.value.places(np.array([END])), places[:-1])
                 doc = np.repeat(np.arange(len(first) - 1), np.diff(first))
-                key = np.where(common.value.is_spread(before), mixed(before + mixed(after)), before)
+                key = np.where(common.value.spread[places_before], mixed(before + mixed(after)), before)
                 group = (key % np.uint64(groups)).astype(np.int32)
                 order = np.argsort(before)
                 order = order[np.argsort(group[order], kind="stable")]
@@ -132,13 +158,14 @@ def dealt_pairs(rows: DataFrame, common, groups: int) -> DataFrame:
                     mine = order[ends[g] : ends[g + 1]]
                     used, place = np.unique(doc[mine], return_inverse=True)
                     begin = np.flatnonzero(np.append(True, before[mine][1:] != before[mine][:-1]))
+                    firsts = mine[begin]
                     row = {
                         "part": pa.array([g], pa.int32()),
                         "ids": pa.ListArray.from_arrays([0, len(used)], ids.take(pa.array(used))),
                         "trained": pa.array([trained[used].tobytes()]),
-                        "before": pa.array([before[mine][begin].tobytes()]),
+                        "before": pa.array([common.value.packed(before[firsts], places_before[firsts])]),
                         "times": pa.array([np.diff(np.append(begin, len(mine))).astype(np.int32).tobytes()]),
-                        "after": pa.array([after[mine].tobytes()]),
+                        "after": pa.array([common.value.packed(after[mine], places[mine])]),
                         # Two bytes name a document unless the slice has very many.
                         "docs": pa.array([place.astype(np.uint16 if len(used) <= 1 << 16 else np.uint32).tobytes()]),
                     }
@@ -148,87 +175,131 @@ def dealt_pairs(rows: DataFrame, common, groups: int) -> DataFrame:
     return rows.mapInArrow(deal, f"part int, ids array<{kind}>, {columns}")
 
 
+class DealtSlice:
+    """The pairs of one slice that a group got, read in order of their first words."""
+
+    def __init__(self, row: dict, doc_shift: int, common: CommonWords):
+        self.times = np.frombuffer(row["times"].as_buffer(), np.int32)
+        self.before = PackedWords(row["before"], len(self.times), common).read(len(self.times))
+        tokens, docs = int(self.times.sum()), row["docs"].as_buffer()
+        self.after = PackedWords(row["after"], tokens, common)
+        self.docs = np.frombuffer(docs, np.uint16 if len(docs) == 2 * tokens else np.uint32)
+        self.doc_shift, self.word_at = doc_shift, 0
+
+    def read_below(self, bound: int) -> tuple[np.ndarray, ...]:
+        """First words below ``bound`` that were not read yet, their places and times; then second words, places and documents."""
+        words, places = self.before
+        end = len(words) if bound >> 64 else int(np.searchsorted(words, np.uint64(bound)))
+        part, begin = slice(self.word_at, end), self.after.at
+        self.word_at, times = end, self.times[self.word_at : end]
+        after = self.after.read(int(times.sum()))
+        return words[part], places[part], times, *after, self.docs[begin : self.after.at].astype(np.int64) + self.doc_shift
+
+
 def counted_pairs(dealt: DataFrame, common, total: int, unseen_share: float) -> DataFrame:
-    """Rows of several kinds, ``(kind, id, r, s, n, k, b, t, m1 .. m6)``.
+    """Rows of several kinds, ``(kind, part, id, r, s, n, k, b, t, m1 .. m6, followers, times)``.
+
+    ``CONTEXT`` is the table of pair counts, with a row for each first word ``r``:
+    the words that follow it in training texts, and how many times each. It also
+    has the word's count ``n``, the probability ``t`` of the common ones among its
+    followers and how many pairs were seen once, twice and so on; ``k`` is what
+    its count has more.
 
     ``SUMS`` has, for a document, its tokens ``n``, known ones ``k``, the
     single-word score ``b``, the score ``t`` without discounts and back-off
-    weights, and how many of its pairs were seen once, twice and so on.
-    ``CONTEXT`` has a word's count ``n``, the probability ``t`` of common words
-    seen after it and how many pairs were seen once, twice and so on; ``k`` is
-    what its count has more. The others name words to be looked up.
+    weights, and how many of its pairs were seen once, twice and so on. The
+    others name words to be looked up.
     """
     id_type = dealt.schema["ids"].dataType.elementType.simpleString()
-    m_names = [f"m{c}" for c in range(1, LARGEST_DISCOUNTED + 2)]
-    numbers = ["n", "k", "b", "t", *m_names]
-
-    def count(table: pa.Table) -> pa.Table:
-        def read(name: str, kind: type) -> list[np.ndarray]:
-            return [np.frombuffer(x.as_buffer(), kind) for x in table[name]]
-
-        ids = pa.concat_arrays([x.values for x in table["ids"]])
-        after = read("after", np.uint64)
-        shift = np.cumsum([0, *(len(x) for x in table["ids"])])
-        docs = [
-            np.frombuffer(x.as_buffer(), np.uint16 if len(x.as_buffer()) == 2 * len(a) else np.uint32).astype(np.int64) + s
-            for x, a, s in zip(table["docs"], after, shift[:-1], strict=True)
-        ]
-        doc, s = np.concatenate(docs), np.concatenate(after)
-        r = np.repeat(np.concatenate(read("before", np.uint64)), np.concatenate(read("times", np.int32)))
-        own = np.concatenate(read("trained", bool))[doc]
-        words, of = np.unique(r, return_inverse=True)
-        spread = common.value.is_spread(words)
-        count_r = np.where(spread, common.value.of(words), np.bincount(of, own, len(words)))
-        _, at, pair = np.unique(mixed(r + mixed(s)), return_index=True, return_inverse=True)
-        c = np.bincount(pair, own, len(at)).astype(np.int64)
-        # By word: how many of the pairs that it begins were seen once, twice and so on.
-        few = (c > 0) & (c <= LARGEST_DISCOUNTED)
-        width = LARGEST_DISCOUNTED + 2
-        by_word = np.bincount(of[at[few]] * width + c[few], minlength=len(words) * width).reshape(-1, width)
-        more = (count_r > 0) & (spread | ~by_word.any(1))
-        seen, times, whole = c[pair] > 0, c[pair], count_r[of]
-        new = ~seen
-        n = len(ids)
-        t = np.bincount(doc[seen], np.log10(times[seen] / (whole + more[of])[seen]), n)
-        common_s = common.value.of(s[new])
-        there = common_s > 0
-        t += np.bincount(doc[new][there], np.log10((1 - unseen_share) * common_s[there] / max(total, 1)), n)
-        m = [np.bincount(doc[times == k], minlength=n) for k in range(1, width - 1)]
-        sums = [np.bincount(doc, minlength=n), np.bincount(doc, whole > 0, n), np.bincount(doc, np.log10(whole + 0.1), n), t, *m]
-        # Weights are needed of words that begin a pair never seen; other groups may need those of spread words.
-        needed = spread.copy()
-        needed[of[new]] = True
-        needed &= count_r > 0
-        pairs = at[(c > 0) & needed[of[at]]]
-        common_s = common.value.of(s[pairs])
-        likely = np.bincount(of[pairs], (1 - unseen_share) * common_s / max(total, 1), len(words))
-        context = [x[needed] for x in (count_r, more, np.zeros(len(words)), likely, *by_word[:, 1:-1].T)]
-        pairs = pairs[common_s == 0]
-        backed = new & (whole > 0)
-        looked = np.flatnonzero(new)[~there]
-
-        def rows(kind: int, id_=None, r=None, s=None, values=()) -> pa.Table:
+    width = LARGEST_DISCOUNTED + 2
+    numbers = ["n", "k", "b", "t", *(f"m{c}" for c in range(1, width))]
+    lists = {"followers": pa.int64(), "times": pa.int32()}
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices, ids, trained, docs, part = [], [], [], 0, None
+        for batch in batches:
+            for i in range(len(batch)):
+                row = {c: batch.column(c)[i] for c in batch.schema.names}
+                slices.append(DealtSlice(row, docs, common.value))
+                ids.append(row["ids"].values)
+                trained.append(np.frombuffer(row["trained"].as_buffer(), bool))
+                docs, part = docs + len(ids[-1]), row["part"].as_py() % FOLDERS
+        ids, trained = pa.concat_arrays(ids), np.concatenate(trained)
+        sums = np.zeros((len(numbers) - 1, docs))
+        of_counts = np.zeros(width - 1)
+
+        def rows(kind: int, id_=None, r=None, s=None, values=(), followers=None) -> pa.RecordBatch:
             size = len(next(x for x in (id_, r, s, *values) if x is not None))
             wordy = [pa.nulls(size, pa.int64()) if x is None else pa.array(x.view(np.int64)) for x in (r, s)]
             filled = [pa.array(np.asarray(x, float)) for x in values]
             filled += [pa.nulls(size, pa.float64())] * (len(numbers) - len(filled))
             named = pa.nulls(size, ids.type) if id_ is None else id_
-            return pa.table([pa.array(np.full(size, kind, np.int32)), named, *wordy, *filled], names=["kind", "id", "r", "s", *numbers])
-
-        of_counts = [[0.0]] * 4 + [[float((c == k).sum())] for k in range(1, width)]
-        return pa.concat_tables(
-            [
-                rows(SUMS, ids, values=sums),
-                rows(UNSEEN_AFTER, ids.take(pa.array(doc[backed])), r=r[backed]),
-                rows(UNSEEN_WORD, ids.take(pa.array(doc[looked])), s=s[looked]),
-                rows(CONTEXT, r=words[needed], values=context),
-                rows(FOLLOWER, r=r[pairs], s=s[pairs]),
-                rows(COUNTS_OF_COUNTS, values=of_counts),
-            ]
-        ).combine_chunks()
-
-    schema = f"kind int, id {id_type}, r long, s long, " + ", ".join(f"{x} double" for x in numbers)
-    return dealt.groupBy("part").applyInArrow(count, schema)
+            listed = followers or [pa.nulls(size, pa.list_(x)) for x in lists.values()]
+            places = [pa.array(np.full(size, x, np.int32)) for x in (kind, part)]
+            return pa.RecordBatch.from_arrays([*places, named, *wordy, *filled, *listed], names=["kind", "part", "id", "r", "s", *numbers, *lists])
+
+        # First words are hashes, so equal ranges of them hold about equally many pairs.
+        chunks = sum(len(x.docs) for x in slices) // CHUNK_TOKENS + 1
+        for chunk in range(1, chunks + 1):
+            read = [x.read_below((1 << 64) * chunk // chunks) for x in slices]
+            before, before_places, times, s, s_places, doc = (np.concatenate(x) for x in zip(*read, strict=True))
+            del read
+            if not len(s):
+                continue
+            words, first, of = np.unique(before, return_index=True, return_inverse=True)
+            of, own, common_s = np.repeat(of, times), trained[doc], common.value.counts[s_places]
+            spread = common.value.spread[before_places[first]]
+            count_r = np.where(spread, common.value.counts[before_places[first]], np.bincount(of, own, len(words)))
+            _, at, pair = np.unique(mixed(words[of] + mixed(s)), return_index=True, return_inverse=True)
+            c = np.bincount(pair, own, len(at)).astype(np.int64)
+            # By word: how many of the pairs that it begins were seen once, twice and so on.
+            few = (c > 0) & (c <= LARGEST_DISCOUNTED)
+            by_word = np.bincount(of[at[few]] * width + c[few], minlength=len(words) * width).reshape(-1, width)
+            more = (count_r > 0) & (spread | ~by_word.any(1))
+            seen, times_seen, whole = c[pair] > 0, c[pair], count_r[of]
+            new = ~seen
+            there = common_s[new] > 0
+            sums[0] += np.bincount(doc, minlength=docs)
+            sums[1] += np.bincount(doc, whole > 0, docs)
+            sums[2] += np.bincount(doc, np.log10(whole + 0.1), docs)
+            sums[3] += np.bincount(doc[seen], np.log10(times_seen[seen] / (whole + more[of])[seen]), docs)
+            sums[3] += np.bincount(doc[new][there], np.log10((1 - unseen_share) * common_s[new][there] / max(total, 1)), docs)
+            for k in range(1, width - 1):
+                sums[3 + k] += np.bincount(doc[times_seen == k], minlength=docs)
+            of_counts += [(c == k).sum() for k in range(1, width)]
+            # The pairs seen, in order of their first words.
+            pairs = at[c > 0]
+            order = np.argsort(of[pairs], kind="stable")
+            pairs, c = pairs[order], c[c > 0][order]
+            likely = np.bincount(of[pairs], (1 - unseen_share) * common_s[pairs] / max(total, 1), len(words))
+            known = count_r > 0
+            offsets = pa.array(np.concatenate([[0], np.cumsum(np.bincount(of[pairs], minlength=len(words))[known])]).astype(np.int32))
+            followers = [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (s[pairs].view(np.int64), c.astype(np.int32))]
+            context = [x[known] for x in (count_r, more, np.zeros(len(words)), likely, *by_word[:, 1:-1].T)]
+            yield rows(CONTEXT, r=words[known], values=context, followers=followers)
+            backed = new & (whole > 0)
+            yield rows(UNSEEN_AFTER, ids.take(pa.array(doc[backed])), r=words[of[backed]])
+            looked = np.flatnonzero(new)[~there]
+            yield rows(UNSEEN_WORD, ids.take(pa.array(doc[looked])), s=s[looked])
+            # The likelihood of rare followers matters only where a pair was never seen; other groups may have such of spread words.
+            needed = spread.copy()
+            needed[of[backed]] = True
+            rare = pairs[(common_s[pairs] == 0) & needed[of[pairs]]]
+            yield rows(FOLLOWER, r=words[of[rare]], s=s[rare])
+        yield rows(SUMS, ids, values=sums)
+        yield rows(COUNTS_OF_COUNTS, values=[[0.0]] * 4 + [[x] for x in of_counts.tolist()])
+
+    schema = f"kind int, part int, id {id_type}, r long, s long, " + ", ".join(f"{x} double" for x in numbers)
+    return dealt.groupBy("part").applyInArrow(count, schema + ", followers array<long>, times array<int>")
+
+
+def commonest_words(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """At most ``most`` words and their counts: those above the least count that leaves no more."""
+    same = counts.groupBy("c").agg(F.count("*").alias("n"))
+    up_to = same.withColumn("n", F.sum("n").over(Window.orderBy(F.desc("c"))))
+    least = up_to.filter(F.col("n") <= most).agg(F.min("c")).first()[0]
+    top = counts.filter(F.col("c") >= F.lit(least)).toPandas()
+    return top["word"].to_numpy(np.int64).view(np.uint64), top["c"].to_numpy(np.int64)
 
 
 def scored_texts(
@@ -249,13 +320,12 @@ def scored_texts(
     counts = stored(word_counts(rows.filter(~F.col("held_out"))), "word-counts")
     total, known, once = counts.agg(F.sum("c"), F.count("*"), F.count_if(F.col("c") == 1)).first()
     total = total or 0
-    top = counts.orderBy(F.desc("c"), "word").limit(COMMON_WORDS).toPandas()
-    words = top["word"].to_numpy(np.int64).view(np.uint64)
-    common = spark.sparkContext.broadcast(CommonWords(words, top["c"].to_numpy(), max(2.0, min_share * total)))
+    common = CommonWords(*commonest_words(counts, COMMON_WORDS), min(max(2.0, min_share * total), SPREAD_FROM))
+    common = spark.sparkContext.broadcast(common)
     unseen_share = min(max(once / total, 1e-9), 0.5) if total else 1.0
     volume = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     groups = int(volume // GROUP_BYTES) + 1
-    found = stored(counted_pairs(dealt_pairs(rows, common, groups), common, total, unseen_share), "pair-counts")
+    found = stored(counted_pairs(dealt_pairs(rows, common, groups), common, total, unseen_share), "pair-counts", "kind", "part")
 
     def of_kind(kind: int) -> DataFrame:
         return found.filter(F.col("kind") == kind)
