@@ -35,7 +35,7 @@ END = np.uint64(0x0E4D)
 #: Counts above this are not discounted.
 LARGEST_DISCOUNTED = 5
 #: Tokens of about so many bytes of text meet in one group, and so many of them are counted at once.
-GROUP_BYTES, CHUNK_TOKENS = 64 << 20, 1 << 19
+GROUP_BYTES, CHUNK_TOKENS = 32 << 20, 1 << 18
 #: Counts of so many of the commonest words at most are sent to every worker; those of others are joined.
 COMMON_WORDS = 1 << 18
 #: The table of pair counts lies in so many folders at most.
@@ -180,20 +180,25 @@ class DealtSlice:
 
     def __init__(self, row: dict, doc_shift: int, common: CommonWords):
         self.times = np.frombuffer(row["times"].as_buffer(), np.int32)
-        self.before = PackedWords(row["before"], len(self.times), common).read(len(self.times))
+        self.packed, self.common, self.doc_shift = row["before"], common, doc_shift
         tokens, docs = int(self.times.sum()), row["docs"].as_buffer()
         self.after = PackedWords(row["after"], tokens, common)
         self.docs = np.frombuffer(docs, np.uint16 if len(docs) == 2 * tokens else np.uint32)
-        self.doc_shift, self.word_at = doc_shift, 0
-
-    def read_below(self, bound: int) -> tuple[np.ndarray, ...]:
-        """First words below ``bound`` that were not read yet, their places and times; then second words, places and documents."""
-        words, places = self.before
-        end = len(words) if bound >> 64 else int(np.searchsorted(words, np.uint64(bound)))
-        part, begin = slice(self.word_at, end), self.after.at
-        self.word_at, times = end, self.times[self.word_at : end]
+
+    def start(self, chunks: int) -> None:
+        """From now on, read so many chunks; first words are hashes, so equal ranges of them hold about equally many pairs."""
+        words, _ = PackedWords(self.packed, len(self.times), self.common).read(len(self.times))
+        bounds = np.array([(1 << 64) * k // chunks for k in range(1, chunks)], np.uint64)
+        self.sizes = iter(np.diff([0, *np.searchsorted(words, bounds).tolist(), len(words)]).tolist())
+        self.before = PackedWords(self.packed, len(self.times), self.common)
+
+    def read(self) -> tuple[np.ndarray, ...]:
+        """The next chunk: first words, their places and times; then second words, their places and documents."""
+        begin, after_begin = self.before.at, self.after.at
+        before = self.before.read(next(self.sizes))
+        times = self.times[begin : self.before.at]
         after = self.after.read(int(times.sum()))
-        return words[part], places[part], times, *after, self.docs[begin : self.after.at].astype(np.int64) + self.doc_shift
+        return *before, times, *after, self.docs[after_begin : self.after.at].astype(np.int64) + self.doc_shift
 
 
 def counted_pairs(dealt: DataFrame, common, total: int, unseen_share: float) -> DataFrame:
@@ -238,10 +243,11 @@ def counted_pairs(dealt: DataFrame, common, total: int, unseen_share: float) ->
             places = [pa.array(np.full(size, x, np.int32)) for x in (kind, part)]
             return pa.RecordBatch.from_arrays([*places, named, *wordy, *filled, *listed], names=["kind", "part", "id", "r", "s", *numbers, *lists])
 
-        # First words are hashes, so equal ranges of them hold about equally many pairs.
         chunks = sum(len(x.docs) for x in slices) // CHUNK_TOKENS + 1
-        for chunk in range(1, chunks + 1):
-            read = [x.read_below((1 << 64) * chunk // chunks) for x in slices]
+        for x in slices:
+            x.start(chunks)
+        for _ in range(chunks):
+            read = [x.read() for x in slices]
             before, before_places, times, s, s_places, doc = (np.concatenate(x) for x in zip(*read, strict=True))
             del read
             if not len(s):
