@@ -220,9 +220,12 @@ def counted_pairs(dealt: DataFrame, common, total: int, unseen_share: float) ->
     numbers = ["n", "k", "b", "t", *(f"m{c}" for c in range(1, width))]
     lists = {"followers": pa.int64(), "times": pa.int32()}
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(table: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(list(counted(table)))
+
+    def counted(table: pa.Table) -> Iterator[pa.RecordBatch]:
         slices, ids, trained, docs, part = [], [], [], 0, None
-        for batch in batches:
+        for batch in table.to_batches():
             for i in range(len(batch)):
                 row = {c: batch.column(c)[i] for c in batch.schema.names}
                 slices.append(DealtSlice(row, docs, common.value))

@@ -7,7 +7,6 @@ characters, where a loop over words would cost one step for each.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -49,9 +48,11 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@cache
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse modulo 2^64."""
+    """Powers of the base and of its inverse modulo 2^64.
+
+    They are made anew for each array: a cached function can't travel with a job.
+    """
     inverse = np.uint64(pow(int(_ODD), -1, 1 << 64))
     return tuple(
         np.concatenate([[np.uint64(1)], np.cumprod(np.full(size, x, np.uint64), dtype=np.uint64)])
@@ -63,7 +64,7 @@ class RangeHashes:
     """64-bit hashes of byte ranges of one array: equal bytes give equal hashes, in any array."""
 
     def __init__(self, data: np.ndarray):
-        powers, self._inverse = _powers(1 << max(16, len(data).bit_length()))
+        powers, self._inverse = _powers(len(data))
         terms = (data.astype(np.uint64) + np.uint64(1)) * powers[: len(data)]
         self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)])
 
