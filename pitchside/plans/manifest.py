@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pitchside.operators.history import snapshot_order
 from pitchside.sources.landed import LandedTables
 
 POOL = "snapshot_id"
@@ -55,6 +56,12 @@ def latest_snapshots(manifest: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_pairs(manifest: DataFrame) -> DataFrame:
+    """The manifest rows of snapshots that follow another one of their league, with ``previous_snapshot_id``."""
+    before = F.lag(POOL).over(Window.partitionBy("league_code").orderBy(*snapshot_order()))
+    return manifest.withColumn("previous_snapshot_id", before).where(F.col("previous_snapshot_id").isNotNull())
+
+
 def landed_snapshot_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One clean manifest row per snapshot."""
     return snapshot_manifest(LandedTables(spark, data_dir).snapshots)

@@ -56,11 +56,11 @@ def published_path(spark: SparkSession, name: str, data_dir: str) -> str:
     return f"{publish_dir(spark)}/{landing_tag(data_dir)}/{name}"
 
 
-def publish_snapshots(df: DataFrame, snapshots: DataFrame, path: str) -> DataFrame:
+def publish_snapshots(df: DataFrame, snapshots: DataFrame, path: str, sort_by: str = "snapshot_id") -> DataFrame:
     """Make ``df`` the current rows of the snapshots listed in ``snapshots``; returns the rows as stored.
 
     The rows become one batch of large files under ``<path>/rows``, sorted so that
-    a reader of few snapshots skips most of them. The ledger under
+    a reader of few snapshots (or values of ``sort_by``) skips most of them. The ledger under
     ``<path>/ledger`` then names the batch as the newest of each listed snapshot,
     also of those without a row in ``df``. Until the ledger is written, readers see
     the rows from before; other snapshots stay as they are. Replaced batches are
@@ -69,22 +69,32 @@ def publish_snapshots(df: DataFrame, snapshots: DataFrame, path: str) -> DataFra
     spark = df.sparkSession
     batch = f"b{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     folder = f"{path}/rows/batch={batch}"
-    df.hint("rebalance", "snapshot_id").sortWithinPartitions("snapshot_id").write.parquet(folder)
+    df.hint("rebalance", sort_by).sortWithinPartitions(sort_by).write.parquet(folder)
     covered = snapshots.select("snapshot_id").distinct()
     covered.withColumn("batch", F.lit(batch)).write.mode("append").parquet(f"{path}/ledger")
     return spark.read.schema(df.schema).parquet(folder)
 
 
 def read_published(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
-    """The current rows of a table published snapshot by snapshot from the landing folder ``data_dir``."""
+    """The current rows of a table published snapshot by snapshot from the landing folder ``data_dir``.
+
+    Only the batches that are the newest of some snapshot are opened.
+    """
     path = published_path(spark, name, data_dir)
     ledger = spark.read.schema(LEDGER_SCHEMA).parquet(f"{path}/ledger")
     current = ledger.groupBy("snapshot_id").agg(F.max("batch").alias("batch"))
-    return spark.read.parquet(f"{path}/rows").join(current, ["snapshot_id", "batch"], "left_semi").drop("batch")
+    # One name for each publishing run that still counts.
+    batches = [f"{path}/rows/batch={r.batch}" for r in current.select("batch").distinct().collect()]
+    rows = spark.read.option("basePath", f"{path}/rows").parquet(*sorted(batches))
+    return rows.join(current, ["snapshot_id", "batch"], "left_semi").drop("batch")
 
 
 def upsert_snapshots(
-    spark: SparkSession, snapshots: DataFrame, path: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame]
+    spark: SparkSession,
+    snapshots: DataFrame,
+    path: str,
+    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+    sort_by: str = "snapshot_id",
 ) -> DataFrame:
     """Bring a kept table up to date with the snapshots not merged into it yet; returns the table as stored.
 
@@ -99,7 +109,7 @@ def upsert_snapshots(
         kept = spark.read.parquet(f"{path}/rows/batch={ledger.agg(F.max('batch')).first()[0]}")
         if new.isEmpty():
             return kept
-    return publish_snapshots(merge(kept, new), new, path)
+    return publish_snapshots(merge(kept, new), new, path, sort_by)
 
 
 def is_published(spark: SparkSession, name: str, data_dir: str) -> bool:
