@@ -30,6 +30,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+#: Session setting that names the secret key, and the key of local sessions without one.
+KEY_SETTING, TRIAL_KEY = "pitchside.pseudonym.key", "pitchside"
 
 #: Pattern of each kind, in the order in which they are tried at a place in the text.
 PATTERNS = {
@@ -268,7 +270,21 @@ def pseudonymised(docs: DataFrame, key: str, text_col: str = "text", kinds_col:
     return marked.select(*columns)
 
 
-def document_pseudonyms(spark: SparkSession, data_dir: str, key: str = "pitchside") -> DataFrame:
+def session_key(spark: SparkSession) -> str:
+    """The secret key of the session's pseudonyms, from the setting ``pitchside.pseudonym.key``.
+
+    Whoever knows the key can undo the pseudonyms. Only local sessions, meant for
+    trying things out, do without a key of their own.
+    """
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {KEY_SETTING} to a secret of your own")
+        key = TRIAL_KEY
+    return key
+
+
+def document_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text with its personal data replaced, and the kinds of what was replaced."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return pseudonymised(docs, key, kinds_col="kinds").withColumn("n_replaced", F.size("kinds"))
+    return pseudonymised(docs, session_key(spark), kinds_col="kinds").withColumn("n_replaced", F.size("kinds"))
