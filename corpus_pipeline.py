@@ -12,14 +12,12 @@ from pyspark.sql import functions as F
 
 from pitchside.llm.exact_dedup import without_exact_duplicates
 from pitchside.llm.jaccard_join import first_of_similar
-from pitchside.llm.packing import packed_documents
-from pitchside.llm.pseudonyms import pseudonymised
+from pitchside.llm.packing import training_sequences
+from pitchside.llm.pseudonyms import pseudonymised, session_key
 from pitchside.llm.storage import stored
 from pitchside.llm.toxicity import learned_labels, toxicity_scores
 
 TOXIC_FROM = 0.7
-#: Pseudonyms are only as secret as this key: set the session's own.
-KEY_SETTING, DEFAULT_KEY = "pitchside.pseudonym.key", "pitchside"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,16 +38,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with pseudonyms for personal data and lengths to match."""
-    key = spark.conf.get(KEY_SETTING, DEFAULT_KEY)
-    found = pseudonymised(docs, key, kinds_col="replaced_kinds")
+    found = pseudonymised(docs, session_key(spark), kinds_col="replaced_kinds")
     changed = F.size("replaced_kinds") > 0
     length = F.when(changed, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
     return found.withColumn("n_chars", length).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every kept document's token pieces and their places in the training sequences."""
-    return packed_documents(docs)
+    """Training sequences of token ids that hold every kept document."""
+    return training_sequences(docs)
 
 
 STAGES = [
