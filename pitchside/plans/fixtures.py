@@ -387,30 +387,16 @@ SELECT snapshot_id, team_id, team, fixture_rank::INTEGER AS fixture_rank, match_
 """
 
 def _player_fixtures_sql(nulls: str) -> str:
-    players = f"""
-SELECT e.snapshot_id, e.id, e.web_name AS name, t.name AS team_name
-FROM ({VALID_PLAYERS_SQL}) e
-JOIN (SELECT DISTINCT snapshot_id, id, name FROM teams) t ON t.snapshot_id = e.snapshot_id AND t.id = e.team
-"""
     return f"""
-WITH p AS ({players}),
-f AS (SELECT * FROM ({FIXTURES_NAMED_SQL}) WHERE finished = false),
-cand AS (
-  SELECT p.snapshot_id, p.id, p.name, 'Home' AS fixture_home_away, f.away_team AS opponent, f.kickoff_time,
-    f.gameweek, f.team_h_difficulty AS fixture_difficulty_rating, f.match_id
-  FROM p JOIN f ON f.snapshot_id = p.snapshot_id AND f.home_team = p.team_name
-  UNION ALL
-  SELECT p.snapshot_id, p.id, p.name, 'Away', f.home_team, f.kickoff_time, f.gameweek, f.team_a_difficulty, f.match_id
-  FROM p JOIN f ON f.snapshot_id = p.snapshot_id AND f.away_team = p.team_name
-),
-ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY snapshot_id, id
-                               ORDER BY kickoff_time ASC {nulls}, match_id, fixture_home_away) AS fixture_rank
-  FROM cand
-)
-SELECT snapshot_id, id, name, fixture_home_away, opponent, kickoff_time, gameweek, fixture_difficulty_rating,
-  fixture_rank::INTEGER AS fixture_rank, match_id
-FROM ranked WHERE fixture_rank <= 5 AND kickoff_time IS NOT NULL
+SELECT e.snapshot_id, e.id, e.web_name AS name, s.side AS fixture_home_away, s.opponent, s.kickoff_time, s.gameweek,
+  s.difficulty AS fixture_difficulty_rating,
+  row_number() OVER (PARTITION BY e.snapshot_id, e.id ORDER BY s.kickoff_time {nulls}, s.match_id, s.side)::INTEGER AS fixture_rank,
+  s.match_id
+FROM ({FIXTURE_SIDES_SQL}) s
+JOIN (SELECT DISTINCT snapshot_id, id AS team, name FROM teams) t ON (t.snapshot_id, t.name) = (s.snapshot_id, s.team)
+JOIN ({VALID_PLAYERS_SQL}) e ON (e.snapshot_id, e.team) = (t.snapshot_id, t.team)
+WHERE NOT s.finished
+QUALIFY fixture_rank <= {NEXT_FIXTURES} AND s.kickoff_time IS NOT NULL
 """
 
 

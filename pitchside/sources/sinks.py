@@ -117,6 +117,15 @@ def is_published(spark: SparkSession, name: str, data_dir: str) -> bool:
     return path_exists(spark, f"{published_path(spark, name, data_dir)}/ledger")
 
 
+def unpublished(spark: SparkSession, name: str, data_dir: str, snapshots: DataFrame) -> DataFrame:
+    """The ids of those ``snapshots`` that the table was never published for."""
+    ids = snapshots.select("snapshot_id").distinct()
+    if not is_published(spark, name, data_dir):
+        return ids
+    ledger = spark.read.schema(LEDGER_SCHEMA).parquet(f"{published_path(spark, name, data_dir)}/ledger")
+    return ids.join(ledger, "snapshot_id", "left_anti")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
