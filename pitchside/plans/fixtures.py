@@ -61,7 +61,7 @@ def invalid_fixture_rows(fixtures: DataFrame) -> DataFrame:
     )
 
 
-def _club(teams: DataFrame, id_col: str, name_col: str) -> DataFrame:
+def named_clubs(teams: DataFrame, id_col: str, name_col: str) -> DataFrame:
     return teams.dropDuplicates([POOL, "id"]).select(POOL, F.col("id").alias(id_col), F.col("name").alias(name_col))
 
 
@@ -81,8 +81,8 @@ def named_fixtures(fixtures: DataFrame, teams: DataFrame) -> DataFrame:
         "team_a_difficulty",
     )
     return (
-        matches.join(_club(teams, "home_team_id", "home_team"), [POOL, "home_team_id"], "left")
-        .join(_club(teams, "away_team_id", "away_team"), [POOL, "away_team_id"], "left")
+        matches.join(named_clubs(teams, "home_team_id", "home_team"), [POOL, "home_team_id"], "left")
+        .join(named_clubs(teams, "away_team_id", "away_team"), [POOL, "away_team_id"], "left")
         .select(*FIXTURE_COLUMNS)
     )
 
@@ -290,7 +290,7 @@ def gameweek_fixture_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     named = named_fixtures(tables.fixtures, tables.teams)
     open_rows = named.where(F.col("finished") == F.lit(False))
     gameweeks = open_rows.where(F.col("gameweek").isNotNull()).select(POOL, "gameweek").distinct()
-    clubs = _club(tables.teams, "team_id", "team")
+    clubs = named_clubs(tables.teams, "team_id", "team")
     counts = (
         sides(open_rows)
         .where(F.col("gameweek").isNotNull())
