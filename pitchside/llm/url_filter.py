@@ -7,7 +7,7 @@ to be blocked. They are trained on a bounded sample of labelled URLs.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -19,6 +19,12 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Host and path prefix of each rule, and what it says.
 CRAWL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
+#: Words that a host's name has in the places a text corpus leaves out: gambling, adult pages, pill shops, spam and adverts.
+UNWANTED_WORDS = [
+    "adult", "ads", "adserver", "bet", "bets", "betting", "bingo", "casino", "escort", "gambling", "jackpot", "lottery",
+    "pills", "poker", "porn", "sex", "slots", "spam", "viagra", "warez", "xxx",
+]
+
 #: Labelled URLs counted as this many more of the average kind, so rare suffixes say little.
 PRIOR_WEIGHT = 20.0
 
@@ -28,6 +34,7 @@ FEATURES = [
     "path_length",
     "depth",
     "labels",
+    "host_signs",
     "digit_share",
     "sign_share",
     "entropy",
@@ -72,6 +79,7 @@ def _features(urls: DataFrame) -> DataFrame:
             "path_length": F.length("path"),
             "depth": F.length("path") - F.length(F.replace("path", F.lit("/"), F.lit(""))),
             "labels": F.size(F.split("host", r"\.")),
+            "host_signs": F.length(F.regexp_replace("host", "[^-_0-9]", "")),
             "digit_share": F.length(F.regexp_replace(url, "[^0-9]", "")) / length,
             "sign_share": F.length(F.regexp_replace(url, "[A-Za-z0-9]", "")) / length,
             "entropy": F.aggregate(shares, F.lit(0.0), lambda sum_, p: sum_ - F.when(p > 0, p * F.log2(p)).otherwise(0.0)),
@@ -138,14 +146,18 @@ def judged_urls(
     return judged.select(F.col("id").alias(id_col), "host", "path", "rule", F.coalesce(by_rule, learned).alias("verdict"))
 
 
+def labelled_by_words(urls: DataFrame, words: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
+    """``url`` and ``blocked``: 1 if a part of the host between dots and hyphens is one of ``words``, 0 if not, null without a host."""
+    host = host_of(F.col("url"))
+    unwanted = F.arrays_overlap(F.split(host, "[.-]"), F.array(*[F.lit(w) for w in words]))
+    return urls.select("url", F.when(host != "", unwanted.cast("int")).alias("blocked"))
+
+
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page's URL.
 
-    A page shows the document whose number is the last part of its path. A URL is
-    labelled as one to block if that document was labelled as one of low quality.
+    The trees learn from the pages' own URLs, labelled by the words in their hosts.
+    They never see the words, so they also judge hosts whose words are not listed.
     """
     pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url")
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    number = F.regexp_extract(path_of(F.col("url")), r"/(\d{1,18})(?:\.html)?/?$", 1).try_cast("long")
-    labelled = pages.withColumn("doc_id", number).join(labels, "doc_id").select("url", (1 - F.col("quality")).alias("blocked"))
-    return judged_urls(pages, labelled)
+    return judged_urls(pages, labelled_by_words(pages))

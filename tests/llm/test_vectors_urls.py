@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pitchside.llm import embedding_dedup, url_filter
 
@@ -46,3 +47,17 @@ def test_url_verdicts(spark, labelled):
     assert [rows[i].rule for i in (3, 4, 5, 6, 7, 8, 9)] == [None, "net/", None, None, "example.com/de/", None, "org/fr/"]
     assert (rows[5].host, rows[5].path, rows[6].host) == ("", "", "")
     assert (rows[10].verdict, rows[11].verdict) == (("block" if labelled else "allow"), "allow")
+
+
+@pytest.mark.parametrize("left_out", ["casino-win", "cheap-pills", "free-bets"])
+def test_unwanted_hosts_are_blocked_without_their_own_labels(spark, data_dir, left_out):
+    """Over the pages that no rule decides, fewer are judged wrongly than if all were allowed."""
+    pages = spark.read.parquet(str(data_dir / "sf0.1" / "pages.parquet")).select("page_id", "url")
+    is_left_out = F.coalesce(F.contains(F.col("url"), F.lit(left_out)), F.lit(False))
+    known = url_filter.labelled_by_words(pages.where(~is_left_out))
+    truth = url_filter.labelled_by_words(pages).distinct()
+    judged = url_filter.judged_urls(pages, known).where("rule IS NULL").join(pages, "page_id").join(truth, "url")
+    count = {(r.left_out, r.blocked, r.verdict): r.n for r in judged.groupBy(is_left_out.alias("left_out"), "blocked", "verdict").agg(F.count("*").alias("n")).collect()}
+    missed, caught = count.get((True, 1, "allow"), 0), count.get((True, 1, "block"), 0)
+    wrong = sum(n for (_, blocked, verdict), n in count.items() if blocked == 0 and verdict == "block")
+    assert caught > missed + wrong, count
