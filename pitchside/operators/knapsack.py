@@ -43,7 +43,7 @@ from pitchside.operators.splits import LINE_POSITIONS, SPLIT_COLUMNS, line_budge
 DEFAULT_QUOTAS = {"Goalkeeper": 2, "Defender": 5, "Midfielder": 5, "Forward": 3}
 #: Prices are stored in tenths of a money unit.
 COST_SCALE = 10
-#: Largest cost limit (in stored units) a single group table may cover.
+#: Largest cost limit (in stored units) of a group's table unless the caller allows more.
 MAX_COST_LIMIT = 20_000
 
 
@@ -59,18 +59,20 @@ def selection_candidates(
     pool_cols: Sequence[str] = ("snapshot_id",),
     quotas: Mapping[str, int] | Column = DEFAULT_QUOTAS,
     cost_col: str = "now_cost",
+    max_cost_limit: int = MAX_COST_LIMIT,
 ) -> DataFrame:
     """Candidate rows ``(pool, metric, position, position_order, quota, src_pos, id, cost, value, value_micro)``.
 
     ``max_budget`` maps each line to its largest budget in money units; other
     positions never reach a squad. ``quotas`` is a mapping or a column of the
-    players (for quotas that come from the position table).
+    players (for quotas that come from the position table). A group's table grows
+    with its budget, so one above ``max_cost_limit`` stored units is an error.
     """
     positions = [p for p in LINE_POSITIONS if p in max_budget]
     order = {p: i for i, p in enumerate(positions)}
     max_cost = {p: int(max_budget[p]) * COST_SCALE for p in positions}
-    if max(max_cost.values()) > MAX_COST_LIMIT:
-        raise ValueError(f"cost limit above {MAX_COST_LIMIT} stored units does not fit one task")
+    if max(max_cost.values()) > max_cost_limit:
+        raise ValueError(f"a budget exceeds {max_cost_limit} stored units; raise max_cost_limit if tasks have the memory")
     quota = _lookup(quotas, F.col("position")) if isinstance(quotas, Mapping) else quotas
     values = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics])
     rows = players.select(

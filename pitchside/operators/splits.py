@@ -25,7 +25,7 @@ SPLIT_COLUMNS = ("goalkeepers", "defenders", "midfielders", "forwards")
 DEFAULT_BUDGET = 100
 DEFAULT_MINIMUMS = (8, 25, 30, 20)
 
-#: Largest split table this module will build; far above any real budget.
+#: Largest split table built unless the caller allows more; far above any real budget.
 MAX_SPLITS = 2_000_000
 
 
@@ -36,11 +36,14 @@ def split_count_bound(budget: int, minimums: Sequence[int] = DEFAULT_MINIMUMS) -
 
 
 def enumerate_splits(
-    budget: int, minimums: Sequence[int] = DEFAULT_MINIMUMS, ordered: bool = True
+    budget: int, minimums: Sequence[int] = DEFAULT_MINIMUMS, ordered: bool = True, max_splits: int = MAX_SPLITS
 ) -> list[tuple[int, int, int, int]]:
-    """All splits of ``budget``, in ascending order of (goalkeepers, defenders, midfielders, forwards)."""
-    if split_count_bound(budget, minimums) > MAX_SPLITS:
-        raise ValueError(f"budget {budget} gives more than {MAX_SPLITS} splits")
+    """All splits of ``budget``, in ascending order of (goalkeepers, defenders, midfielders, forwards).
+
+    A budget that could have more than ``max_splits`` is an error, since the list is built in one process.
+    """
+    if split_count_bound(budget, minimums) > max_splits:
+        raise ValueError(f"budget {budget} may give more than {max_splits} splits; raise max_splits to allow it")
     m_gk, m_def, m_mid, m_fwd = minimums
     out = []
     for gk in range(m_gk, budget - m_def - m_mid - m_fwd + 1):
