@@ -41,3 +41,13 @@ def test_pipeline_stage_replaces_with_a_key_of_the_session(spark, cluster):
     # Whoever reads this library must not be able to undo them, nor must another session's key.
     keys = {pseudonyms.session_key(cluster), pseudonyms.session_key(ClusterSession(spark)), pseudonyms.TRIAL_KEY}
     assert len(keys) == 3
+
+
+def test_documents_are_replaced_with_the_key_that_the_session_keeps(spark, cluster, tmp_path):
+    spark.createDataFrame(TEXTS, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = pseudonyms.document_pseudonyms(cluster, str(tmp_path)).orderBy("doc_id").collect()
+    assert [r.n_replaced for r in rows] == [1, 1, 0]
+    # The kept setting is enough to get the same pseudonyms later.
+    key = cluster.conf.get(pseudonyms.KEY_SETTING)
+    same = pseudonyms.pseudonymised(spark.createDataFrame(TEXTS, SCHEMA), key).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [r.text for r in same]
