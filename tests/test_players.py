@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from landed import write_landed
 from oracle import assert_same_rows, duckdb_frame
 
 from pitchside.plans import players as P
@@ -47,3 +48,10 @@ def test_every_landed_row_is_valid_or_quarantined(spark, data_dir):
     landed = spark.read.parquet(f"{d}/elements.parquet").select("snapshot_id", "id").distinct()
     assert valid.intersect(bad).count() == 0
     assert valid.union(bad).distinct().count() == landed.count()
+
+
+@pytest.mark.parametrize("query", [P.eligible_players])
+def test_players_move_between_tasks_once(spark, tmp_path, query):
+    plan = query(spark, str(write_landed(spark, tmp_path / "landed")))._jdf.queryExecution().executedPlan().toString()
+    # One exchange deals out the players, the other the clubs that they are joined to.
+    assert plan.count("Exchange hashpartitioning") == 2
