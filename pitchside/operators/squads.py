@@ -46,9 +46,9 @@ def squad_slots(lines: DataFrame, group_cols: Sequence[str]) -> DataFrame:
 
 
 def with_player_columns(slots: DataFrame, players: DataFrame, pool_cols: Sequence[str] = ("snapshot_id",)) -> DataFrame:
-    """Attach the published player columns to squad rows by (pool, id)."""
+    """Attach the published player columns to squad rows by (pool, id); both grow with the pools, so neither is broadcast."""
     attrs = players.select(
         *pool_cols, "id", "first_name", "second_name", "name", "team_name", "position", "selected_by_percent",
         "actual_cost", "total_points",
     )
-    return slots.join(attrs, [*pool_cols, "id"], "inner")
+    return slots.join(attrs.hint("merge"), [*pool_cols, "id"], "inner")

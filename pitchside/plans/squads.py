@@ -242,7 +242,7 @@ def squad_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     picks = plan.winners().select(*keys, *totals, F.explode_outer("player_ids").alias("id"))
     points = plan.players.select(POOL, "id", "total_points")
     # The totals are the same on all rows of a squad; one without players has a row without an id.
-    summary = picks.join(points, [POOL, "id"], "left").groupBy(*keys, *totals).agg(F.sum("total_points").alias("_points"))
+    summary = picks.join(points.hint("merge"), [POOL, "id"], "left").groupBy(*keys, *totals).agg(F.sum("total_points").alias("_points"))
     return summary.select(
         *keys, *SPLIT_COLUMNS,
         F.col("squad_players").alias("n_players"),
