@@ -38,6 +38,7 @@ def broadcast_tables(df) -> set[str]:
     squads.squad_next_fixtures,
     fixtures.gameweek_fixture_counts,
     alternatives.plan_club_rotation,
+    fixtures.player_next_fixtures_nulls_first,
 ])
 def test_growing_tables_are_not_broadcast(spark, tmp_path, query):
     assert broadcast_tables(query(spark, str(write_landed(spark, tmp_path / "l")))) <= {"element_types"}
