@@ -156,7 +156,7 @@ def backtest_squad_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col(POOL).alias("next_snapshot_id"), "id", F.col("total_points").alias("later_points")
     )
     picked = optimal_squads_by_metric(spark, data_dir).select(POOL, "metric", "id", "total_points")
-    gains = picked.join(periods, POOL).join(later, ["next_snapshot_id", "id"]).select(
+    gains = picked.join(periods, POOL).join(later.hint("merge"), ["next_snapshot_id", "id"]).select(
         "league_code", POOL, "metric", (F.col("later_points") - F.col("total_points")).alias("gain")
     )
     # An empty squad gains 0, so every period has a row for each metric.
