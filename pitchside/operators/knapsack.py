@@ -10,12 +10,13 @@ The plan for any number of pools, metrics and budgets is:
    has ``k`` better rows of equal cost, and one of them is always free to
    replace it. The partial group limit runs before the shuffle, so a pool of
    any size arrives with at most ``k * (limit + 1)`` rows per line.
-3. **Solve once per group.** ``applyInPandas`` grouped by ``(pool, metric)``
-   fills one selection table per line, reads every budget off it and weighs
-   the budget splits.
+3. **Solve once per pool.** ``applyInArrow`` grouped by pool fills one
+   selection table per metric and line, reads every budget off it and weighs
+   the budget splits. A call costs more than a small table, so all metrics of a
+   pool share one.
 
-Nothing is collected to the driver and no loop runs over pools, metrics or
-budgets: they are all group keys.
+Nothing is collected to the driver, and no Spark job is run per pool, metric or
+budget.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (
     ArrayType,
     DoubleType,
@@ -37,7 +39,7 @@ from pyspark.sql.types import (
 from pitchside.functions import micro_units
 from pitchside.operators import solver
 from pitchside.operators.ranking import top_n_per_group
-from pitchside.operators.splits import LINE_POSITIONS, SPLIT_COLUMNS, line_budgets
+from pitchside.operators.splits import LINE_POSITIONS, SPLIT_COLUMNS
 
 #: Squad quota of each line, in squad order.
 DEFAULT_QUOTAS = {"Goalkeeper": 2, "Defender": 5, "Midfielder": 5, "Forward": 3}
@@ -113,7 +115,7 @@ def prune_candidates(candidates: DataFrame, pool_cols: Sequence[str], max_quota:
 def group_markers(pools: DataFrame, metrics: Sequence[str], pool_cols: Sequence[str]) -> DataFrame:
     """One row per (pool, metric) with a NULL position, so empty groups still get lines.
 
-    Whole numbers are 0, not NULL: pandas would turn a column with a NULL into
+    Whole numbers are 0, not NULL: NumPy would turn a column with a NULL into
     floats, which cannot hold every 64-bit id.
     """
     marked = pools.select(*pool_cols).distinct().select(
@@ -167,8 +169,10 @@ def solve_lines(
     key_cols = [*pool_cols, "metric"]
     positions = [p for p in LINE_POSITIONS if p in budgets]
     rows = candidates.unionByName(markers.select(*candidates.columns))
-    fn = solver.line_solver(key_cols, positions, {p: list(budgets[p]) for p in positions}, COST_SCALE)
-    return rows.groupBy(*key_cols).applyInPandas(fn, line_schema(rows, key_cols))
+    schema = line_schema(rows, key_cols)
+    limits = {p: list(budgets[p]) for p in positions}
+    fn = solver.line_solver(list(pool_cols), positions, limits, COST_SCALE, to_arrow_schema(schema))
+    return rows.groupBy(*pool_cols).applyInArrow(fn, schema)
 
 
 def split_schema(df: DataFrame, key_cols: Sequence[str]) -> StructType:
@@ -204,9 +208,10 @@ def solve_splits(
     """
     key_cols = [*pool_cols, "metric"]
     rows = candidates.unionByName(markers.select(*candidates.columns))
-    budgets = line_budgets(s for parts in splits.values() for s in parts)
-    fn = solver.split_solver(key_cols, list(LINE_POSITIONS), budgets, COST_SCALE, {b: s for b, s in splits.items() if s})
-    solved = rows.groupBy(*key_cols).applyInPandas(fn, split_schema(rows, key_cols))
+    schema = split_schema(rows, key_cols)
+    possible = {b: s for b, s in splits.items() if s}
+    fn = solver.split_solver(list(pool_cols), list(LINE_POSITIONS), COST_SCALE, possible, to_arrow_schema(schema))
+    solved = rows.groupBy(*pool_cols).applyInArrow(fn, schema)
     return solved.withColumns({c: F.col("split")[i] for i, c in enumerate(SPLIT_COLUMNS)}).drop("split")
 
 
@@ -235,5 +240,6 @@ def solve_squads(
     """The best selection of every (pool, metric) under one overall budget, one row per line."""
     key_cols = [*pool_cols, "metric"]
     rows = candidates.unionByName(markers.select(*candidates.columns))
-    fn = solver.squad_solver(key_cols, list(positions), int(squad_budget) * COST_SCALE)
-    return rows.groupBy(*key_cols).applyInPandas(fn, squad_schema(rows, key_cols))
+    schema = squad_schema(rows, key_cols)
+    fn = solver.squad_solver(list(pool_cols), list(positions), int(squad_budget) * COST_SCALE, to_arrow_schema(schema))
+    return rows.groupBy(*pool_cols).applyInArrow(fn, schema)

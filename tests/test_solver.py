@@ -114,3 +114,16 @@ def test_squad_prefers_one_budget_over_fixed_parts():
     lines = [([5, 9], [1, 10], 1), ([1, 8], [1, 2], 1)]
     assert best_squad_sets(lines, 10) == [[1], [0]]
     assert np.array_equal(best_line_sets([5, 9], [1, 10], 1, [5])[5], [0])
+
+
+def test_free_candidates_do_not_win_ties():
+    # Both sets of line 1 end in the same value and cost, and the one with the earlier candidate comes first.
+    lines = [([3], [2], 1), ([3, 0], [7, 5], 1)]
+    assert best_squad_sets(lines, 3) == brute_squad(lines, 3)
+
+
+def test_values_beyond_64_bit_scores():
+    lines = [([3, 4, 5], [1 << 52, (1 << 52) + 1, 1 << 53], 2), ([1, 2], [1 << 52, 1 << 51], 1)]
+    assert best_squad_sets(lines, 900) == brute_squad(lines, 900)
+    costs, values, k = lines[0]
+    assert best_line_sets(costs, values, k, [8, 900]) == {x: brute_line(costs, values, k, x) for x in (8, 900)}
