@@ -7,7 +7,7 @@ import re
 import pytest
 from landed import write_landed
 
-from pitchside.plans import alternatives, fixtures, squads
+from pitchside.plans import alternatives, fixtures, players, squads
 
 
 @pytest.fixture(autouse=True)
@@ -42,3 +42,9 @@ def broadcast_tables(df) -> set[str]:
 ])
 def test_growing_tables_are_not_broadcast(spark, tmp_path, query):
     assert broadcast_tables(query(spark, str(write_landed(spark, tmp_path / "l")))) <= {"element_types"}
+
+
+def test_percentiles_move_players_once(spark, tmp_path):
+    # Players, clubs and nothing else are dealt out; positions are broadcast.
+    plan = players.position_percentiles_long(spark, str(write_landed(spark, tmp_path / "l")))._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"(?<!Broadcast)Exchange hashpartitioning", plan)) <= 2
