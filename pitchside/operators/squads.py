@@ -46,9 +46,17 @@ def squad_slots(lines: DataFrame, group_cols: Sequence[str]) -> DataFrame:
 
 
 def with_player_columns(slots: DataFrame, players: DataFrame, pool_cols: Sequence[str] = ("snapshot_id",)) -> DataFrame:
-    """Attach the published player columns to squad rows by (pool, id); both grow with the pools, so neither is broadcast."""
+    """Attach the published player columns to squad rows by (pool, id).
+
+    A pool's squads hold few players, so they travel as one row and meet the
+    pool's players where these are; the players move no further.
+    """
+    keys = [*pool_cols, "id"]
     attrs = players.select(
-        *pool_cols, "id", "first_name", "second_name", "name", "team_name", "position", "selected_by_percent",
-        "actual_cost", "total_points",
+        *keys, "first_name", "second_name", "name", "team_name", "position", "selected_by_percent", "actual_cost",
+        "total_points",
     )
-    return slots.join(attrs.hint("merge"), [*pool_cols, "id"], "inner")
+    picks = F.collect_list(F.struct(*[c for c in slots.columns if c not in keys])).alias("picks")
+    by_id = F.map_from_entries(F.collect_list(F.struct("id", "picks"))).alias("_picked")
+    picked = slots.groupBy(*keys).agg(picks).groupBy(*pool_cols).agg(by_id)
+    return attrs.join(picked.hint("merge"), list(pool_cols)).select(*attrs.columns, F.inline(F.col("_picked")[F.col("id")]))
