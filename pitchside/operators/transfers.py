@@ -9,7 +9,7 @@ every pair of swaps.
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -34,26 +34,15 @@ def worth_trying(players: pd.DataFrame) -> pd.DataFrame:
     return ordered.iloc[kept]
 
 
-def _swaps(out: pd.DataFrame, into: dict[str, pd.DataFrame], bank: int) -> Iterator[tuple]:
-    """The best ways to replace the players of ``out``, one or two rows, as sort keys: less is better."""
-    choices = [into.get(p) for p in out["position"]]
-    if any(c is None for c in choices):
-        return
-    worth, price = (np.zeros((), np.int64) for _ in range(2))
-    for k, c in enumerate(choices):
-        shape = (-1,) + (1,) * (len(choices) - 1 - k)
-        worth, price = worth + c["worth"].to_numpy().reshape(shape), price + c["price"].to_numpy().reshape(shape)
-    gain, left = worth - out["worth"].sum(), bank + out["price"].sum() - price
-    possible = left >= 0
-    if len(choices) == 2 and out["position"].iloc[0] == out["position"].iloc[1]:
-        possible &= np.triu(np.ones(possible.shape, bool), 1)
-    if not possible.any():
-        return
-    best = possible & (gain == gain[possible].max())
-    best &= left == left[best].max()
-    for places in np.argwhere(best).tolist():
-        ids = sorted(int(c["id"].iloc[i]) for c, i in zip(choices, places, strict=True))
-        yield -int(gain[tuple(places)]), len(out), -int(left[tuple(places)]), ids, sorted(out["id"].tolist())
+def _arrivals(choices: Sequence[pd.DataFrame]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Worth, price and ascending ids of every way to take one or two players, one from each table."""
+    if len(choices) == 2 and choices[0] is choices[1]:
+        rows = np.triu_indices(len(choices[0]), 1)
+    else:
+        rows = np.indices([len(c) for c in choices]).reshape(len(choices), -1)
+    worth, price = (sum(c[x].to_numpy()[row] for c, row in zip(choices, rows, strict=True)) for x in ("worth", "price"))
+    ids = np.sort([c["id"].to_numpy()[row] for c, row in zip(choices, rows, strict=True)], axis=0)
+    return worth, price, ids
 
 
 def best_transfers(held: pd.DataFrame, candidates: pd.DataFrame, bank: int) -> tuple[list[int], list[int], int, int]:
@@ -61,13 +50,30 @@ def best_transfers(held: pd.DataFrame, candidates: pd.DataFrame, bank: int) -> t
 
     Both tables have ``id``, ``position``, ``price`` and ``worth``. The order of
     preference is most gain, fewest transfers, most money left, smallest players
-    in, smallest players out.
+    in, smallest players out. The players who can come in for the same positions are
+    combined once, and only tried where the most they are worth could gain as much as the best so far.
     """
     into = {p: worth_trying(rows) for p, rows in candidates.groupby("position")}
-    best = (0, 0, -bank, [], [])
+    squad = list(zip(*(held[c].tolist() for c in ("position", "id", "price", "worth")), strict=True))
+    arrivals, best = {}, (0, 0, -bank, [], [])
     for count in (1, 2):
-        for rows in combinations(range(len(held)), count):
-            best = min(best, *_swaps(held.iloc[list(rows)], into, bank), best)
+        for out in combinations(squad, count):
+            positions, ids, prices, worths = zip(*out, strict=True)
+            places = tuple(sorted(positions, key=str))
+            if not into.keys() >= set(places):
+                continue
+            if places not in arrivals:
+                arrivals[places] = _arrivals([into[p] for p in places])
+            worth, price, players_in = arrivals[places]
+            if worth.max(initial=0) - sum(worths) < -best[0]:
+                continue
+            money = bank + sum(prices)
+            tried = np.flatnonzero(price <= money)
+            if len(tried):
+                tried = tried[worth[tried] == worth[tried].max()]
+                tried = tried[price[tried] == price[tried].min()]
+                gain, left = int(worth[tried[0]]) - sum(worths), money - int(price[tried[0]])
+                best = min(best, (-gain, count, -left, min(players_in[:, tried].T.tolist()), sorted(ids)))
     gain, _, left, players_in, players_out = best
     return players_out, players_in, -gain, -left
 
