@@ -48,3 +48,9 @@ def test_most_neighbours_are_found_in_a_large_group(spark):
         hits += (near <= limit[-1] + 1e-9).sum()
     assert hits / total >= 0.9, hits / total
     assert set(found["id"]) == {i for i in range(n) if costs[i] > costs[available].min()}
+
+
+def test_equal_profiles_share_a_cell(spark):
+    rows = spark.range(40).selectExpr("1 AS pool", "id", "array(0.5D, 1D) AS profile", "id AS cost", "true AS candidate")
+    found = nearest_cheaper(rows, ["pool"], n=2, cell_rows=3).select("id", "rank", "alternative_id", "saving").collect()
+    assert sorted(map(tuple, found)) == [(i, r + 1, r, i - r) for i in range(40) for r in range(min(i, 2))]
