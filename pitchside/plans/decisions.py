@@ -13,7 +13,7 @@ from pitchside.operators.ranking import top_n_per_group
 from pitchside.operators.splits import DEFAULT_BUDGET, LINE_POSITIONS
 from pitchside.operators.transfers import CANDIDATE, HELD, SQUAD, transfer_planner
 from pitchside.plans.manifest import snapshot_manifest, snapshot_pairs
-from pitchside.plans.players import eligible, players_frame, valid_players
+from pitchside.plans.players import eligible, landed_players, players_frame
 from pitchside.plans.squads import SQUAD_METRICS, optimal_squad, optimal_squads_by_metric
 from pitchside.sources.landed import LandedTables
 
@@ -152,7 +152,7 @@ def backtest_squad_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     periods = snapshot_pairs(snapshot_manifest(tables.snapshots)).select(
         "league_code", F.col("previous_snapshot_id").alias(POOL), F.col(POOL).alias("next_snapshot_id")
     )
-    later = valid_players(tables.elements).select(
+    later = landed_players(tables).select(
         F.col(POOL).alias("next_snapshot_id"), "id", F.col("total_points").alias("later_points")
     )
     picked = optimal_squads_by_metric(spark, data_dir).select(POOL, "metric", "id", "total_points")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchside.operators.history import latest_per_key, snapshot_order
 from pitchside.plans.manifest import SNAPSHOT_MANIFEST_SQL, snapshot_manifest
-from pitchside.plans.players import PLAYERS_TABLE_SQL, players_frame, valid_players
+from pitchside.plans.players import PLAYERS_TABLE_SQL, landed_players, players_frame
 from pitchside.sources.landed import LandedTables
 from pitchside.sources.sinks import published_path, upsert_snapshots
 
@@ -118,7 +118,7 @@ def build_gameweek_history(spark: SparkSession, data_dir: str) -> DataFrame:
         POOL, "league_code", "taken_at", F.coalesce("current_gameweek", F.lit(0)).alias("gameweek")
     )
     totals = ("total_points", "minutes", "goals_scored", "assists")
-    rows = valid_players(tables.elements).select(POOL, "id", F.col("web_name").alias("name"), *totals)
+    rows = landed_players(tables).select(POOL, "id", F.col("web_name").alias("name"), *totals)
     closing = latest_per_key(rows.join(weeks, POOL), ["league_code", "id", "gameweek"])
     before = Window.partitionBy("league_code", "id").orderBy("gameweek")
 

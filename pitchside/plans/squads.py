@@ -47,10 +47,10 @@ from pitchside.plans.players import (
     SLIM_PLAYER_COLUMNS,
     differentials,
     eligible,
+    landed_players,
     player_pools,
     players_frame,
     publish_players,
-    valid_players,
 )
 from pitchside.sources.landed import LandedTables
 from pitchside.sources.sinks import publish_snapshots, published_path
@@ -329,7 +329,7 @@ def squad_price_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col(POOL).alias("previous_snapshot_id"), "slot", "id", "name",
         F.round(F.col("actual_cost") * 10).cast("long").alias("old_cost"),
     )
-    prices = valid_players(tables.elements).select(POOL, "id", F.col("now_cost").alias("new_cost"))
+    prices = landed_players(tables).select(POOL, "id", F.col("now_cost").alias("new_cost"))
     squad = Window.partitionBy(POOL)
     new, old = F.col("new_cost"), F.col("old_cost")
     rows = held.join(pairs, "previous_snapshot_id").join(prices, [POOL, "id"], "left").withColumns(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pitchside.operators.history import merge_latest, with_previous
 from pitchside.plans.fixtures import FIXTURES_NAMED_SQL, fixture_lists
 from pitchside.plans.manifest import SNAPSHOT_MANIFEST_SQL, snapshot_manifest
-from pitchside.plans.players import PLAYERS_TABLE_SQL, valid_players
+from pitchside.plans.players import PLAYERS_TABLE_SQL, landed_players
 from pitchside.schemas import SNAPSHOTS
 from pitchside.sources.landed import LandedTables, table_path
 from pitchside.sources.sinks import is_published, publish_snapshots, published_path, read_published, unpublished, upsert_snapshots
@@ -31,7 +31,7 @@ ALERT_COLUMNS = (*ITEM, POOL, "previous_snapshot_id", "taken_at", "old_value", "
 
 def watched_values(tables: LandedTables, manifest: DataFrame) -> DataFrame:
     """Price and news of every valid player and kickoff of every match, as text, one row for each snapshot."""
-    players = valid_players(tables.elements).select(
+    players = landed_players(tables).select(
         POOL,
         F.col("id").alias("item_id"),
         F.inline(
