@@ -52,6 +52,11 @@ def sentence_tokens(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, n
     return np.insert(words.hashes(), words.first[1:], END), words.first + np.arange(len(words.first))
 
 
+def free_unused() -> None:
+    """Give back what Arrow keeps for later; a worker lives on, and keeps what its largest group took."""
+    pa.default_memory_pool().release_unused()
+
+
 def good_turing(counts_of_counts: np.ndarray) -> np.ndarray:
     """Factor for each count up to ``LARGEST_DISCOUNTED``; ``counts_of_counts[c]`` is how many n-grams occur c times.
 
@@ -142,6 +147,7 @@ def dealt_pairs(rows: DataFrame, common, groups: int) -> DataFrame:
     kind = rows.schema["id"].dataType.simpleString()
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_unused()
         for batch in batches:
             for part, data, starts in text_slices(batch, "text"):
                 after, first = sentence_tokens(data, starts)
@@ -221,7 +227,9 @@ def counted_pairs(dealt: DataFrame, common, total: int, unseen_share: float) ->
     lists = {"followers": pa.int64(), "times": pa.int32()}
 
     def count(table: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(list(counted(table)))
+        found = pa.Table.from_batches(list(counted(table)))
+        free_unused()
+        return found
 
     def counted(table: pa.Table) -> Iterator[pa.RecordBatch]:
         slices, ids, trained, docs, part = [], [], [], 0, None
