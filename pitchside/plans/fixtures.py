@@ -95,6 +95,15 @@ def named_fixtures(fixtures: DataFrame, teams: DataFrame) -> DataFrame:
     return matches.join(clubs_by_id(teams), POOL, "left").withColumns(names).select(*FIXTURE_COLUMNS)
 
 
+def open_fixtures(tables: LandedTables) -> DataFrame:
+    """The matches still to be played, with both club names.
+
+    Copies of a row agree on ``finished``, so the others are left out as they are
+    read, before any rows move.
+    """
+    return named_fixtures(tables.fixtures.where(F.col("finished") == F.lit(False)), tables.teams)
+
+
 def sides(named: DataFrame) -> DataFrame:
     """Each match twice, once from each club's side, in a single pass over the matches."""
 
@@ -193,7 +202,7 @@ def fixture_sides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_fixtures_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each club's next five dated unfinished matches per snapshot."""
-    ranked = upcoming(sides(_named(spark, data_dir)), [POOL, "team_id"])
+    ranked = upcoming(sides(open_fixtures(LandedTables(spark, data_dir))), [POOL, "team_id"])
     return ranked.select(
         POOL, "team_id", "team", "fixture_rank", "match_id", "side", "opponent", "kickoff_time", "gameweek",
         "difficulty",
@@ -203,7 +212,7 @@ def next_fixtures_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
 def _player_fixtures(spark: SparkSession, data_dir: str, nulls_first: bool) -> DataFrame:
     tables = LandedTables(spark, data_dir)
     players = players_frame(tables, percentiles=False)
-    return player_fixtures(players, named_fixtures(tables.fixtures, tables.teams), nulls_first)
+    return player_fixtures(players, open_fixtures(tables), nulls_first)
 
 
 def publish_invalid_fixtures(spark: SparkSession, tables: LandedTables) -> DataFrame:
@@ -243,9 +252,7 @@ def player_next_fixtures_nulls_first(spark: SparkSession, data_dir: str) -> Data
 
 def earliest_open_fixtures(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Per snapshot, the ``n`` earliest dated matches still to be played."""
-    open_dated = _named(spark, data_dir).where(
-        (F.col("finished") == F.lit(False)) & F.col("kickoff_time").isNotNull()
-    )
+    open_dated = open_fixtures(LandedTables(spark, data_dir)).where(F.col("kickoff_time").isNotNull())
     ranked = top_n_per_group(open_dated, [POOL], [F.asc("kickoff_time"), F.asc("match_id")], n, "position")
     return ranked.select(
         POOL, F.col("position").cast("int"), "match_id", "kickoff_time", "gameweek", "home_team", "away_team"
@@ -296,8 +303,7 @@ def fixture_difficulty_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
 def gameweek_fixture_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot, club and open gameweek, the club's unfinished matches (0 blank, 2+ double)."""
     tables = LandedTables(spark, data_dir)
-    named = named_fixtures(tables.fixtures, tables.teams)
-    open_rows = named.where(F.col("finished") == F.lit(False))
+    open_rows = open_fixtures(tables)
     gameweeks = open_rows.where(F.col("gameweek").isNotNull()).select(POOL, "gameweek").distinct().hint("merge")
     clubs = named_clubs(tables.teams, "team_id", "team")
     counts = (
@@ -326,9 +332,8 @@ def player_schedule_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
     match gets a count of 0 and NULL difficulty.
     """
     tables = LandedTables(spark, data_dir)
-    named = named_fixtures(tables.fixtures, tables.teams)
     by_club = (
-        upcoming(sides(named).where(F.col("team").isNotNull()), [POOL, "team"])
+        upcoming(sides(open_fixtures(tables)).where(F.col("team").isNotNull()), [POOL, "team"])
         .groupBy(POOL, F.col("team").alias("team_name"))
         .agg(
             F.count(F.lit(1)).cast("int").alias("_n"),

@@ -41,7 +41,7 @@ from pitchside.operators.squads import (
     squad_slots,
     with_player_columns,
 )
-from pitchside.plans.fixtures import named_fixtures, player_fixtures
+from pitchside.plans.fixtures import open_fixtures, player_fixtures
 from pitchside.plans.manifest import latest_snapshots, snapshot_manifest
 from pitchside.plans.players import (
     SLIM_PLAYER_COLUMNS,
@@ -359,7 +359,7 @@ def squad_next_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upcoming matches of every player in each snapshot's optimal total-points squad."""
     tables = LandedTables(spark, data_dir)
     squad = optimal_squad(spark, data_dir)
-    upcoming = player_fixtures(squad, named_fixtures(tables.fixtures, tables.teams), carried=["slot"])
+    upcoming = player_fixtures(squad, open_fixtures(tables), carried=["slot"])
     return upcoming.select(
         POOL, "slot", "id", "fixture_rank", "fixture_home_away", "opponent", "kickoff_time",
         "fixture_difficulty_rating",

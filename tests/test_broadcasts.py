@@ -48,3 +48,15 @@ def test_percentiles_move_players_once(spark, tmp_path):
     # Players, clubs and nothing else are dealt out; positions are broadcast.
     plan = players.position_percentiles_long(spark, str(write_landed(spark, tmp_path / "l")))._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"(?<!Broadcast)Exchange hashpartitioning", plan)) <= 2
+
+
+@pytest.mark.parametrize("query", [
+    fixtures.next_fixtures_by_team,
+    fixtures.fixture_difficulty_ticker,
+    fixtures.player_schedule_difficulty,
+    fixtures.player_next_fixtures_nulls_first,
+])
+def test_finished_matches_are_left_out_as_they_are_read(spark, tmp_path, query):
+    plan = query(spark, str(write_landed(spark, tmp_path / "l")))._jdf.queryExecution().executedPlan().toString()
+    before_moving = [part for part in plan.split("Exchange hashpartitioning") if "/fixtures.parquet" in part]
+    assert before_moving and all(re.search("Filter .*finished", part.split("/fixtures.parquet")[0]) for part in before_moving)
